@@ -1,0 +1,74 @@
+"""Key-replacing merges into bucket-partitioned Parquet tables.
+
+Without a transactional table format, a merge rewrites only the buckets that a
+batch touches: the merged rows of those buckets are first written to a staging
+folder named after the batch, then swapped in with dynamic partition overwrite.
+A merge replaces whole keys (or whole deliveries), so applying the same batch
+twice, or again after a stop part way, gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+
+def bucket_of(col: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    c = F.col(col) if isinstance(col, str) else col
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_buckets(spark: SparkSession, path: str, schema, buckets: DataFrame) -> DataFrame | None:
+    """Rows of the table in the given buckets (partition-pruned by a semi join), or None."""
+    if not table_exists(spark, path):
+        return None
+    return spark.read.schema(schema).parquet(path).join(buckets, "bucket", "left_semi")
+
+
+def swap_buckets(merged: DataFrame, path: str, staging: str) -> None:
+    """Stage ``merged`` (with a ``bucket`` column) and overwrite just its buckets at ``path``."""
+    spark = merged.sparkSession
+    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
+    staged = spark.read.schema(merged.schema).parquet(staging)
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(path)
+    )
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert_by_key(updates: DataFrame, path: str, staging: str, keys: Sequence[str], bucket_col: str) -> None:
+    """Replace rows of ``keys`` (NULL equal to NULL) with ``updates``; add new keys.
+
+    ``updates`` holds at most one row per key, carrying full values.
+    """
+    spark = updates.sparkSession
+    updates = updates.withColumn("bucket", bucket_of(bucket_col))
+    touched = updates.select("bucket").distinct()
+    old = read_buckets(spark, path, updates.schema, touched)
+    if old is None:
+        merged = updates
+    else:
+        kept = old.join(updates, null_safe_keys(old, updates, keys), "left_anti")
+        merged = kept.unionByName(updates)
+    swap_buckets(merged, path, staging)
