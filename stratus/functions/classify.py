@@ -53,9 +53,14 @@ def tie_scale(n: Column, s: Column, q: Column) -> Column:
     return n.cast(_EXACT) * spread(n, s, q)
 
 
-def with_anomaly_class(df: DataFrame, x: str, n: str, s: str, nv: str, z: str, out: str = "anomaly_type") -> DataFrame:
+def with_anomaly_class(
+    df: DataFrame, x: str, n: str, s: str, nv: str | Column, z: str, out: str = "anomaly_type"
+) -> DataFrame:
     """Add the class of raw reading ``x`` given its double z and per-key ``n``, ``s``, ``nv``.
 
+    ``nv`` is a column name or an expression; it is evaluated only for rows
+    near a threshold.
+
     z > 2 extreme_heat; 1 < z <= 2 heat; z < -2 extreme_cold; -2 <= z < -1
     cold; anything else, a NULL z included, normal. Rows whose z lies within
     a hair of a threshold are decided exactly: ``D = n x - s`` is computed
@@ -71,8 +76,9 @@ def with_anomaly_class(df: DataFrame, x: str, n: str, s: str, nv: str, z: str, o
     d_exact = F.col(n).cast(_EXACT) * F.col(x).cast(_EXACT) - F.col(s).cast(_EXACT)
     df = df.withColumn("_tie_d", F.when(tie, d_exact))
     d = F.col("_tie_d")
+    nvc = F.col(nv) if isinstance(nv, str) else nv
     lhs = d * d * (F.col(n) - 1).cast(_EXACT)
-    level = F.when(lhs > F.col(nv) * (EXTREME_Z * EXTREME_Z), 2).when(lhs > F.col(nv) * (MILD_Z * MILD_Z), 1)
+    level = F.when(lhs > nvc * (EXTREME_Z * EXTREME_Z), 2).when(lhs > nvc * (MILD_Z * MILD_Z), 1)
     df = df.withColumn("_tie_level", F.when(d.isNotNull(), F.coalesce(level, F.lit(0)) * F.signum(d).cast("int")))
     t = F.col("_tie_level")
     cls = (

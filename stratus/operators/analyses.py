@@ -37,11 +37,16 @@ def class_counts(
 
     ``period`` is ``decade`` (derived from year) or any existing column such
     as ``month``. With ``scored_only`` rows without a z-score are left out.
+    Conditions on scores are applied inside the aggregate and empty groups
+    dropped after it, so no predicate is pushed back into the scoring
+    projections.
     """
     df = with_decade(scored) if period == "decade" else scored
+    w = _weight(weight)
     if scored_only:
-        df = df.where(F.col("z_score").isNotNull())
-    return df.groupBy(*by, period, "anomaly_type").agg(F.sum(_weight(weight)).alias("count"))
+        w = F.when(F.col("z_score").isNotNull(), w).otherwise(0)
+    counts = df.groupBy(*by, period, "anomaly_type").agg(F.sum(w).alias("count"))
+    return counts.where(F.col("count") > 0) if scored_only else counts
 
 
 def heat_cold_comparison(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -49,13 +54,14 @@ def heat_cold_comparison(scored: DataFrame, by: Sequence[str] = (), weight: str
     w = _weight(weight)
     heat = F.col("anomaly_type").isin(*HEAT_CLASSES)
     cold = F.col("anomaly_type").isin(*COLD_CLASSES)
-    df = with_decade(scored.where(heat | cold))
-    return df.groupBy(*by, "decade").agg(
+    df = with_decade(scored)
+    out = df.groupBy(*by, "decade").agg(
         F.sum(F.when(heat, w).otherwise(0)).alias("heat_events"),
         F.sum(F.when(cold, w).otherwise(0)).alias("cold_events"),
         (F.sum(F.when(heat, w * F.col("anomaly"))) / F.sum(F.when(heat, w))).alias("avg_heat_anomaly"),
         (F.sum(F.when(cold, w * F.col("anomaly"))) / F.sum(F.when(cold, w))).alias("avg_cold_anomaly"),
     )
+    return out.where((F.col("heat_events") + F.col("cold_events")) > 0)
 
 
 def station_months(obs: DataFrame) -> DataFrame:

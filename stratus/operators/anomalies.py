@@ -11,16 +11,19 @@ Two physical routes give the same classes:
   per (key, year, value). Partial aggregation collapses repeated readings
   before the shuffle, so a station whose lines repeat thousands of times
   costs one row per distinct reading, and the rows of one key are bounded by
-  the years on record. Baseline statistics and the join then run on those
-  counts. Count-style analyses use this route.
-
-Both routes compute the baseline statistics once per key, so the per-reading
-work after the join is a subtraction, a division and the class test.
+  the readings on record. The baseline moments are then window sums over each
+  key's rows: the histogram is read once, shuffled once by key, and never
+  joined. Count-style analyses use this route.
+
+The row-level route computes baseline statistics once per key before the
+join, so the per-reading work after it is a subtraction, a division and the
+class test. The exact decimal terms of the class test are evaluated only for
+readings whose z lies near a threshold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import classify
@@ -127,14 +130,17 @@ def value_histogram(obs: DataFrame) -> DataFrame:
 
 
 def histogram_moments(hist: DataFrame, first: int = BASELINE_FIRST_YEAR, last: int = BASELINE_LAST_YEAR) -> DataFrame:
-    """Baseline moments from a value histogram, weighted by ``cnt``."""
-    c = F.col("cnt")
+    """Baseline moments from a value histogram, weighted by ``cnt``.
+
+    The period is applied inside the sums rather than as a filter, so this
+    branch reads the histogram exactly as the scoring join does and Spark
+    reuses the histogram's shuffle for both instead of computing it twice.
+    """
+    use = in_period(F.col("year"), first, last)
+    c = F.when(use, F.col("cnt"))
     v = F.col("value").cast("long")
-    return (
-        hist.where(in_period(F.col("year"), first, last))
-        .groupBy(*BASELINE_KEYS)
-        .agg(F.sum(c).alias("n"), F.sum(c * v).alias("s"), F.sum(c * v * v).alias("q"))
-    )
+    moments = hist.groupBy(*BASELINE_KEYS).agg(F.sum(c).alias("n"), F.sum(c * v).alias("s"), F.sum(c * v * v).alias("q"))
+    return moments.where(F.col("n").isNotNull())
 
 
 def classified_histogram(
@@ -143,13 +149,39 @@ def classified_histogram(
     """Classify each (key, year, value) histogram row against the baseline of its key.
 
     Adds temperature and the anomaly columns; ``cnt`` says how many readings
-    the row stands for. The per-key statistics are one row per key and the
-    histogram is one row per distinct reading, so the join never sees line
-    repeats.
+    the row stands for. The baseline moments are window sums over the key's
+    histogram rows, which are bounded by the distinct readings on record
+    however often lines repeat, so the histogram is read once, shuffled once
+    by key, and never joined. Rows with a NULL key get no baseline.
     """
-    stats = baseline_stats(histogram_moments(hist, first, last))
-    rows = hist.withColumn("temperature", F.when(_is_temperature(F.col("element")), F.col("value") / 10.0))
-    return score_with_stats(rows, stats).drop("n", "s", "nv")
+    w = Window.partitionBy(*BASELINE_KEYS)
+    keyed = F.lit(True)
+    for k in BASELINE_KEYS:
+        keyed = keyed & F.col(k).isNotNull()
+    c = F.when(keyed & in_period(F.col("year"), first, last), F.col("cnt"))
+    v = F.col("value").cast("long")
+    rows = hist.withColumns(
+        {
+            "n": F.sum(c).over(w),
+            "s": F.sum(c * v).over(w),
+            "q": F.sum(c * v * v).over(w),
+            "temperature": F.when(_is_temperature(F.col("element")), F.col("value") / 10.0),
+        }
+    )
+    # The exact spread n q - s^2 once per row, in a projection of its own.
+    temp = _is_temperature(F.col("element"))
+    rows = rows.withColumn("_v", F.when(temp & (F.col("n") >= 2), classify.spread(F.col("n"), F.col("s"), F.col("q"))))
+    n = F.col("n")
+    rows = rows.withColumns(
+        {
+            "avg_temperature": F.when(_is_temperature(F.col("element")), classify.mean_tenths(n, F.col("s"))),
+            "stddev_temperature": F.sqrt(F.col("_v").cast("double") / (n.cast("double") * (n - 1).cast("double"))) / 10.0,
+        }
+    )
+    rows = rows.withColumn("anomaly", F.col("temperature") - F.col("avg_temperature"))
+    rows = rows.withColumn("z_score", classify.z_score(F.col("anomaly"), F.col("stddev_temperature")))
+    nv = n.cast("decimal(38,0)") * F.col("_v")
+    return classify.with_anomaly_class(rows, "value", "n", "s", nv, "z_score").drop("n", "s", "q", "_v")
 
 
 def anomaly_events(scores: DataFrame) -> DataFrame:

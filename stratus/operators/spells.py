@@ -23,13 +23,17 @@ def _spells(
     peak: str,
 ) -> DataFrame:
     hit = F.col("anomaly_type").isin(*classes)
+    # Hot (or cold) days are kept after the per-day aggregate, so the class
+    # test is evaluated once per row inside it rather than pushed into a filter.
     days = (
-        scored.where((F.col("element") == element) & F.col("date").isNotNull() & hit)
+        scored.where((F.col("element") == element) & F.col("date").isNotNull())
         .groupBy("station_id", "date")
         .agg(
+            F.max(hit.cast("int")).alias("hit"),
             F.max((F.col("anomaly_type") == extreme).cast("int")).alias("extreme"),
-            (F.max if peak == "max" else F.min)("anomaly").alias("peak"),
+            (F.max if peak == "max" else F.min)(F.when(hit, F.col("anomaly"))).alias("peak"),
         )
+        .where(F.col("hit") == 1)
     )
     order = Window.partitionBy("station_id").orderBy("date")
     island = F.date_sub(F.col("date"), F.row_number().over(order))

@@ -21,9 +21,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the source yields fewer splits than that.
+
+    Decoding costs far more per line than reading it, so a table stored as a
+    few large row groups would otherwise be decoded by a few tasks. Sources
+    that already split finer than the cluster's parallelism are left alone,
+    so no shuffle is added where the scan is parallel anyway. Filters and
+    column pruning still reach the scan through the round-robin repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def station_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw monthly station lines: file_name, landed_at, line_no, value."""
-    return read_table(spark, folder, "station_lines")
+    return spread(read_table(spark, folder, "station_lines"))
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
