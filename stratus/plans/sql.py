@@ -103,8 +103,9 @@ MONTHS_CTE = (
     + """,
 months AS (
   SELECT station_id, year, month,
-         avg(CASE WHEN element = 'TMAX' THEN temperature END) AS avg_tmax,
-         sum(CASE WHEN element = 'PRCP' THEN precipitation END) AS total_precip
+         sum(value) FILTER (WHERE element = 'TMAX')::DOUBLE
+           / (count(*) FILTER (WHERE element = 'TMAX') * 10.0)::DOUBLE AS avg_tmax,
+         sum(value) FILTER (WHERE element = 'PRCP')::DOUBLE / 10.0 AS total_precip
   FROM obs GROUP BY station_id, year, month
 ),
 complete AS (SELECT * FROM months WHERE avg_tmax IS NOT NULL AND total_precip IS NOT NULL)"""
