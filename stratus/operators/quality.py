@@ -12,6 +12,28 @@ from ..schemas import OBSERVED_ELEMENTS, TEMPERATURE_ELEMENTS
 ELEMENT_PATTERN = r"^[A-Z0-9]{4}\z"
 
 
+def _integer_field_shapes(width: int) -> str:
+    """Alternation of every ``width``-character integer field: blanks, optional sign, digits, blanks."""
+    shapes = []
+    for sign in (0, 1):
+        for digits in range(1, width - sign + 1):
+            for lead in range(0, width - sign - digits + 1):
+                trail = width - sign - digits - lead
+                shapes.append(" " * lead + ("[+-]" if sign else "") + f"[0-9]{{{digits}}}" + " " * trail)
+    return "(?:" + "|".join(shapes) + ")"
+
+
+# A line (no line end, not cut inside a value field) whose complete value
+# fields all hold integers: the header, whole slots, then at most one last
+# value field with part of its flags.
+_FIELD = _integer_field_shapes(fw.VALUE_WIDTH)
+CLEAN_SLOTS_PATTERN = (
+    r"^[\s\S]{" + str(fw.FIRST_SLOT - 1) + "}"
+    + "(?:" + _FIELD + r"[\s\S]{3})*"
+    + "(?:" + _FIELD + r"[\s\S]{0,2})?\z"
+)
+
+
 def malformed_reason(value: Column) -> Column:
     """The first reason a raw line cannot be decoded cleanly, or NULL.
 
@@ -27,18 +49,9 @@ def malformed_reason(value: Column) -> Column:
         (n - fw.FIRST_SLOT) % fw.SLOT_WIDTH < fw.VALUE_WIDTH - 1
     )
     month = fw.month(value)
-    # Complete value fields: those whose last character the line has. One
-    # higher-order test over them keeps the generated code small.
-    complete = F.least(F.floor((n - fw.FIRST_SLOT + 1) / fw.SLOT_WIDTH) + F.when(
-        (n - fw.FIRST_SLOT + 1) % fw.SLOT_WIDTH >= fw.VALUE_WIDTH, 1
-    ).otherwise(0), F.lit(fw.DAYS_PER_LINE)).cast("int")
-    bad_value = F.when(
-        complete > 0,
-        F.exists(
-            F.sequence(F.lit(0), complete - 1),
-            lambda i: ~fw.value_text_at(line, i).rlike(fw.INTEGER_PATTERN),
-        ),
-    )
+    # Every complete value field is an integer exactly when the whole line
+    # matches CLEAN_SLOTS_PATTERN: one compiled regex per line.
+    bad_value = ~line.rlike(CLEAN_SLOTS_PATTERN)
     return (
         F.when(F.length(value) == 0, "empty")
         .when((n < fw.FIRST_SLOT - 1) | inside_value, "cut")
@@ -46,7 +59,7 @@ def malformed_reason(value: Column) -> Column:
         .when(fw.year(value).isNull(), "bad_year")
         .when(month.isNull() | ~month.between(1, 12), "bad_month")
         .when(~fw.element(value).rlike(ELEMENT_PATTERN), "bad_element")
-        .when(F.coalesce(bad_value, F.lit(False)), "bad_value")
+        .when(bad_value, "bad_value")
     )
 
 
