@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,19 +35,25 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LOOK_AHEAD = 3
 CHUNK = 1 << 16
 OVERLAP = 1 << 10
-CACHE_SIZE = 300_000
+CACHE_SIZE = 100_000
 
 
 class Codec:
     def __init__(self, rank_file: str):
         with open(rank_file, "rb") as lines:
             self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.table = MergeTable.build(self.ranks, {t: r for t, r in self.ranks.items() if len(t) > 1})
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)])
-        self.tokens = dict(map(reversed, self.ranks.items()))
         self.split = regex.compile(PATTERN)
         self.known: dict[str, bytes] = {}
 
+    @cached_property
+    def table(self) -> MergeTable:
+        return MergeTable.build(self.ranks, {t: r for t, r in self.ranks.items() if len(t) > 1})
+
+    @cached_property
+    def tokens(self) -> dict[int, bytes]:
+        return {rank: token for token, rank in self.ranks.items()}
+
     def learn(self, pre_tokens: list[str]) -> None:
         """Merge new pre-tokens, all together, and keep their packed ids."""
         raw = [t.encode("utf-8", "surrogatepass") for t in pre_tokens]
@@ -150,7 +156,8 @@ def encode(
     )
     chunks = (
         docs.where(F.length(text) > chunk)
-        .select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"), F.posexplode(cut))
+        .select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row"), cut.alias("cut"))
+        .select("key", "row", F.posexplode("cut"))
         .select("key", F.when(F.col("pos") == 0, F.col("row")).alias("row"), "pos", F.col("col").alias("chunk"))
         .repartition("key", "pos")
         .withColumn("encoded", encode_chunks("chunk"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe_codec, pii, quality_rules, source_mixing, token_counts, url_filter
+from . import bpe_codec, near_duplicates, pii, quality_rules, source_mixing, token_counts, url_filter
 from .common import read_table, text_of, words
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -82,3 +82,11 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allow or block for every page's URL."""
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document whose two-word shingles are at least 80% alike."""
+    found = near_duplicates.groups(read_table(spark, tables_dir, "documents"), width=2, similarity=0.8)
+    return found.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )

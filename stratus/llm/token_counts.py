@@ -26,8 +26,8 @@ from .merging import MergeTable
 BLANK = "▁"  # how the model writes a space
 # Blank-only pieces grow from the left up to 16, so longer runs split there.
 PRE_TOKEN = re.compile(f"{BLANK}{{16}}(?={BLANK})|{BLANK}*[^{BLANK}\n]+|{BLANK}+|\n")
-CACHE_SIZE = 500_000
-BATCH_CHARS = 2_000_000
+CACHE_SIZE = 200_000
+BATCH_CHARS = 500_000
 
 
 class TokenCounter:
