@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe_codec, near_duplicates, pii, quality_rules, source_mixing, token_counts, url_filter
+from . import bpe_codec, embedding_links, near_duplicates, pii, quality_rules, source_mixing, token_counts, url_filter
 from .common import read_table, text_of, words
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -90,3 +90,9 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     )
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and group of every embedding among those of its label."""
+    found = embedding_links.link(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
