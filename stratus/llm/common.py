@@ -38,12 +38,12 @@ def ascii_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, partition: str | None = None) -> DataFrame:
     """Write ``df`` to a new folder under the cluster's shared folder and read it back.
 
     This cuts the lineage: later steps survive the loss of any executor
     without computing ``df`` again.
     """
     path = f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition)
     return df.sparkSession.read.schema(df.schema).parquet(path)

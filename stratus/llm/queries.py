@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import bpe_codec, embedding_links, near_duplicates, pii, quality_rules, source_mixing, token_counts, url_filter
+from . import (
+    bpe_codec,
+    embedding_links,
+    katz,
+    near_duplicates,
+    pii,
+    quality_rules,
+    source_mixing,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from .common import read_table, text_of, words
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -96,3 +107,19 @@ def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links and group of every embedding among those of its label."""
     found = embedding_links.link(read_table(spark, tables_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    return katz.score(docs, ~F.col("held_out"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three quarters of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out")
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out)
+    scored = docs.select("doc_id", held_out, toxicity.toxicity(F.col("text"), toxicity.learn(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
