@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm import bpe_codec, pii, quality_rules, source_mixing
+from stratus.llm import bpe_codec, near_duplicates, pii, quality_rules, source_mixing
 from stratus.llm.common import text_of, words, written
 
 
@@ -28,6 +28,11 @@ def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     ).select(*docs.columns)
 
 
+def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    return near_duplicates.without_copies(docs, width=5, similarity=0.8).select(*docs.columns)
+
+
 def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by the name of its kind."""
     return pii.redact(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
@@ -47,6 +52,7 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", clean),
+    ("near duplicates", drop_copies),
     ("personal data", hide_personal_data),
     ("source mixing", mix_sources),
     ("encoding", encode),
