@@ -16,6 +16,7 @@ empty texts have no tokens. Special tokens are not recognised.
 from __future__ import annotations
 
 import base64
+import hashlib
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -117,20 +118,26 @@ def encode(
     output: str = "tokens",
     chunk: int = CHUNK,
     overlap: int = OVERLAP,
+    verify: bool = False,
 ) -> DataFrame:
     """``docs`` with the packed token ids of every text in ``output``.
 
     Texts of up to ``chunk`` characters are encoded where they lie. Longer ones
     are dealt out in chunks, so one huge document occupies many tasks.
-    ``rank_file`` must be readable at this path on every machine.
+    ``rank_file`` must be readable at this path on every machine. ``verify`` adds
+    ``<output>_decoded_sha256``, the hash of the bytes that the ids decode to.
     """
     text = text_of(text_column)
 
-    @F.pandas_udf("binary")
-    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def checked(tokens: Codec, packed: list[bytes]) -> pd.DataFrame:
+        hashes = [hashlib.sha256(tokens.decode(ids)).hexdigest() if verify else None for ids in packed]
+        return pd.DataFrame({"ids": packed, "decoded": hashes}, dtype=object)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens = codec(rank_file)
         for texts in batches:
-            yield pd.Series([ids for part in portions(texts) for ids in tokens.encode(part)], dtype=object)
+            yield checked(tokens, [ids for part in portions(texts) for ids in tokens.encode(part)])
 
     @F.pandas_udf("lengths binary, sizes binary, ids binary")
     def encode_chunks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -143,11 +150,11 @@ def encode(
             ]
             yield pd.DataFrame(rows, columns=["lengths", "sizes", "ids"])
 
-    @F.pandas_udf("binary")
-    def join_chunks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("ids binary, decoded string")
+    def join_chunks(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         tokens = codec(rank_file)
         for documents in batches:
-            yield pd.Series([tokens.stitch([unpacked(c, chunk) for c in d]) for d in documents], dtype=object)
+            yield checked(tokens, [tokens.stitch([unpacked(c, chunk) for c in d]) for d in documents])
 
     short = docs.where(F.length(text) <= chunk).withColumn(output, encode_texts(F.col(text_column)))
     cut = F.transform(
@@ -170,7 +177,9 @@ def encode(
         )
         .select("row.*", join_chunks("chunks").alias(output))
     )
-    return short.unionByName(long)
+    both = short.unionByName(long)
+    decoded_hash = {f"{output}_decoded_sha256": F.col(output)["decoded"]} if verify else {}
+    return both.withColumns(decoded_hash | {output: F.col(output)["ids"]})
 
 
 def unpacked(chunk: dict, step: int) -> tuple[int, str, np.ndarray, list[bytes]]:

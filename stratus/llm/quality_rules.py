@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import text_of, words
+from .common import text_of, words, written
 
 SYMBOLS = "!#$%&*+/<=>?@[]^_{|}~\\"
 SEPARATORS = "|»·"  # all below U+0100, where Java tests a character class in one step
@@ -142,3 +142,13 @@ def apply_rules(
         .withColumn(f"{p}kept", ~col("base_failed") & (col("removed") <= max_removed))
         .drop(*(p + c for c in ("words", "lines", "marks", "windows", "bits", "with_word", "repeated")))
     )
+
+
+def cleaned(docs: DataFrame, text_column: str = "text", **options) -> DataFrame:
+    """The documents that the rules keep, with cleaned texts and their own columns only.
+
+    The verdicts are written before they filter: a filter on them would
+    otherwise be planned as one expression that repeats every measure.
+    """
+    judged = apply_rules(docs, text_column, **options).withColumn(text_column, F.col("rule_cleaned"))
+    return written(judged.select(*docs.columns, "rule_kept"), "judged").where("rule_kept").select(*docs.columns)

@@ -61,11 +61,11 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     tokens = F.col("tokens")
-    return bpe_codec.encode(docs, ranks).select(
+    return bpe_codec.encode(docs, ranks, verify=True).select(
         "doc_id",
         (F.length(tokens) / 4).cast("long").alias("n_tokens"),
         F.sha2(tokens, 256).alias("ids_sha256"),
-        F.sha2(bpe_codec.decoded(tokens, ranks), 256).alias("decoded_sha256"),
+        F.col("tokens_decoded_sha256").alias("decoded_sha256"),
     )
 
 
