@@ -18,14 +18,7 @@ from stratus.llm.common import text_of, words, written
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and the failing lines of the others."""
-    judged = quality_rules.apply_rules(docs).where("rule_kept")
-    changed = F.col("rule_removed") > 0
-    return judged.withColumns(
-        {
-            "text": F.col("rule_cleaned"),
-            "n_chars": F.when(changed, F.length("rule_cleaned").cast("long")).otherwise(F.col("n_chars")),
-        }
-    ).select(*docs.columns)
+    return quality_rules.cleaned(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
