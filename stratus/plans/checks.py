@@ -10,7 +10,7 @@ from . import common
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines that cannot be decoded cleanly, with the first reason found."""
-    return quality.malformed_lines(common.lines(spark, tables_dir))
+    return common.published(quality.malformed_lines(common.lines(spark, tables_dir)), tables_dir, "malformed_lines")
 
 
 def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def station_temp_precip_corr(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def yearly_climate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per year: mean of monthly mean TMAX and sum of monthly precipitation totals."""
-    return analyses.yearly_climate(complete_station_months(spark, tables_dir))
+    return common.published(analyses.yearly_climate(complete_station_months(spark, tables_dir)), tables_dir, "yearly_climate")
 
 
 def yearly_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def yearly_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correlation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Global correlation, sample size, p-value and wording."""
-    return analyses.correlation_summary(temp_precip_corr(spark, tables_dir))
+    return common.published(analyses.correlation_summary(temp_precip_corr(spark, tables_dir)), tables_dir, "correlation_summary")
 
 
 def station_warming_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

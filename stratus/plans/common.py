@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import anomalies, decode
-from ..sources import tables
+from ..session import work_path
+from ..sources import results, tables
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,3 +29,11 @@ def scored_histogram(spark: SparkSession, tables_dir: str, drop_flagged: bool =
     """Classified (key, year, value) histogram with reading counts in ``cnt``."""
     obs = observation_values(spark, tables_dir, drop_flagged)
     return anomalies.classified_histogram(anomalies.value_histogram(obs))
+
+
+def published(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
+    """Replace the result table ``name`` of these inputs with ``df`` and read it back."""
+    spark = df.sparkSession
+    folder = work_path(spark, "results", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
+    results.write_results({name: df}, folder)
+    return results.read_result(spark, folder, name, df.schema)

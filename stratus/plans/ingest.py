@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import archives, tables
+from . import common
 
 
 def bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def land_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One station file per landing key; the member that comes last wins."""
     b = bundles(spark, tables_dir)
     landed = archives.land_members(archives.select_members(archives.extract_archives(b)), b)
-    return landed.select("key", "archive", "member_index", "size", "content")
+    return common.published(landed.select("key", "archive", "member_index", "size", "content"), tables_dir, "land_members")
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

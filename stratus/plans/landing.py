@@ -16,7 +16,7 @@ def station_file_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations decoded only from each file's latest delivery."""
-    return decode.observations(station_file_upsert(spark, tables_dir))
+    return common.published(decode.observations(station_file_upsert(spark, tables_dir)), tables_dir, "current_observations")
 
 
 def delivery_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

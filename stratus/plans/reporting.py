@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import reports
-from . import scoring
+from . import common, scoring
 
 
 def class_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per decade with a count column per anomaly class."""
-    return reports.class_matrix(scoring.anomalies_by_decade(spark, tables_dir))
+    return common.published(reports.class_matrix(scoring.anomalies_by_decade(spark, tables_dir)), tables_dir, "class_matrix")
 
 
 def class_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def event_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trend_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event counts, ratio and the ratio's change from the previous decade."""
-    return reports.trend_summary(scoring.heat_cold_comparison(spark, tables_dir))
+    return common.published(reports.trend_summary(scoring.heat_cold_comparison(spark, tables_dir)), tables_dir, "trend_summary")
 
 
 def trend_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,4 +52,4 @@ def trend_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def key_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last decade ratios, total change and the last decade's counts."""
-    return reports.key_findings(scoring.heat_cold_comparison(spark, tables_dir))
+    return common.published(reports.key_findings(scoring.heat_cold_comparison(spark, tables_dir)), tables_dir, "key_findings")

@@ -33,7 +33,7 @@ def anomaly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All scored rows from 2020 on, normal and precipitation rows included."""
-    return anomalies.recent_anomalies(anomaly_scores(spark, tables_dir))
+    return common.published(anomalies.recent_anomalies(anomaly_scores(spark, tables_dir)), tables_dir, "recent_anomalies")
 
 
 def anomalies_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,18 +34,24 @@ def build_session(app_name: str = "stratus", master: str | None = None, conf: di
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    ``stratus.work.dir`` wins when set, then ``spark.checkpoint.dir``. When
-    neither is set (a local session, as in tests) a fresh folder is created and
-    registered as the checkpoint folder.
+    ``stratus.work.dir`` wins when set, then ``spark.checkpoint.dir``, then the
+    context's checkpoint folder. Only a local session may do without: it gets a
+    fresh temporary folder. On a cluster executors would not see each other's
+    files there, so a missing setting is an error.
     """
     for key in ("stratus.work.dir", "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="stratus-")
-    log.warning("spark.checkpoint.dir is not set; using %s", folder)
+    folder = spark.sparkContext.getCheckpointDir()
+    if folder is None:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="stratus-")
+        log.warning("spark.checkpoint.dir is not set; using %s", folder)
+        spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
     spark.conf.set("stratus.work.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder + "/checkpoints")
     return folder
 
 

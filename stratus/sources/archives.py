@@ -185,9 +185,8 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _spread(bundles: DataFrame) -> DataFrame:
-    """One bundle per task where possible: bundles are few and each is heavy."""
-    n = max(1, bundles.sparkSession.sparkContext.defaultParallelism)
-    return bundles.repartition(n, "path")
+    """As many tasks as bundles: bundles are few and each is heavy."""
+    return bundles.repartition(max(1, bundles.count()))
 
 
 def archive_verdicts(bundles: DataFrame) -> DataFrame:

@@ -11,11 +11,9 @@ loses nor doubles rows.
 from __future__ import annotations
 
 import hashlib
-import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import analyses, anomalies, decode, deliveries
 from ..schemas import STATION_LINES
@@ -23,10 +21,6 @@ from ..session import work_path
 from ..sources import tables
 from . import merge
 
-log = logging.getLogger(__name__)
-
-LINE_FILE = "station_lines.parquet"
-
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
     tag = hashlib.sha1(source.encode()).hexdigest()[:12]
@@ -34,11 +28,12 @@ def _job_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def stream_lines(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Station lines of the folder as a stream (file source over the line table's files)."""
-    reader = spark.readStream.schema(STATION_LINES).option("pathGlobFilter", LINE_FILE)
+    """Station lines as a stream: the table may be one file or a folder that part files arrive in."""
+    reader = spark.readStream.schema(STATION_LINES)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(tables_dir)
+    # As a glob the path may name a single file, which the source refuses otherwise.
+    return reader.parquet(tables.table_path(tables_dir, "[s]tation_lines"))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -63,6 +58,11 @@ def streaming_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def utc_day(moment: Column) -> Column:
+    """Calendar day in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+
+
 def landing_day_counts(lines: DataFrame, output_dir: str, checkpoint: str) -> None:
     """Keep per (landing day, file) line and delivery counts up to date.
 
@@ -72,7 +72,7 @@ def landing_day_counts(lines: DataFrame, output_dir: str, checkpoint: str) -> No
     trigger rewrites the same table.
     """
     per_delivery = lines.groupBy(
-        F.to_date(F.col("landed_at")).alias("landing_day"), "file_name", "landed_at"
+        utc_day(F.col("landed_at")).alias("landing_day"), "file_name", "landed_at"
     ).agg(F.count("*").alias("n"))
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
@@ -116,7 +116,9 @@ def station_month_stream(lines: DataFrame, output_dir: str, checkpoint: str) ->
             F.when(F.col("tmax_n") > 0, F.col("tmax_sum") / (F.col("tmax_n") * 10.0)).alias("avg_tmax"),
             (F.col("prcp_sum") / 10.0).alias("total_precip"),
         )
-        merge.upsert_by_key(rows, output_dir, f"{output_dir}_staging/{batch_id}", MONTH_KEYS, "station_id")
+        rows = rows.persist()
+        merge.upsert_by_key(rows, output_dir, MONTH_KEYS, "station_id")
+        rows.unpersist()
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -125,7 +127,7 @@ def streaming_station_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-month aggregates kept up to date from the line stream."""
     base = _job_dir(spark, "station_months", tables_dir)
     station_month_stream(stream_lines(spark, tables_dir), base + "/table", base + "/checkpoint")
-    return spark.read.parquet(base + "/table").drop("bucket")
+    return merge.read(spark, base + "/table").drop("bucket")
 
 
 HIST_KEYS = ("station_id", "month", "day", "element", "year", "value")
@@ -145,15 +147,17 @@ def decade_count_stream(lines: DataFrame, state_dir: str, checkpoint: str) -> No
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        merge.upsert_by_key(batch, hist_dir, f"{state_dir}/staging/hist-{batch_id}", HIST_KEYS, "station_id")
-        touched = batch.select(merge.bucket_of("station_id").alias("bucket")).distinct()
-        rows = merge.read_buckets(spark, hist_dir, _hist_schema(), touched)
+        batch = batch.persist()
+        merge.upsert_by_key(batch, hist_dir, HIST_KEYS, "station_id")
+        touched = batch.select(merge.bucket_of("station_id").alias("bucket"))
+        rows = merge.read(spark, hist_dir, touched)
         scored = anomalies.classified_histogram(rows.drop("bucket")).withColumn(
             "bucket", merge.bucket_of("station_id")
         )
         per_bucket = analyses.class_counts(scored, by=["bucket"], weight="cnt")
-        merge.swap_buckets(per_bucket, parts_dir, f"{state_dir}/staging/parts-{batch_id}")
-        total = spark.read.parquet(parts_dir).groupBy("decade", "anomaly_type").agg(
+        merge.swap_buckets(per_bucket, parts_dir, touched)
+        batch.unpersist()
+        total = merge.read(spark, parts_dir).groupBy("decade", "anomaly_type").agg(
             F.sum("count").cast("long").alias("count")
         )
         total.write.mode("overwrite").parquet(out_dir)
@@ -161,21 +165,6 @@ def decade_count_stream(lines: DataFrame, state_dir: str, checkpoint: str) -> No
     _run(hist.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
 
 
-def _hist_schema() -> T.StructType:
-    return T.StructType(
-        [
-            T.StructField("station_id", T.StringType()),
-            T.StructField("month", T.IntegerType()),
-            T.StructField("day", T.IntegerType()),
-            T.StructField("element", T.StringType()),
-            T.StructField("year", T.IntegerType()),
-            T.StructField("value", T.IntegerType()),
-            T.StructField("cnt", T.LongType()),
-            T.StructField("bucket", T.IntegerType()),
-        ]
-    )
-
-
 def streaming_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade-by-class counts maintained from the line stream."""
     base = _job_dir(spark, "decade_counts", tables_dir)
@@ -204,7 +193,7 @@ def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return deliveries.current_lines(union)
 
 
-def apply_deliveries(batch: DataFrame, table_dir: str, staging: str) -> DataFrame:
+def apply_deliveries(batch: DataFrame, table_dir: str) -> DataFrame:
     """Merge a batch of deliveries into the current-lines table (bucketed by file).
 
     Only buckets of the batch's files are read and rewritten. Returns the
@@ -213,9 +202,9 @@ def apply_deliveries(batch: DataFrame, table_dir: str, staging: str) -> DataFram
     spark = batch.sparkSession
     batch = batch.withColumn("bucket", merge.bucket_of("file_name"))
     touched = batch.select("bucket").distinct()
-    current = merge.read_buckets(spark, table_dir, batch.schema, touched)
+    current = merge.read(spark, table_dir, touched)
     merged = merge_deliveries(current, batch)
-    merge.swap_buckets(merged, table_dir, staging)
+    merge.swap_buckets(merged, table_dir, touched)
     return touched
 
 
@@ -241,9 +230,9 @@ def station_file_upsert(spark: SparkSession, tables_dir: str, batches: int = 3)
     numbered = _delivery_batches(lines, batches).persist()
     for b in range(1, batches + 1):
         part = numbered.where(F.col("_b") == b).drop("_b")
-        apply_deliveries(part, table_dir, f"{base}/staging/{b}")
+        apply_deliveries(part, table_dir)
     numbered.unpersist()
-    return spark.read.parquet(table_dir).drop("bucket")
+    return merge.read(spark, table_dir).drop("bucket")
 
 
 def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
@@ -266,53 +255,40 @@ def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, batches: i
     numbered = _delivery_batches(lines, batches).persist()
     for b in range(1, batches + 1):
         part = numbered.where(F.col("_b") == b).drop("_b")
-        refresh_batch(spark, part, lines_dir, obs_dir, parts_dir, f"{base}/staging/{b}")
+        refresh_batch(spark, part, lines_dir, obs_dir, parts_dir)
     numbered.unpersist()
-    totals = spark.read.parquet(parts_dir).groupBy("decade", "anomaly_type").agg(
+    totals = merge.read(spark, parts_dir).groupBy("decade", "anomaly_type").agg(
         F.sum("count").cast("long").alias("count")
     )
     return totals.where(F.col("count") > 0)
 
 
 def refresh_batch(
-    spark: SparkSession, batch: DataFrame, lines_dir: str, obs_dir: str, parts_dir: str, staging: str
+    spark: SparkSession, batch: DataFrame, lines_dir: str, obs_dir: str, parts_dir: str
 ) -> None:
     files = batch.select("file_name").distinct()
-    apply_deliveries(batch, lines_dir, staging + "/lines")
-    current = spark.read.parquet(lines_dir).join(files, "file_name", "left_semi").drop("bucket")
+    buckets = apply_deliveries(batch, lines_dir)
+    current = merge.read(spark, lines_dir, buckets).join(files, "file_name", "left_semi").drop("bucket")
     new_obs = decode.observation_values(current, keep=("file_name",)).withColumn(
         "bucket", merge.bucket_of("station_id")
     )
     new_obs = new_obs.persist()
     touched = new_obs.select("bucket")
-    if merge.table_exists(spark, obs_dir):
-        old = spark.read.parquet(obs_dir)
+    old = merge.read(spark, obs_dir)
+    if old is not None:
         touched = touched.unionByName(old.join(files, "file_name", "left_semi").select("bucket"))
     # At most one row per bucket, so the set is fixed on the driver before the
-    # observation files it was read from are replaced.
-    ids = sorted(r.bucket for r in touched.distinct().collect())
-    touched = spark.createDataFrame([(b,) for b in ids], "bucket int")
-    old_rows = merge.read_buckets(spark, obs_dir, new_obs.schema, touched)
-    if old_rows is None:
-        merged = new_obs
-    else:
+    # observations it was read from are replaced.
+    touched = spark.createDataFrame([(b,) for b in merge.bucket_ids(touched)], "bucket int")
+    old_rows = merge.read(spark, obs_dir, touched)
+    merged = new_obs
+    if old_rows is not None:
         merged = old_rows.join(files, "file_name", "left_anti").unionByName(new_obs)
-    merge.swap_buckets(merged, obs_dir, staging + "/observations")
+    merge.swap_buckets(merged, obs_dir, touched)
     new_obs.unpersist()
-    rows = merge.read_buckets(spark, obs_dir, new_obs.schema, touched)
+    rows = merge.read(spark, obs_dir, touched)
     scored = anomalies.classified_histogram(anomalies.value_histogram(rows.drop("bucket")))
     per_bucket = analyses.class_counts(
         scored.withColumn("bucket", merge.bucket_of("station_id")), by=["bucket"], weight="cnt"
     )
-    # Buckets left with no observations must drop their old counts too.
-    cleared = touched.join(per_bucket.select("bucket").distinct(), "bucket", "left_anti")
-    if not cleared.isEmpty():
-        log.info("clearing class counts of emptied buckets")
-        empty = cleared.select(
-            "bucket",
-            F.lit(None).cast("int").alias("decade"),
-            F.lit(None).cast("string").alias("anomaly_type"),
-            F.lit(0).cast("long").alias("count"),
-        )
-        per_bucket = per_bucket.unionByName(empty)
-    merge.swap_buckets(per_bucket, parts_dir, staging + "/parts")
+    merge.swap_buckets(per_bucket, parts_dir, touched)

@@ -1,52 +1,89 @@
-"""Key-replacing merges into bucket-partitioned Parquet tables.
-
-Without a transactional table format, a merge rewrites only the buckets that a
-batch touches: the merged rows of those buckets are first written to a staging
-folder named after the batch, then swapped in with dynamic partition overwrite.
-A merge replaces whole keys (or whole deliveries), so applying the same batch
-twice, or again after a stop part way, gives the same table.
+"""Key-replacing merges into bucketed Parquet tables that survive a stop at any point.
+
+A merge writes the new rows of the buckets it touches to a version folder of
+its own, then commits by renaming one small manifest into place. The manifest
+names the version that holds each bucket. Readers follow the last manifest, so
+a merge that stops earlier has changed nothing, and running it again starts
+from the last committed state. A touched bucket without rows leaves the
+manifest. Replaced versions stay on disk until the table's folder is removed.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 64
+# Buckets of a table. Choose it for the table's final size and keep it for the
+# table's life: a merge rewrites whole buckets.
+BUCKETS_SETTING = "stratus.merge.buckets"
+DEFAULT_BUCKETS = "64"
 
 
-def bucket_of(col: Column | str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def bucket_of(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
+    buckets = int(SparkSession.active().conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return path_of, path_of(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    path_of, fs = _file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(path_of(folder))) if fs.exists(path_of(folder)) else []
+
+
+def manifest(spark: SparkSession, path: str) -> dict | None:
+    """The last committed state: ``number``, ``schema`` and ``buckets`` (bucket to version)."""
+    committed = [n for n in _names(spark, f"{path}/_manifests") if n.endswith(".json")]
+    if not committed:
+        return None
+    return json.loads(spark.read.text(f"{path}/_manifests/{committed[-1]}", wholetext=True).first()[0])
 
 
-def read_buckets(spark: SparkSession, path: str, schema, buckets: DataFrame) -> DataFrame | None:
-    """Rows of the table in the given buckets (partition-pruned by a semi join), or None."""
-    if not table_exists(spark, path):
+def read(spark: SparkSession, path: str, buckets: DataFrame | None = None) -> DataFrame | None:
+    """Rows of the table, of the given buckets only when named; None before the first merge."""
+    state = manifest(spark, path)
+    if state is None:
         return None
-    return spark.read.schema(schema).parquet(path).join(buckets, "bucket", "left_semi")
+    wanted = None if buckets is None else {str(b) for b in bucket_ids(buckets)}
+    schema = T.StructType.fromJson(state["schema"])
+    folders = [f"{path}/version={v}/bucket={b}" for b, v in state["buckets"].items() if wanted is None or b in wanted]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def bucket_ids(buckets: DataFrame) -> list[int]:
+    """Distinct bucket numbers: never more than the table has buckets."""
+    return [r.bucket for r in buckets.select("bucket").distinct().collect()]
 
 
-def swap_buckets(merged: DataFrame, path: str, staging: str) -> None:
-    """Stage ``merged`` (with a ``bucket`` column) and overwrite just its buckets at ``path``."""
+def swap_buckets(merged: DataFrame, path: str, touched: DataFrame) -> None:
+    """Replace the ``touched`` buckets of the table by those of ``merged``."""
     spark = merged.sparkSession
-    merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    replaced = {str(b) for b in bucket_ids(touched)}
+    state = manifest(spark, path) or {"number": 0, "buckets": {}}
+    version = uuid.uuid4().hex
+    merged.write.partitionBy("bucket").parquet(f"{path}/version={version}")
+    new = [n.partition("=")[2] for n in _names(spark, f"{path}/version={version}") if n.startswith("bucket=")]
+    kept = {b: v for b, v in state["buckets"].items() if b not in replaced}
+    number = state["number"] + 1
+    content = {"number": number, "schema": merged.schema.jsonValue(), "buckets": kept | dict.fromkeys(new, version)}
+    path_of, fs = _file_system(spark, path)
+    part, final = path_of(f"{path}/_manifests/{version}.part"), path_of(f"{path}/_manifests/{number:012d}.json")
+    out = fs.create(part, True)
+    out.write(json.dumps(content).encode())
+    out.close()
+    if not fs.rename(part, final):
+        raise OSError(f"{final} exists already: another merge was committed meanwhile")
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -57,18 +94,14 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
     return cond
 
 
-def upsert_by_key(updates: DataFrame, path: str, staging: str, keys: Sequence[str], bucket_col: str) -> None:
+def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], bucket_col: str) -> None:
     """Replace rows of ``keys`` (NULL equal to NULL) with ``updates``; add new keys.
 
     ``updates`` holds at most one row per key, carrying full values.
     """
-    spark = updates.sparkSession
     updates = updates.withColumn("bucket", bucket_of(bucket_col))
-    touched = updates.select("bucket").distinct()
-    old = read_buckets(spark, path, updates.schema, touched)
-    if old is None:
-        merged = updates
-    else:
-        kept = old.join(updates, null_safe_keys(old, updates, keys), "left_anti")
-        merged = kept.unionByName(updates)
-    swap_buckets(merged, path, staging)
+    old = read(updates.sparkSession, path, updates)
+    merged = updates
+    if old is not None:
+        merged = old.join(updates, null_safe_keys(old, updates, keys), "left_anti").unionByName(updates)
+    swap_buckets(merged, path, updates)

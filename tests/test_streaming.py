@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
+from types import SimpleNamespace
+
+import pytest
 from pyspark.sql import functions as F
 
 from stratus.plans import climate, decoding, landing, scoring
-from stratus.streaming import jobs
+from stratus.streaming import jobs, merge
 
 from .compare import same_rows
 
@@ -54,3 +58,33 @@ def test_upsert_and_incremental_refresh_equal_batch(spark, data_root):
     # Applying everything again leaves the same state.
     ok, why = same_rows(_rows(jobs.incremental_anomaly_refresh(spark, d)), _rows(expected))
     assert ok, why
+
+
+def test_streams_read_part_files_and_later_arrivals(spark, data_root, tmp_path):
+    lines = spark.read.parquet(str(data_root / "odd" / "station_lines.parquet"))
+    table = str(tmp_path / "station_lines.parquet")
+    lines.where("line_no % 2 = 0").repartition(3).write.parquet(table)
+    jobs.streaming_observations(spark, str(tmp_path))
+    jobs.streaming_station_months(spark, str(tmp_path))
+    lines.where("line_no % 2 = 1").repartition(2).write.mode("append").parquet(table)
+    d = str(tmp_path)
+    ok, why = same_rows(_rows(jobs.streaming_observations(spark, d)), _rows(decoding.observations(spark, d)))
+    assert ok, why
+    ok, why = same_rows(_rows(jobs.streaming_station_months(spark, d)), _rows(climate.station_months(spark, d)))
+    assert ok, why
+
+
+def test_stopped_merge_changes_nothing_and_replays(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "table")
+    rows = lambda values: spark.createDataFrame(values, "k string, v int")
+    merge.upsert_by_key(rows([("a", 1), ("b", 2), (None, 3)]), path, ["k"], "k")
+    update = rows([("b", 5), ("c", 6)])
+    with monkeypatch.context() as m:
+        # Stops after the data is written, before the commit.
+        m.setattr(merge, "json", SimpleNamespace(loads=json.loads, dumps=lambda _: 1 / 0))
+        with pytest.raises(ZeroDivisionError):
+            merge.upsert_by_key(update, path, ["k"], "k")
+    assert {(r.k, r.v) for r in merge.read(spark, path).collect()} == {("a", 1), ("b", 2), (None, 3)}
+    for _ in range(2):
+        merge.upsert_by_key(update, path, ["k"], "k")
+        assert {(r.k, r.v) for r in merge.read(spark, path).collect()} == {("a", 1), ("b", 5), ("c", 6), (None, 3)}
