@@ -2,7 +2,7 @@
 
 Each run decodes its input once and writes the observations to the shared work
 folder, so every later table reads columnar observations instead of decoding
-text again, and a re-run after a failure starts from that written table. Every
+text again. A re-run decodes its input anew. Every
 table is written with ``overwrite``: running again, or again after a stop part
 way, replaces each table whole and leaves the same state as one clean run.
 """

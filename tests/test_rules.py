@@ -110,22 +110,22 @@ def test_constant_column_gives_null_correlation(spark):
     assert row.correlation is None and row.p_value is None and row.interpretation is None
 
 
-def test_report_goldens(spark):
+def test_report_figures(spark):
+    # Ratios 0.75, 1.5 and 1.666...; the rounded report sees 1.67.
     hc = spark.createDataFrame(
-        [(1980, 40500, 47000), (1990, 47800, 40700), (2000, 59000, 33500), (2010, 73500, 26200), (2020, 80000, 21500)],
-        "decade int, heat_events bigint, cold_events bigint",
+        [(1980, 300, 400), (1990, 600, 400), (2000, 500, 300)], "decade int, heat_events bigint, cold_events bigint"
     )
     rep = {r.decade: r for r in reports.report_table(hc).collect()}
     assert rep[1980].dominance == "cold" and rep[1990].dominance == "heat"
-    assert rep[1980].heat_pct == pytest.approx(46.2857, abs=1e-4)
+    assert rep[1980].heat_pct == pytest.approx(300 / 7)
     assert rep[1980].ratio_change_pct is None
-    assert rep[1990].ratio_change_pct == pytest.approx(36.29, abs=0.01)
+    assert rep[2000].ratio_change_pct == pytest.approx(100 / 9, abs=0.01)
     rounded = {r.decade: r.change_pct for r in reports.rounded_trend(hc).collect()}
-    assert rounded[1990] == pytest.approx(36.05, abs=0.01)
-    assert rounded[2010] == pytest.approx(59.66, abs=0.01)
+    assert rounded[1990] == pytest.approx(100, abs=0.01)
+    assert rounded[2000] == pytest.approx(17 / 1.5, abs=0.01)
     kf = reports.key_findings(hc).first()
-    assert (kf.first_decade, kf.last_decade, kf.last_heat_events) == (1980, 2020, 80000)
-    assert kf.total_change_pct == pytest.approx(331.8, abs=0.1)
+    assert (kf.first_decade, kf.last_decade, kf.last_heat_events) == (1980, 2000, 500)
+    assert kf.total_change_pct == pytest.approx(1100 / 9, abs=0.1)
 
 
 def test_class_matrix_fills_absent_classes(spark):
