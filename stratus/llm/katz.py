@@ -13,6 +13,12 @@ There all its occurrences meet, so counts and log terms come out together and
 only sums per text and per history leave. They are written as a table
 partitioned by kind, from which discounts, backoff weights and scores follow.
 
+A word that makes up more than one in ``SHARE`` tokens would overfill its
+bucket. A sample of texts names such words and pairs, and one pass over all
+training texts counts them exactly. With its count known, a frequent word is
+dealt to buckets by pair, and a frequent pair goes anywhere. The sample only
+decides where tokens go, never a count or a score.
+
 NULL and empty texts are a single end. Words are told apart by 64-bit hashes,
 histories by 48 bits of them.
 """
@@ -28,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .common import ascii_words, text_of, written
-from .near_duplicates import HASHES
+from .near_duplicates import HASHES, MIX
 from .token_counts import portions
 
 END, START = np.uint64(1), np.uint64(2)
@@ -37,16 +43,18 @@ BUCKET_BYTES = 24 << 20  # text behind one bucket
 PACK_CHARS = 8_000_000
 KEPT = 5  # the highest count that Good-Turing discounts
 LARGE = 0.5  # what larger counts lose
+SHARE = 2000  # words and pairs with at least one in so many tokens are counted beforehand
+SAMPLE_TEXTS = 2000
 TEXT, HISTORY, EVENT = 0, 1, 2
 RANKS = [f"r{r}" for r in range(1, KEPT + 2)]
 FIELDS = ["kind", "key", "history", "n", "known", *RANKS, "own", "seen", "past", "total"]
 SCHEMA = "kind int, key long, history long, n long, known long, " + "".join(f"{r} long, " for r in RANKS) + "own double, seen double, past double, total long"
 
 
-def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int) -> pd.DataFrame:
-    """The tokens of some texts by bucket: runs of equal tokens, their histories and texts."""
+def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of some texts, the history of each, and the number of tokens per text."""
     words = [ascii_words(t) for t in texts]
-    sizes = np.array([len(w) + 1 for w in words])
+    sizes = np.array([len(w) + 1 for w in words], dtype=np.int64)
     token = np.full(sizes.sum(), END)
     last = np.cumsum(sizes) - 1
     inner = np.ones(len(token), bool)
@@ -54,8 +62,34 @@ def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int)
     token[inner] = np.fromiter((HASHES[w] for ws in words for w in ws), np.uint64, inner.sum())
     history = np.append(START, token[:-1])
     history[last[:-1] + 1] = START
-    history &= np.uint64((1 << LOW) - 1)
-    bucket = (token >> np.uint64(20)) % np.uint64(buckets)
+    return token, history & np.uint64((1 << LOW) - 1), sizes
+
+
+def pair_of(history: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """One hash for a history and the token after it."""
+    return (token ^ (history * MIX)) * MIX
+
+
+class Counted:
+    """A few keys with their exact counts in training."""
+
+    def __init__(self, keys: np.ndarray):
+        self.keys = np.unique(keys)
+        self.counts = np.zeros(len(self.keys), np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each key is one of these, and its place if so."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return self.keys[at] == keys, at
+
+
+def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int, words: Counted, pairs: Counted) -> pd.DataFrame:
+    """The tokens of some texts by bucket: runs of equal tokens, their histories and texts."""
+    token, history, sizes = tokens_of(texts)
+    pair = pair_of(history, token)
+    key = np.where(words.find(token)[0], pair, token) >> np.uint64(20)
+    key = np.where(pairs.find(pair)[0], np.arange(len(token), dtype=np.uint64), key)
+    bucket = key % np.uint64(buckets)
     order = np.lexsort((token, bucket))
     text = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
     cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
@@ -70,7 +104,23 @@ def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int)
     return pd.DataFrame(out, columns=["bucket", "tokens"])
 
 
-def sums(bucket: pd.DataFrame) -> pd.DataFrame:
+def summed(kind: int, keys: np.ndarray, ranks: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One row per text or history: sums of the columns, and how many counts are 1, 2 and so on."""
+    keys, at = np.unique(keys, return_inverse=True)
+    columns |= {f"r{r}": (ranks == r if r <= KEPT else ranks > KEPT) for r in range(1, KEPT + 2)}
+    out = {k: np.bincount(at, v, len(keys)) for k, v in columns.items()}
+    return pd.DataFrame({"kind": kind, "history" if kind == HISTORY else "key": keys, **out})
+
+
+def model_rows(history: np.ndarray, pair_count: np.ndarray, count: np.ndarray, word_counts: np.ndarray, *more: pd.DataFrame) -> pd.DataFrame:
+    """Rows for distinct pairs seen in training, and for N and V of distinct words."""
+    histories = summed(HISTORY, history.astype(np.int64), pair_count, n=pair_count, own=count + 1.0, total=np.zeros(len(history)))
+    counts = pd.DataFrame({"kind": [EVENT + 1], "n": [word_counts.sum()], "known": [(word_counts > 0).sum()]})
+    out = pd.concat([t for t in (*more, histories, counts) if len(t)]).reindex(columns=FIELDS, fill_value=0).fillna(0)
+    return out.astype({f: "float64" if f in ("own", "seen", "past") else "int64" for f in FIELDS})
+
+
+def sums(bucket: pd.DataFrame, words: Counted, pairs: Counted) -> pd.DataFrame:
     """Counts of one bucket's tokens, as sums per text and history, and events never seen in training."""
     token, history, text, train = [], [], [], []
     for raw in bucket["tokens"]:
@@ -85,26 +135,60 @@ def sums(bucket: pd.DataFrame) -> pd.DataFrame:
     new_token = np.append(True, token[1:] != token[:-1])
     new_pair = new_token | np.append(True, history[1:] != history[:-1])
     first_token, first_pair = np.flatnonzero(new_token), np.flatnonzero(new_pair)
-    count = np.add.reduceat(train.astype(np.int64), first_token)
-    pair_count = np.add.reduceat(train.astype(np.int64), first_pair)
+    frequent, at = words.find(token[first_token])
+    count = np.where(frequent, words.counts[at], np.add.reduceat(train.astype(np.int64), first_token))
+    frequent_pair, at = pairs.find(pair_of(history[first_pair].astype(np.uint64), token[first_pair]))
+    pair_count = np.where(frequent_pair, pairs.counts[at], np.add.reduceat(train.astype(np.int64), first_pair))
     c, c2 = count[np.cumsum(new_token) - 1], pair_count[np.cumsum(new_pair) - 1]
 
-    def table(kind: int, keys: np.ndarray, ranks: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-        keys, at = np.unique(keys, return_inverse=True)
-        columns |= {f"r{r}": (ranks == r if r <= KEPT else ranks > KEPT) for r in range(1, KEPT + 2)}
-        out = {k: np.bincount(at, v, len(keys)) for k, v in columns.items()}
-        return pd.DataFrame({"kind": kind, "history" if kind == HISTORY else "key": keys, **out})
-
     own, past = np.log10(c + 1.0), np.where((token != END) & (c > 0), np.log10(np.maximum(c, 1)), 0.0)
     seen = np.where(c2 > KEPT, np.log10(np.maximum(c2 - LARGE, 0.5)), np.where(c2 == 0, own, 0.0))
-    texts = table(TEXT, text, c2, n=np.ones(len(c)), known=c > 0, own=own, seen=seen, past=past, total=c2 == 0)
-    types = first_pair[pair_count > 0]
-    histories = table(HISTORY, history[types], c2[types], n=c2[types], own=c[types] + 1.0, total=np.zeros(len(types)))
+    texts = summed(TEXT, text, c2, n=np.ones(len(c)), known=c > 0, own=own, seen=seen, past=past, total=c2 == 0)
     events = pd.DataFrame({"kind": EVENT, "key": text[c2 == 0], "history": history[c2 == 0]})
-    # N and V, once per bucket.
-    counts = pd.DataFrame({"kind": [EVENT + 1], "n": [count.sum()], "known": [(count > 0).sum()]})
-    out = pd.concat([t for t in (texts, histories, events, counts) if len(t)]).reindex(columns=FIELDS, fill_value=0).fillna(0)
-    return out.astype({f: "int64" for f in FIELDS if f not in ("own", "seen", "past")})
+    types = first_pair[(pair_count > 0) & ~frequent_pair]
+    return model_rows(history[types], c2[types], c[types], count[~frequent], texts, events)
+
+
+def frequent(inputs: DataFrame, n_texts: int) -> tuple[Counted, Counted, pd.DataFrame]:
+    """Frequent words and pairs with their exact counts, and their rows of the model.
+
+    At most ``SHARE`` of either come to the driver.
+    """
+
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in portions(batch["text"], PACK_CHARS):
+                token, history, _ = tokens_of(part)
+                yield pd.DataFrame({"token": token.view(np.int64), "history": history.view(np.int64)})
+
+    every = max(1, n_texts // SAMPLE_TEXTS)
+    sample = inputs.where(F.pmod(F.xxhash64("_row"), F.lit(every)) == 0).select("text")
+    top = (
+        sample.mapInPandas(listed, "token long, history long").rollup("token", "history").count()
+        .orderBy(F.desc("count")).limit(2 * SHARE + 1).collect()
+    )
+    often = [r for r in top if r["token"] is not None and r["count"] * SHARE >= top[0]["count"]]
+    # The end is in every text; no text has two starts, but that pair keeps the table from being empty.
+    both = [(int(START), int(START)), *((r["history"], r["token"]) for r in often if r["history"] is not None)]
+    history, token = np.array(both, dtype=np.int64).T.copy().view(np.uint64)
+    single = np.array([int(END), *(r["token"] for r in often if r["history"] is None)], dtype=np.int64).view(np.uint64)
+    words, pairs = Counted(np.append(single, token)), Counted(pair_of(history, token))
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = [np.zeros(len(words.keys), np.int64), np.zeros(len(pairs.keys), np.int64)]
+        for batch in batches:
+            for part in portions(batch["text"], PACK_CHARS):
+                token, history, _ = tokens_of(part)
+                for table, keys, total in zip((words, pairs), (token, pair_of(history, token)), n, strict=True):
+                    found, at = table.find(keys)
+                    total += np.bincount(at[found], minlength=len(total))
+        for kind, total in enumerate(n):
+            yield pd.DataFrame({"kind": kind, "at": np.arange(len(total)), "n": total})
+
+    for r in inputs.where("train").select("text").mapInPandas(counted, "kind int, at int, n long").groupBy("kind", "at").agg(F.sum("n")).collect():
+        (words, pairs)[r[0]].counts[r[1]] = r[2]
+    c2, c = pairs.counts[pairs.find(pair_of(history, token))[1]], words.counts[words.find(token)[1]]
+    return words, pairs, model_rows(history[c2 > 0], c2[c2 > 0], c[c2 > 0], words.counts)
 
 
 def discounts(types: list[int]) -> list[float]:
@@ -130,19 +214,21 @@ def score(docs: DataFrame, train: Column, text_column: str = "text") -> DataFram
     (log10 probability of the text).
     """
     numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    size = docs.agg(F.sum(F.octet_length(text_of(text_column)))).first()[0] or 0
-    buckets = int(size // BUCKET_BYTES) + 1
+    size, n_texts = docs.agg(F.sum(F.octet_length(text_of(text_column))), F.count("*")).first()
+    buckets = int((size or 0) // BUCKET_BYTES) + 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             at, rows, learned = 0, batch["_row"].to_numpy(), batch["train"].to_numpy(dtype=bool)
             for part in portions(batch["text"], PACK_CHARS):
-                yield packed(part, rows[at : at + len(part)], learned[at : at + len(part)], buckets)
+                yield packed(part, rows[at : at + len(part)], learned[at : at + len(part)], buckets, words, pairs)
                 at += len(part)
 
     inputs = numbered.select("_row", F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text"))
+    words, pairs, rows_of_frequent = frequent(inputs, n_texts)
     tokens = inputs.mapInPandas(pack, "bucket int, tokens binary")
-    found = written(tokens.groupBy("bucket").applyInPandas(sums, SCHEMA), "ngrams", partition="kind")
+    found = written(tokens.groupBy("bucket").applyInPandas(lambda bucket: sums(bucket, words, pairs), SCHEMA), "ngrams", partition="kind")
+    found = found.unionByName(docs.sparkSession.createDataFrame(rows_of_frequent, SCHEMA))
 
     n, v = found.where(F.col("kind") == EVENT + 1).agg(F.sum("n"), F.sum("known")).first()
     n, v = n or 0, v or 0

@@ -167,3 +167,20 @@ def test_toxicity_tells_unseen_texts_apart():
     scores = model(texts[200:])
     assert scores[y[200:] == 1].min() > scores[y[200:] == 0].max()
     assert len(model(["", "a"])) == 2
+
+
+def test_frequent_words_are_dealt_out_without_changing_scores(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    words = np.array(["the", "of", *(f"w{i}" for i in range(50))])
+    texts = [" ".join(np.where(rng.random(40) < 0.5, "the", rng.choice(words, 40))) for _ in range(60)] + [None, "", "of the"]
+    df = spark.createDataFrame([(i, i % 5 > 0, t) for i, t in enumerate(texts)], "id int, t boolean, text string")
+    monkeypatch.setattr(katz, "BUCKET_BYTES", 1000)
+    dealt = {r.id: r for r in katz.score(df, F.col("t")).collect()}
+    monkeypatch.setattr(katz, "SHARE", 1)
+    together = {r.id: r for r in katz.score(df, F.col("t")).collect()}
+    learned = [w for i, t in enumerate(texts) if i % 5 for w in [*(t or "").split(), None]]
+    for i, text in enumerate(texts):
+        counts = [learned.count(w) for w in [*(text or "").split(), None]]
+        base = sum(np.log10((c + 1) / (len(learned) + len(set(learned)) + 1)) for c in counts)
+        assert dealt[i].base_score == pytest.approx(base) and dealt[i].train_tokens == len(learned)
+        assert dealt[i].score == pytest.approx(together[i].score)
