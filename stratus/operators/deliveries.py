@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import fixed_width as fw
+from . import decode
 
 LISTING_PREFIX = "landed/daily/"
 STATION_FILE_PATTERN = r"^landed/daily/[^/]+\.dly\z"
@@ -129,3 +130,17 @@ def listing_reconciliation(listing: DataFrame, lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("lines"), F.lit(0)).cast("long").alias("lines"),
         "latest_landed",
     )
+
+
+def delivery_lag(lines: DataFrame) -> DataFrame:
+    """Per delivery: its latest month with an observation, and hours from that month's end (UTC) to the landing.
+
+    Both are NULL for a delivery without observations; the lag is negative when
+    the file landed before the month was over.
+    """
+    keys = ["file_name", "landed_at"]
+    months = decode.observation_values(lines, keep=keys).select(*keys, F.trunc("date", "month").alias("month"))
+    every = lines.select(*keys, F.lit(None).cast("date").alias("month"))
+    latest = every.unionByName(months).groupBy(*keys).agg(F.max("month").alias("latest_month"))
+    end = F.unix_date(F.add_months("latest_month", 1)).cast("long") * 86_400_000_000
+    return latest.withColumn("lag_hours", (F.unix_micros("landed_at") - end) / 3_600_000_000.0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analyses, decode, quality, reports
+from ..operators import analyses, decode, deliveries, indices, quality, reports
 from . import common
 
 
@@ -76,3 +76,13 @@ def missing_value_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tmin_above_tmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station days whose minimum temperature exceeds the maximum."""
     return quality.tmin_above_tmax(common.observation_values(spark, tables_dir))
+
+
+def climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frost, ice and summer days, tropical nights, rain and dry spells per station and year, from current files."""
+    return indices.climate_indices(decode.observation_values(deliveries.current_lines(common.lines(spark, tables_dir))))
+
+
+def daily_records_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily heat and cold records that stations set in each decade."""
+    return indices.daily_records(common.observation_values(spark, tables_dir))

@@ -38,3 +38,8 @@ def listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed station files matched against the files whose lines were read."""
     listing = tables.read_table(spark, tables_dir, "landing_listing")
     return deliveries.listing_reconciliation(listing, common.lines(spark, tables_dir))
+
+
+def station_file_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from the end of each delivery's latest observed month to its landing."""
+    return deliveries.delivery_lag(common.lines(spark, tables_dir))

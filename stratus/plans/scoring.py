@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import calendar_date
-from ..operators import analyses, anomalies, quality, reports, spells
+from ..operators import analyses, anomalies, indices, quality, reports, spells
 from . import common
 
 
@@ -124,3 +124,18 @@ def decade_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first fifty decade and class counts in order."""
     return reports.preview(anomalies_by_decade(spark, tables_dir), ["decade", "anomaly_type"], 50)
 
+
+def decade_extremes_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extreme heat and cold readings per decade and meteorological season."""
+    return indices.season_extremes(common.scored_histogram(spark, tables_dir), "cnt")
+
+
+def station_baseline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each station's calendar days whose baseline rests on ten years or more."""
+    return indices.baseline_coverage(common.observation_values(spark, tables_dir))
+
+
+def precipitation_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of precipitation readings above the 90th percentile of wet days; writes the scored readings."""
+    scores = indices.precipitation_scores(common.observation_values(spark, tables_dir))
+    return indices.heavy_rain_shares(common.published(scores, tables_dir, "precipitation_scores"))

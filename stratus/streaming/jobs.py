@@ -242,6 +242,7 @@ def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, batches: i
 
     * current lines, bucketed by file (as :func:`station_file_upsert`);
     * current observations, bucketed by station, each row tagged with its file;
+    * the anomaly table: their scores, bucketed by station;
     * per-bucket class counts, from which the published decade counts sum up.
 
     For a batch, the touched files' observations are decoded again; the
@@ -249,23 +250,36 @@ def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, batches: i
     rewritten, rescored against baselines rebuilt from those buckets only,
     and their class counts replaced.
     """
-    base = _job_dir(spark, "incremental", tables_dir)
-    lines_dir, obs_dir, parts_dir = base + "/current_lines", base + "/observations", base + "/bucket_counts"
-    lines = tables.station_lines(spark, tables_dir)
-    numbered = _delivery_batches(lines, batches).persist()
-    for b in range(1, batches + 1):
-        part = numbered.where(F.col("_b") == b).drop("_b")
-        refresh_batch(spark, part, lines_dir, obs_dir, parts_dir)
-    numbered.unpersist()
-    totals = merge.read(spark, parts_dir).groupBy("decade", "anomaly_type").agg(
+    base = _refreshed(spark, tables_dir, "incremental", batches)
+    totals = merge.read(spark, base + "/bucket_counts").groupBy("decade", "anomaly_type").agg(
         F.sum("count").cast("long").alias("count")
     )
     return totals.where(F.col("count") > 0)
 
 
-def refresh_batch(
-    spark: SparkSession, batch: DataFrame, lines_dir: str, obs_dir: str, parts_dir: str
-) -> None:
+def current_anomalies(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
+    """The stored scores of the latest station files, after applying all deliveries in batches."""
+    base = _refreshed(spark, tables_dir, "current_anomalies", batches)
+    return merge.read(spark, base + "/anomalies").drop("bucket")
+
+
+def _refreshed(spark: SparkSession, tables_dir: str, job: str, batches: int) -> str:
+    """Apply all deliveries to the state tables of ``job``; the folder that holds them."""
+    base = _job_dir(spark, job, tables_dir)
+    numbered = _delivery_batches(tables.station_lines(spark, tables_dir), batches).persist()
+    for b in range(1, batches + 1):
+        refresh_batch(spark, numbered.where(F.col("_b") == b).drop("_b"), base)
+    numbered.unpersist()
+    return base
+
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, base: str) -> None:
+    """Apply one batch of deliveries to the state tables under ``base``.
+
+    The observations are replaced last. Until then a repeated batch finds the
+    same buckets to rewrite, so a stop at any point leaves nothing stale.
+    """
+    lines_dir, obs_dir, scores_dir, parts_dir = (f"{base}/{t}" for t in ("current_lines", "observations", "anomalies", "bucket_counts"))
     files = batch.select("file_name").distinct()
     buckets = apply_deliveries(batch, lines_dir)
     current = merge.read(spark, lines_dir, buckets).join(files, "file_name", "left_semi").drop("bucket")
@@ -284,11 +298,9 @@ def refresh_batch(
     merged = new_obs
     if old_rows is not None:
         merged = old_rows.join(files, "file_name", "left_anti").unionByName(new_obs)
+    scored = anomalies.scored_observations(merged).select(*anomalies.ANOMALY_COLUMNS, "bucket")
+    merge.swap_buckets(scored, scores_dir, touched)
+    stored = merge.read(spark, scores_dir, touched)
+    merge.swap_buckets(analyses.class_counts(stored, by=["bucket"]), parts_dir, touched)
     merge.swap_buckets(merged, obs_dir, touched)
     new_obs.unpersist()
-    rows = merge.read(spark, obs_dir, touched)
-    scored = anomalies.classified_histogram(anomalies.value_histogram(rows.drop("bucket")))
-    per_bucket = analyses.class_counts(
-        scored.withColumn("bucket", merge.bucket_of("station_id")), by=["bucket"], weight="cnt"
-    )
-    merge.swap_buckets(per_bucket, parts_dir, touched)
