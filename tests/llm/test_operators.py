@@ -184,3 +184,10 @@ def test_frequent_words_are_dealt_out_without_changing_scores(spark, monkeypatch
         base = sum(np.log10((c + 1) / (len(learned) + len(set(learned)) + 1)) for c in counts)
         assert dealt[i].base_score == pytest.approx(base) and dealt[i].train_tokens == len(learned)
         assert dealt[i].score == pytest.approx(together[i].score)
+
+
+def test_language_model_without_rows_or_training_texts(spark):
+    df = spark.createDataFrame([(2, False, None)], "id int, t boolean, text string")
+    assert katz.score(df.limit(0), F.col("t")).collect() == []
+    (row,) = katz.score(df, F.col("t")).collect()
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (1, 0, 0, 0.0)
