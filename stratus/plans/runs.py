@@ -196,5 +196,6 @@ def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     landed, _ = land_bundles(spark, tables.read_table(spark, tables_dir, "station_archives"), work_path(spark, "landing"))
     lines = archives.landed_lines(landed)
     out = work_path(spark, "results_refresh")
-    run_analysis(lines, out).collect()
+    for table in run_analysis(lines, out).collect():
+        log.info("wrote %s: %d rows", table["table_name"], table["rows"])
     return results.read_result(spark, out, "anomalies_by_decade", RESULT_TABLES["anomalies_by_decade"])
