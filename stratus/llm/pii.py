@@ -2,14 +2,16 @@
 
 Four kinds are found: e-mail addresses, IP addresses, payment cards and phone
 numbers. Spans in the strict format of a kind always count. Loose generators
-also propose every address-like and number-like span; one set of boosted trees
-per kind scores those from their format and surroundings, and a span is added
-when its score passes the kind's calibrated threshold.
+also propose every address-like span, and every span of whole digit groups that
+could be a number, so numbers side by side are proposed one by one as well as
+together. One set of boosted trees per kind scores the proposals from their
+format and surroundings. A span is added when its score passes the kind's
+calibrated threshold and no better one overlaps it.
 
 The trees learn from the corpus itself: strict spans of a bounded sample of
 texts, the same spans written in looser ways, and spoilt copies that are no
-personal data (a failing card checksum, an address part above 255). Half of
-the sample sets each threshold, the lowest one that keeps 99% precision there.
+personal data (a failing card checksum, an address part above 255), each alone
+and next to another number. Half of the sample sets each threshold, the lowest one that keeps 99% precision there.
 
 NULL and empty texts hold nothing. Positions count code points from 0.
 """
@@ -18,8 +20,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,13 +42,16 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # Every number of the strict formats lies in such a run.
 NUMERIC = re.compile(r"[0-9+][0-9+ ().-]{6,}")
-# Loose forms: a number with any of these separators, an address with its marks spelt out.
-LOOSE_NUMBER = re.compile(r"[+(]?[0-9](?:[ ()./_-]{0,3}[0-9]){6,23}")
+# Loose forms: digit groups with any of these separators, an address with its marks spelt out.
+LOOSE_NUMBERS = re.compile(r"[0-9](?:[ ()./_-]{0,3}+[0-9]){6,}+")
+GROUP = re.compile("[0-9]+")
+LEAST_DIGITS, MOST_DIGITS = 7, 24
 LOOSE_AT = re.compile(r" ?[\[({<]at[\])}>] ?|@")
 LOOSE_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:(?:\.| ?[\[({<]dot[\])}>] ?)[A-Za-z0-9-]+)+")
 SAMPLE = 3000
 SAMPLE_CHARS = 20_000
 PRECISION = 0.99
+BATCH = 4096  # proposals scored at once
 
 
 def digits_of(text: str) -> list[int]:
@@ -86,9 +93,28 @@ def strict_spans(text: str) -> list[Span]:
     return [s for k in KINDS for s in found[k]]
 
 
-def proposals(text: str) -> list[tuple[int, int]]:
-    """Spans that could be personal data of some kind; they may overlap."""
-    return [*addresses(text, LOOSE_AT, LOOSE_DOMAIN), *(m.span() for m in LOOSE_NUMBER.finditer(text))]
+def numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans of whole digit groups with 7 to 24 digits, outside the spans ``taken``; they overlap."""
+    free = 0
+    for stop, after in [*sorted(taken), (len(text), len(text))]:
+        for run in LOOSE_NUMBERS.finditer(text, free, stop):
+            groups = [g.span() for g in GROUP.finditer(text, *run.span())]
+            for i, (start, _) in enumerate(groups):
+                digits = 0
+                for a, b in groups[i:]:
+                    digits += b - a
+                    if digits > MOST_DIGITS:
+                        break
+                    if digits >= LEAST_DIGITS:
+                        yield start - (start > free and text[start - 1] in "+("), b
+        free = max(free, after)
+
+
+def proposals(text: str, strict: list[Span]) -> Iterator[tuple[int, int]]:
+    """Spans outside the strict ones that could be personal data of some kind; they may overlap."""
+    taken = [(a, b) for _, a, b in strict]
+    yield from (s for s in addresses(text, LOOSE_AT, LOOSE_DOMAIN) if not any(s[0] < b and a < s[1] for a, b in taken))
+    yield from numbers(text, taken)
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -118,7 +144,7 @@ def variants(kind: str, span: str) -> Iterator[tuple[str, str | None]]:
         yield re.sub("^[0-9]+", "734", span), None
         yield span.replace(".", "/"), None
     elif kind == "card":
-        yield "/".join(re.findall(".{1,4}", digits)), kind
+        yield from ((mark.join(re.findall(".{1,4}", digits)), kind) for mark in "/ ")
         yield digits[:-1] + str((int(digits[-1]) + 1) % 10), None
     else:
         yield re.sub(r"^\+[0-9]+ ", "", span), kind
@@ -135,17 +161,18 @@ class SpanModel:
 
     def added(self, text: str, strict: list[Span]) -> list[Span]:
         """Proposed spans that pass a threshold and touch neither a strict span nor each other."""
-        taken = [(a, b) for _, a, b in strict]
-        spans = [s for s in proposals(text) if not any(s[0] < b and a < s[1] for a, b in taken)] if self.trees else []
-        if not spans:
-            return []
-        x = np.array([features(text, *s) for s in spans], dtype=float)
-        margins = np.array([self.trees[k](x) - self.thresholds[k] for k in self.trees])
-        out: list[Span] = []
-        for i in np.argsort(-margins.max(axis=0), kind="stable"):
-            a, b = spans[i]
-            if margins[:, i].max() >= 0 and not any(a < d and c < b for _, c, d in out):
-                out.append((list(self.trees)[int(margins[:, i].argmax())], a, b))
+        spans = proposals(text, strict) if self.trees else iter(())
+        passed = []
+        while part := list(islice(spans, BATCH)):
+            x = np.array([features(text, *s) for s in part], dtype=float)
+            margins = np.array([self.trees[k](x) - self.thresholds[k] for k in self.trees])
+            best, kind = margins.max(axis=0), margins.argmax(axis=0)
+            passed += [(-best[i], *part[i], list(self.trees)[kind[i]]) for i in np.flatnonzero(best >= 0)]
+        out: list[Span] = []  # by position
+        for _, a, b, kind in sorted(passed):
+            at = bisect(out, a, key=lambda s: s[1])
+            if (at == 0 or out[at - 1][2] <= a) and (at == len(out) or b <= out[at][1]):
+                out.insert(at, (kind, a, b))
         return out
 
     def spans(self, text: str) -> tuple[list[Span], list[Span]]:
@@ -154,20 +181,41 @@ class SpanModel:
         return strict, sorted(strict + self.added(text, strict), key=lambda s: (KINDS.index(s[0]), s[1]))
 
 
+def examples(text: str, at: int, size: int, label: str | None, beside: tuple[int, int]) -> Iterator[tuple[list[float], str | None]]:
+    """The span of ``size`` at ``at`` with its label, and all proposals that cut it or go beyond it.
+
+    What is proposed inside ``beside`` alone, the number next to the span, is left out.
+    """
+    yield features(text, at, at + size), label
+    for a, b in proposals(text, strict_spans(text)):
+        if a < at + size and at < b and (a, b) != (at, at + size) and not (beside[0] <= a and b <= beside[1]):
+            yield features(text, a, b), None
+
+
 def fit_model(texts: list[str]) -> SpanModel:
-    rows, labels = [], []
-    for text in texts:
+    rows, labels, halves = [], [], []
+    other = "0000000"
+    for i, text in enumerate(texts):
+        found: list[tuple[list[float], str | None]] = []
         strict = strict_spans(text)
         for kind, a, b in strict:
+            before, after = text[:a][-40:], text[b : b + 8]
+            at = len(before)
             for span, label in variants(kind, text[a:b]):
-                rows.append(features(text[:a][-40:] + span + text[b : b + 8], min(a, 40), min(a, 40) + len(span)))
-                labels.append(label)
-        for a, b in proposals(text):
-            if not any(a < d and c < b for _, c, d in strict):
-                rows.append(features(text, a, b))
-                labels.append(None)
+                found += examples(before + span + after, at, len(span), label, (0, 0))
+                if kind in ("card", "phone"):
+                    n, m = len(span), len(other) + 1
+                    found += examples(f"{before}{span} {other}{after}", at, n, label, (at + n, at + n + m))
+                    found += examples(f"{before}{other} {span}{after}", at + m, n, label, (at, at + m))
+            if kind in ("card", "phone"):
+                other = text[a:b]
+        # A number that is strict by itself and only hidden by its neighbours proves nothing.
+        found += [(features(text, a, b), None) for a, b in proposals(text, strict) if not strict_spans(text[a:b])]
+        rows += [x for x, _ in found]
+        labels += [label for _, label in found]
+        halves += [i % 2 == 0] * len(found)
     trees, thresholds = {}, {}
-    x, half = np.array(rows, dtype=float), np.arange(len(rows)) % 2 == 0
+    x, half = np.array(rows, dtype=float), np.array(halves, dtype=bool)
     for kind in KINDS:
         y = np.array([label == kind for label in labels], dtype=float)
         if y.sum() >= 20 and y[half].any() and y[~half].any():

@@ -86,6 +86,25 @@ def test_personal_data_formats_and_redaction(spark):
     assert got == {1: "[EMAIL], 10.0.0.256 [IP] card [CARD] call [PHONE].", 2: None, 3: ""}
 
 
+def test_numbers_side_by_side_are_found_one_by_one():
+    rng = np.random.default_rng(5)
+
+    def card():
+        digits = "".join(map(str, rng.integers(1, 10, 15)))
+        return next(digits + c for c in "0123456789" if pii.luhn(pii.digits_of(digits + c)))
+
+    # Invented contact data.
+    phone = lambda: f"({rng.integers(200, 999)}) 555-{rng.integers(1000, 9999)}"
+    model = pii.fit_model([f"pay with {card()} or call +1 {phone()} before noon" for _ in range(120)])
+    a, b, c, d = card(), card(), phone(), phone()
+    for text, wanted in (
+        (f"pay with {a} {b} today", [("card", a), ("card", b)]),
+        (f"seen at 192.168.10.1 {c} today", [("ip", "192.168.10.1"), ("phone", c)]),
+        (f"or call {c} {d} today", [("phone", c), ("phone", d)]),
+    ):
+        assert [(k, text[i:j]) for k, i, j in model.spans(text)[1]] == wanted
+
+
 def test_url_rules_and_model(spark):
     rows = [(1, "HTTP://A.Example.NET/en/x?q"), (2, "http://b.net/"), (3, "no scheme"), (4, None), (5, "https://royal-casino.example.org/bonus"), (6, "https://library.example.org/books")]
     judged = url_filter.judge(spark.createDataFrame(rows, "id int, url string"), {"net/": "block", "example.net/en/": "allow"})
