@@ -1,10 +1,13 @@
 """Line-first cleaning: drop lines that break a rule, then reject documents that lose too much.
 
-Every line of a document is judged alone by three rules:
+Every line of a document is judged alone by three rules. All go by the line's
+length, so that a long paragraph is not lost to a single mention:
 
 * punctuation: at least three symbols, and more than a tenth of the line's characters;
-* navigation: three or more separators such as ``|`` or ``»``, as menus and flattened tables have;
-* boilerplate: a phrase that belongs to a page's frame, such as a cookie notice.
+* navigation: three or more separators such as ``|`` or ``»``, and at least one for every five words,
+  as menus and flattened tables have;
+* boilerplate: phrases that belong to a page's frame, such as a cookie notice, make up a fifth of
+  the line's characters or more.
 
 Lines that break a rule are removed. A document is rejected when more than
 ``max_removed`` of its characters went with them, or when the document-level
@@ -56,10 +59,12 @@ def breaks_rule(line: Column, marks: Column) -> Column:
     """True for a line that fails a rule; ``marks`` holds the line's symbols and separators."""
     symbols = F.length(F.translate(marks, "»·", ""))
     separators = F.length(marks) - F.length(F.translate(marks, SEPARATORS, ""))
+    phrased = reduce(Column.__or__, [F.contains(F.lower(line), F.lit(phrase)) for phrase in BOILERPLATE])
+    rest = F.regexp_replace(F.lower(line), "|".join(BOILERPLATE), "")
     return (
         ((symbols >= 3) & (symbols * 10 > F.length(line)))
-        | (separators >= 3)
-        | reduce(Column.__or__, [F.contains(F.lower(line), F.lit(phrase)) for phrase in BOILERPLATE])
+        | ((separators >= 3) & (separators * 5 >= F.size(words(line))))
+        | (phrased & (F.length(rest) * 5 <= F.length(F.lower(line)) * 4))
     )
 
 

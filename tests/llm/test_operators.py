@@ -71,6 +71,16 @@ def test_quality_counts_and_verdicts(spark):
     assert rows[3].rule_n_dup_lines == 19 and rows[5].rule_cleaned == clean
 
 
+def test_long_lines_survive_a_single_mention(spark):
+    start, end = (" ".join(f"{c}{i}" for i in range(60)) for c in "vw")
+    texts = [f"{start} privacy policy {end}", f"{start} a | b | c | d {end}"]
+    frame = "\nRead our privacy policy\nHome | About us | Contact | Log in"
+    df = spark.createDataFrame([(i, t + frame) for i, t in enumerate(texts)], "id int, text string")
+    assert {r.id: (r.rule_kept, r.rule_cleaned) for r in quality_rules.apply_rules(df).collect()} == {
+        i: (True, t) for i, t in enumerate(texts)
+    }
+
+
 def test_personal_data_formats_and_redaction(spark):
     # Invented contact data.
     text = "ann@mail.example.com, 10.0.0.256 10.0.0.25 card 4111-1111-1111-1111 call +1 (212) 555-0100."
