@@ -127,7 +127,11 @@ def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
 def groups(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For every row its id, ``n_shingles``, ``text_key`` (a hash of the text) and ``component_id``."""
+    """For every row its id, ``n_shingles``, ``text_key`` (a hash of the text), ``component`` and ``component_id``.
+
+    ``component`` tells groups apart even where their names are equal or NULL;
+    it is NULL for texts without words.
+    """
 
     @F.pandas_udf("n_shingles long, set_id long, bands array<long>, sketch array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -193,6 +197,7 @@ def groups(
         F.col("id").alias(id_column),
         "text_key",
         "n_shingles",
+        "component",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"),
     )
 
@@ -208,10 +213,19 @@ def sifted(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
 
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """One document of each group: the one with the smallest id; repeated rows stay once."""
+    """One document of each group: the one with the smallest id; repeated rows stay once.
+
+    A group without any id keeps one of its texts. Different texts with the same
+    id, or without one, are different documents.
+    """
     found = groups(docs, id_column=id_column, text_column=text_column, **options)
-    kept = found.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(
-        F.col(id_column).alias("_id"), F.col("text_key").alias("_key")
+    wordless = F.when(F.col("component").isNull(), F.col("text_key"))
+    kept = (
+        found.where(F.col(id_column).eqNullSafe(F.col("component_id")))
+        .groupBy("component", F.col(id_column).alias("_id"), wordless.alias("_wordless"))
+        .agg(F.min("text_key").alias("_kept"))
+        .select("_id", "_kept")
     )
-    same = docs[id_column].eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_column]) == F.col("_key"))
-    return docs.join(kept.distinct(), same, "left_semi").dropDuplicates([id_column])
+    keyed = docs.withColumn("_key", F.xxhash64(text_column))
+    same = keyed[id_column].eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_kept"))
+    return keyed.join(kept, same, "left_semi").dropDuplicates([id_column, "_key"]).drop("_key")

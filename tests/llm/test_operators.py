@@ -157,6 +157,13 @@ def test_near_duplicate_groups(spark, docs):
     assert [got[i] for i in range(len(TEXTS))] == brute_groups(TEXTS, 2)
 
 
+def test_different_texts_with_one_id_or_none_all_stay(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(None, a), (None, a), (None, a + " more"), (None, b), (7, c), (7, c), (7, d), (7, d + " more"), (8, c), (None, d)]
+    left = near_duplicates.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[0]) for r in left) == [(0, "a"), (0, "b"), (7, "c"), (7, "d")]
+
+
 def test_embedding_links(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=(6, 24))
