@@ -38,7 +38,7 @@ from .components import components
 BANDS, ROWS = 25, 5
 SAMPLES = 250  # of which the first BANDS * ROWS make the bands
 SKETCH_BITS = 1024
-SLACK = 0.08  # three standard deviations of an estimate near 0.8
+SLACK = 0.12  # at a similarity of 0.8 the sketches then miss 3 pairs in 100,000, fewer than the bands
 CACHE_SIZE = 300_000
 ODD = np.random.default_rng(11).integers(0, 1 << 63, (2, SAMPLES), dtype=np.uint64) * 2 + 1
 MIX = np.uint64(0x9E3779B97F4A7C15)

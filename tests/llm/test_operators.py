@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import math
 import os
 
 import numpy as np
@@ -157,6 +158,21 @@ def test_near_duplicate_groups(spark, docs):
     assert [got[i] for i in range(len(TEXTS))] == brute_groups(TEXTS, 2)
 
 
+def test_sketches_miss_no_more_pairs_than_bands(spark):
+    n, bits, j = near_duplicates.SAMPLES, near_duplicates.SKETCH_BITS, 0.8
+    # Exact distribution of differing bits: each sample that differs flips two places.
+    k, odd, differing = np.arange(bits + 1), np.eye(1, bits + 1)[0], np.zeros(bits + 1)
+    for m in range(n + 1):
+        differing += math.comb(n, m) * (1 - j) ** m * j ** (n - m) * odd
+        for _ in range(2):
+            odd = np.append(0, (odd * (1 - k / bits))[:-1]) + np.append((odd * k / bits)[1:], 0)
+    missed_by_bands = (1 - j**near_duplicates.ROWS) ** near_duplicates.BANDS
+    most = int(np.argmax(1 - differing.cumsum() <= missed_by_bands))
+    sketch = np.packbits(np.arange(bits) < most).view(np.int64).tolist()
+    df = spark.createDataFrame([([0] * len(sketch), sketch)], "a array<long>, b array<long>")
+    assert df.select(near_duplicates.alike(F.col("a"), F.col("b"), j)).first()[0]
+
+
 def test_different_texts_with_one_id_or_none_all_stay(spark):
     a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
     rows = [(None, a), (None, a), (None, a + " more"), (None, b), (7, c), (7, c), (7, d), (7, d + " more"), (8, c), (None, d)]
