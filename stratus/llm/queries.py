@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from . import (
     bpe_codec,
     embedding_links,
+    importance_resampling,
     katz,
+    language_id,
     near_duplicates,
     pii,
     quality_rules,
+    source_divergence,
     source_mixing,
     token_counts,
     toxicity,
@@ -123,3 +126,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").where(~held_out)
     scored = docs.select("doc_id", held_out, toxicity.toxicity(F.col("text"), toxicity.learn(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of all documents by likeness to the benchmark texts, and the rank of the tenth that is drawn."""
+    docs, target = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return importance_resampling.ranked(docs, target, percent=10, longest=1, buckets=10_000, min_words=20, seed=2024)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learnt from the labels of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", held_out.alias("held_out"), "text", "lang")
+    found = language_id.language(F.col("text"), language_id.learn(docs.where("NOT held_out")))
+    return docs.select("doc_id", "held_out", found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
+def source_word_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each one apart."""
+    return source_divergence.audit(read_table(spark, tables_dir, "documents"), min_docs=3, top=200)
