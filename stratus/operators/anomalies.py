@@ -23,17 +23,24 @@ readings whose z lies near a threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import classify
+from ..functions import fixed_width as fw
 from ..schemas import (
     BASELINE_FIRST_YEAR,
     BASELINE_KEYS,
     BASELINE_LAST_YEAR,
+    OBSERVED_ELEMENTS,
     RECENT_SINCE,
     TEMPERATURE_ELEMENTS,
 )
+from . import decode
+
+DAYS_PER_LINE = fw.DAYS_PER_LINE
 
 ANOMALY_COLUMNS = (
     "station_id",
@@ -108,7 +115,11 @@ def score_with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     normal. Adds avg_temperature, stddev_temperature, anomaly, z_score,
     anomaly_type; the helper columns n, s, nv stay for callers to drop.
     """
-    joined = df.join(stats.drop("avg_precipitation"), on=list(BASELINE_KEYS), how="left")
+    return classified(df.join(stats.drop("avg_precipitation"), on=list(BASELINE_KEYS), how="left"))
+
+
+def classified(joined: DataFrame) -> DataFrame:
+    """Add anomaly, z_score and anomaly_type to rows that carry the statistics of their key."""
     joined = joined.withColumn("anomaly", F.col("temperature") - F.col("avg_temperature"))
     joined = joined.withColumn("z_score", classify.z_score(F.col("anomaly"), F.col("stddev_temperature")))
     return classify.with_anomaly_class(joined, "value", "n", "s", "nv", "z_score")
@@ -124,6 +135,47 @@ def score_anomalies(obs: DataFrame, first: int = BASELINE_FIRST_YEAR, last: int
     return scored_observations(obs, first, last).select(*ANOMALY_COLUMNS)
 
 
+def packed_baseline(moments: DataFrame) -> DataFrame:
+    """One row per (station_id, month, element): ``days``, the statistics of days 1 to 31, NULL where there are none."""
+    entry = F.struct("n", "s", "avg_temperature", "stddev_temperature", "nv")
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.col("day"), entry.alias("stats"))))
+    packed = baseline_stats(moments).groupBy("station_id", "month", "element").agg(by_day.alias("by_day"))
+    days = F.transform(F.sequence(F.lit(1), F.lit(DAYS_PER_LINE)), lambda day: F.col("by_day")[day])
+    return packed.select("station_id", "month", "element", days.alias("days"))
+
+
+def scored_lines(
+    lines: DataFrame,
+    baseline: DataFrame | None = None,
+    value_col: str = "value",
+    keep: Sequence[str] = (),
+    drop_flagged: bool = False,
+    first: int = BASELINE_FIRST_YEAR,
+    last: int = BASELINE_LAST_YEAR,
+) -> DataFrame:
+    """Score every observation of raw station lines, one row per observation.
+
+    A line meets the 31 baseline entries of its station, month and element
+    before its days are exploded, so lines are shuffled and days never are.
+    ``baseline`` is a packed baseline; without one it is built from ``lines``.
+    Columns: ``keep``, those of observations, ``value`` and the anomaly columns.
+    """
+    if baseline is None:
+        baseline = packed_baseline(baseline_moments(decode.observation_values(lines, value_col, drop_flagged), first, last))
+    line = F.col(value_col)
+    keyed = lines.select(
+        *keep,
+        line.alias("_text"),
+        fw.station_id(line).alias("station_id"),
+        fw.month(line).alias("month"),
+        fw.element(line).alias("element"),
+    ).where(F.col("element").isin(*OBSERVED_ELEMENTS))
+    met = keyed.join(baseline, ["station_id", "month", "element"], "left").select(*keep, "_text", "days")
+    days = decode.explode_days(met, "_text", OBSERVED_ELEMENTS, keep=(*keep, "days"), drop_flagged=drop_flagged)
+    days = days.withColumn("_stats", F.get("days", F.col("day") - 1)).drop("days")
+    return classified(decode.with_measures(days).select("*", "_stats.*").drop("_stats")).drop("n", "s", "nv")
+
+
 def value_histogram(obs: DataFrame) -> DataFrame:
     """Count observations per (baseline key, year, value) as ``cnt``."""
     return obs.groupBy(*BASELINE_KEYS, "year", "value").agg(F.count("*").alias("cnt"))

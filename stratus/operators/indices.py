@@ -27,10 +27,14 @@ def season_of(month: Column) -> Column:
     )
 
 
-def season_extremes(scored: DataFrame, weight: str) -> DataFrame:
-    """Extreme heat and cold readings per (decade, season); December counts with its own year."""
+def season_extremes(scored: DataFrame, weight: str | None = None) -> DataFrame:
+    """Extreme heat and cold readings per (decade, season); December counts with its own year.
+
+    ``weight`` names the readings a row stands for, one without it.
+    """
+    readings = F.col(weight) if weight else F.lit(1)
     rows = scored.withColumns({"decade": decade(F.col("year")), "season": season_of(F.col("month"))})
-    count = lambda kind: F.sum(F.when(F.col("anomaly_type") == kind, F.col(weight)).otherwise(0)).cast("long").alias(kind)
+    count = lambda kind: F.sum(F.when(F.col("anomaly_type") == kind, readings).otherwise(0)).cast("long").alias(kind)
     return rows.where(F.col("season").isNotNull()).groupBy("decade", "season").agg(count("extreme_heat"), count("extreme_cold"))
 
 
@@ -142,3 +146,50 @@ def daily_records(obs: DataFrame) -> DataFrame:
     return out.where("record_highs + record_lows > 0").withColumn(
         "record_ratio", F.when(F.col("record_lows") > 0, F.col("record_highs") / F.col("record_lows"))
     )
+
+
+def annual_anomalies(scored: DataFrame, element: str = "TMAX") -> DataFrame:
+    """Mean anomaly of ``element`` per (station_id, year), over readings that have one."""
+    known = (F.col("element") == element) & F.col("year").isNotNull()
+    annual = scored.where(known).groupBy("station_id", "year").agg(F.avg("anomaly").alias("annual"))
+    return annual.where(F.col("annual").isNotNull())
+
+
+def breakpoints(annual: DataFrame, min_years: int = 10) -> DataFrame:
+    """Per station: the most likely break in its annual series, by the standard normal homogeneity test.
+
+    With z the standardised series, T(k) = k mean(first k z)^2 + (n-k) mean(other z)^2.
+    The greatest T wins, the earliest year where several tie; the break lies after
+    ``break_year``. A constant series has no break, and the three columns that
+    describe it are NULL. Running sums hold one row per year of a station.
+    """
+    station = Window.partitionBy("station_id")
+    so_far = station.orderBy("year").rowsBetween(Window.unboundedPreceding, 0)
+    a = F.col("annual")
+    series = annual.withColumns(
+        {
+            "years": F.count("*").over(station),
+            "mean": F.avg(a).over(station),
+            "deviation": F.stddev_samp(a).over(station),
+            "range": F.max(a).over(station) - F.min(a).over(station),
+        }
+    ).where(F.col("years") >= min_years)
+    z = F.when(F.col("range") > 1e-9, (a - F.col("mean")) / F.col("deviation"))
+    sums = series.withColumn("z", z).withColumns(
+        {
+            "k": F.count("*").over(so_far),
+            "left": F.sum("z").over(so_far),
+            "all": F.sum("z").over(station),
+            "before": F.sum(a).over(so_far),
+            "total": F.sum(a).over(station),
+        }
+    )
+    k, others = F.col("k"), F.col("years") - F.col("k")
+    t = F.when(others > 0, F.col("left") ** 2 / k + (F.col("all") - F.col("left")) ** 2 / others)
+    tested = sums.withColumn("t", t).withColumn("greatest", F.max("t").over(station))
+    shift = F.when(others > 0, (F.col("total") - F.col("before")) / others - F.col("before") / k)
+    wins = F.col("t") >= F.col("greatest") * (1 - 1e-9)
+    best = F.min(F.when(wins, F.struct("year", shift.alias("shift"))))
+    return tested.groupBy("station_id").agg(
+        F.first("years").alias("years"), F.first("greatest").alias("test_statistic"), best.alias("best")
+    ).select("station_id", "years", "test_statistic", F.col("best.year").alias("break_year"), F.col("best.shift").alias("shift"))

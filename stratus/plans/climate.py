@@ -86,3 +86,8 @@ def climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_records_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily heat and cold records that stations set in each decade."""
     return indices.daily_records(common.observation_values(spark, tables_dir))
+
+
+def station_breakpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most likely break in each station's annual TMAX anomalies."""
+    return indices.breakpoints(indices.annual_anomalies(common.scored_rows(spark, tables_dir)))

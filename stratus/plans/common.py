@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import anomalies, decode
 from ..session import work_path
-from ..sources import results, tables
+from ..sources import tables, versions
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -20,20 +20,21 @@ def observation_values(spark: SparkSession, tables_dir: str, drop_flagged: bool
     return decode.observation_values(lines(spark, tables_dir), drop_flagged=drop_flagged)
 
 
-def scored_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scored_rows(spark: SparkSession, tables_dir: str, drop_flagged: bool = False) -> DataFrame:
     """Row-level scores: observation columns, raw value and the anomaly columns."""
-    return anomalies.scored_observations(observation_values(spark, tables_dir))
+    return anomalies.scored_lines(lines(spark, tables_dir), drop_flagged=drop_flagged)
 
 
-def scored_histogram(spark: SparkSession, tables_dir: str, drop_flagged: bool = False) -> DataFrame:
-    """Classified (key, year, value) histogram with reading counts in ``cnt``."""
-    obs = observation_values(spark, tables_dir, drop_flagged)
-    return anomalies.classified_histogram(anomalies.value_histogram(obs))
+def result_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
+    """Where results over the tables of ``tables_dir`` go, apart from those over other tables."""
+    return work_path(spark, "results", hashlib.sha1(tables_dir.encode()).hexdigest()[:12], *parts)
+
+
+def run_folder(spark: SparkSession, tables_dir: str, run: str) -> str:
+    """A new folder for the tables of one run."""
+    return versions.new_folder(spark, result_path(spark, tables_dir, run))
 
 
 def published(df: DataFrame, tables_dir: str, name: str) -> DataFrame:
-    """Replace the result table ``name`` of these inputs with ``df`` and read it back."""
-    spark = df.sparkSession
-    folder = work_path(spark, "results", hashlib.sha1(tables_dir.encode()).hexdigest()[:12])
-    results.write_results({name: df}, folder)
-    return results.read_result(spark, folder, name, df.schema)
+    """Make ``df`` the newest version of the result table ``name`` of these inputs and read it back."""
+    return versions.write(df, result_path(df.sparkSession, tables_dir, name))

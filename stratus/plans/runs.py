@@ -1,26 +1,23 @@
 """End-to-end jobs: the analysis run, the report run, ingest runs and table I/O checks.
 
-Each run decodes its input once and writes the observations to the shared work
-folder, so every later table reads columnar observations instead of decoding
-text again. A re-run decodes its input anew. Every
-table is written with ``overwrite``: running again, or again after a stop part
-way, replaces each table whole and leaves the same state as one clean run.
+A run packs the baseline first, then scores its lines and writes the readings
+with their scores; all result tables come from those columns. Each run has a
+folder of its own, so running again, or again after a stop part way, never
+touches what an earlier run wrote, and runs over different inputs stay apart.
 """
 
 from __future__ import annotations
 
 import logging
-import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import analyses, anomalies, decode, reports
-from ..schemas import RESULT_TABLES
-from ..session import ensure_checkpoint_dir, work_path
-from ..sources import archives, results, tables
-from . import common
+from ..schemas import BASELINE_KEYS, RESULT_TABLES
+from ..session import ensure_checkpoint_dir
+from ..sources import results, tables
+from . import common, ingest
 
 log = logging.getLogger(__name__)
 
@@ -33,65 +30,66 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def analysis_tables(obs: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The four result tables and the correlation summary from observations with raw values.
-
-    The classified histogram feeds the decade counts, the heat/cold table and
-    the baseline statistics of the recent rows, so it is persisted for the run.
-    """
-    hist = anomalies.value_histogram(obs).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = anomalies.classified_histogram(hist)
-    stats = anomalies.baseline_stats(anomalies.histogram_moments(hist))
-    recent_obs = anomalies.recent_anomalies(obs)
-    recent = anomalies.score_with_stats(recent_obs, stats).select(*anomalies.ANOMALY_COLUMNS)
-    complete = analyses.complete_pairs(analyses.station_months(obs))
+def analysis_tables(scored: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The four result tables and the correlation summary from scored observations."""
+    complete = analyses.complete_pairs(analyses.station_months(scored))
     out = {
-        "anomalies_by_decade": analyses.class_counts(scored, weight="cnt"),
-        "heat_cold_comparison": analyses.heat_cold_comparison(scored, weight="cnt"),
+        "anomalies_by_decade": analyses.class_counts(scored),
+        "heat_cold_comparison": analyses.heat_cold_comparison(scored),
         "yearly_climate": analyses.yearly_climate(complete),
-        "recent_anomalies": recent,
+        "recent_anomalies": anomalies.recent_anomalies(scored).select(*anomalies.ANOMALY_COLUMNS),
     }
-    summary = analyses.correlation_summary(analyses.temp_precip_corr(complete))
-    return out, summary
+    return out, analyses.correlation_summary(analyses.temp_precip_corr(complete))
 
 
 def stage_count_row(lines: DataFrame, obs: DataFrame) -> DataFrame:
-    """One row: lines read, observations, baseline rows, anomaly rows (one per observation)."""
-    n_lines = lines.agg(F.count("*").alias("lines_read"), F.lit(1).alias("_k"))
-    n_obs = obs.agg(F.count("*").alias("observations"), F.lit(1).alias("_k"))
-    n_base = anomalies.baseline_moments(obs).agg(F.count("*").alias("baseline_rows"), F.lit(1).alias("_k"))
+    """One row: lines read, observations, baseline rows, anomaly rows (one per observation).
+
+    The observations are read once, and counted per baseline key.
+    """
+    in_period = F.count_if(anomalies.in_period(F.col("year")))
+    keys = obs.groupBy(*BASELINE_KEYS).agg(F.count("*").alias("n"), in_period.alias("used"))
+    counts = keys.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("observations"),
+        F.count_if(F.col("used") > 0).cast("long").alias("baseline_rows"),
+        F.lit(1).alias("_k"),
+    )
     return (
-        n_lines.join(n_obs, "_k")
-        .join(n_base, "_k")
+        lines.agg(F.count("*").alias("lines_read"), F.lit(1).alias("_k"))
+        .join(counts, "_k")
         .select("lines_read", "observations", "baseline_rows", F.col("observations").alias("anomaly_rows"))
     )
 
 
 def run_analysis(lines: DataFrame, output_dir: str, value_col: str = "value") -> DataFrame:
-    """Decode ``lines``, score, and replace the four result tables and the correlation summary.
+    """Score ``lines`` and replace the four result tables and the correlation summary in ``output_dir``.
 
-    Returns table_name and rows of each of the four tables as written.
+    Returns table_name and rows of each of the four tables as written. The
+    baseline and the scored readings stay beside them.
     """
     spark = lines.sparkSession
-    obs = materialize(decode.observation_values(lines, value_col), results.table_location(output_dir, "_observations"))
-    tables_out, summary = analysis_tables(obs)
-    results.write_results(tables_out, output_dir)
+    moments = anomalies.baseline_moments(decode.observation_values(lines, value_col))
+    baseline = materialize(anomalies.packed_baseline(moments), results.table_location(output_dir, "_baseline"))
+    scored = materialize(anomalies.scored_lines(lines, baseline, value_col), results.table_location(output_dir, "_scores"))
+    tables_out, summary = analysis_tables(scored)
     results.write_table(summary, results.table_location(output_dir, "correlation_summary"))
-    counts = stage_count_row(lines, obs).first()
-    log.info("stage counts: %s", counts.asDict() if counts else None)
+    results.write_results(tables_out, output_dir)
+    # The written tables know their rows; the small baseline is all that is read for these counts.
+    days = baseline.agg(F.sum(F.size(F.filter("days", lambda d: d.isNotNull())))).first()[0]
+    log.info("observations and anomaly rows: %d, baseline rows: %d", scored.count(), days or 0)
     written = {name: results.read_result(spark, output_dir, name, RESULT_TABLES[name]) for name in RESULT_NAMES}
     return results.table_counts(written)
 
 
 def climate_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole analysis over every station line; writes the result tables to the work folder."""
-    return run_analysis(common.lines(spark, tables_dir), work_path(spark, "results"))
+    """Whole analysis over every station line; writes the result tables to a new folder."""
+    return run_analysis(common.lines(spark, tables_dir), common.run_folder(spark, tables_dir, "analysis"))
 
 
 def sampled_climate_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis over a repeatable 13% sample of lines (seed 42), written to its own folder."""
     sample = decode.sample_lines(common.lines(spark, tables_dir), 0.13, 42)
-    return run_analysis(sample, work_path(spark, "results_sampled"))
+    return run_analysis(sample, common.run_folder(spark, tables_dir, "sampled_analysis"))
 
 
 def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,8 +100,8 @@ def stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of each written result table after an analysis run, correlation summary included."""
-    out = work_path(spark, "results")
-    run_analysis(common.lines(spark, tables_dir), out).collect()
+    out = common.run_folder(spark, tables_dir, "analysis")
+    run_analysis(common.lines(spark, tables_dir), out)
     schemas = {**RESULT_TABLES, "correlation_summary": None}
     return results.table_counts({name: results.read_result(spark, out, name, s) for name, s in schemas.items()})
 
@@ -118,9 +116,9 @@ def report_tables(hc: DataFrame, counts: DataFrame) -> dict[str, DataFrame]:
 
 def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report job: ratio, change, dominance and shares per decade; writes the report tables."""
-    out = work_path(spark, "reports")
-    obs = common.observation_values(spark, tables_dir)
-    tables_out, summary = analysis_tables(obs)
+    out = common.run_folder(spark, tables_dir, "reports")
+    scored = materialize(common.scored_rows(spark, tables_dir), results.table_location(out, "_scores"))
+    tables_out, summary = analysis_tables(scored)
     hc = tables_out["heat_cold_comparison"]
     counts = tables_out["anomalies_by_decade"]
     # The report tables are small (a row per decade); the heat/cold table is
@@ -134,9 +132,8 @@ def report_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 def result_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the four result tables twice, read them back with their schemas and compare."""
     ensure_checkpoint_dir(spark)
-    out = work_path(spark, "roundtrip")
-    obs = materialize(common.observation_values(spark, tables_dir), work_path(spark, "roundtrip_observations"))
-    computed, _ = analysis_tables(obs)
+    out = common.run_folder(spark, tables_dir, "roundtrip")
+    computed, _ = analysis_tables(materialize(common.scored_rows(spark, tables_dir), results.table_location(out, "_scores")))
     # Reliable checkpoints fix each table's rows, so both writes and the
     # comparison see the same values even where float sums depend on order.
     computed = {name: df.checkpoint() for name, df in computed.items()}
@@ -153,11 +150,9 @@ def result_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def append_then_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace, append and replace again a fresh table; row counts after each stage."""
-    target = work_path(spark, "append_then_overwrite", uuid.uuid4().hex)
-    counts = materialize(
-        analyses.class_counts(common.scored_histogram(spark, tables_dir), weight="cnt"),
-        work_path(spark, "append_then_overwrite_source", uuid.uuid4().hex),
-    )
+    out = common.run_folder(spark, tables_dir, "append_then_overwrite")
+    counts = materialize(analyses.class_counts(common.scored_rows(spark, tables_dir)), results.table_location(out, "_source"))
+    target = results.table_location(out, "table")
     stages = []
     for stage, mode in (("replace", "overwrite"), ("append", "append"), ("replace_again", "overwrite")):
         results.write_table(counts, target, mode)
@@ -165,37 +160,23 @@ def append_then_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(stages, "stage string, rows bigint")
 
 
-def land_bundles(spark: SparkSession, bundles: DataFrame, landing_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Unpack bundles, write the landed station-file table and the rejected list.
+def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest bundles, decode the landed files, write the result tables; the decade counts."""
+    return decade_run(ingest.landed_lines(spark, tables_dir), common.run_folder(spark, tables_dir, "refresh"))
+
+
+def station_folder_run(spark: SparkSession, folder: str, output_dir: str) -> DataFrame:
+    """The analysis over all ``.dly`` text files of a landing folder; the decade counts.
 
-    Returns (landed table as written, rejected bundles as written).
+    The folder is all it needs. Station files are read as text and split over
+    tasks, and a station may be spread over several files.
     """
-    members = archives.extract_archives(bundles)
-    landed = archives.land_members(archives.select_members(members), bundles)
-    landed = materialize(landed, results.table_location(landing_dir, "station_files"))
-    rejected = materialize(archives.rejected_archives(bundles), results.table_location(landing_dir, "rejected_archives"))
-    return landed, rejected
-
-
-def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unpack bundles, land one station file per key, record rejects; the landed files."""
-    landed, rejected = land_bundles(spark, tables.read_table(spark, tables_dir, "station_archives"), work_path(spark, "landing"))
-    audit = archives.ingest_audit(landed, rejected).first()
-    log.info("ingest: %s", audit.asDict() if audit else None)
-    return landed.select(
-        "key",
-        F.col("archive").alias("source_path"),
-        F.col("member_name"),
-        "size",
-        "content",
-    )
+    return decade_run(tables.read_lines(spark, folder), output_dir)
 
 
-def full_refresh_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest bundles, decode the landed files, write the result tables; the decade counts."""
-    landed, _ = land_bundles(spark, tables.read_table(spark, tables_dir, "station_archives"), work_path(spark, "landing"))
-    lines = archives.landed_lines(landed)
-    out = work_path(spark, "results_refresh")
-    for table in run_analysis(lines, out).collect():
+def decade_run(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Write the result tables of ``lines`` and return the decade counts as written."""
+    for table in run_analysis(lines, output_dir).collect():
         log.info("wrote %s: %d rows", table["table_name"], table["rows"])
-    return results.read_result(spark, out, "anomalies_by_decade", RESULT_TABLES["anomalies_by_decade"])
+    name = "anomalies_by_decade"
+    return results.read_result(lines.sparkSession, output_dir, name, RESULT_TABLES[name])

@@ -1,9 +1,7 @@
 """Jobs over the calendar-day baseline and anomaly scores.
 
-Row-level outputs (anomaly_scores, anomaly_events, recent_anomalies, z
-quantiles) join observations to the baseline. Count outputs use the classified
-histogram, whose shuffles carry one row per distinct reading instead of one per
-line repeat.
+All of them score station lines against a packed baseline, so readings are
+shuffled only as the partial sums that build it.
 """
 
 from __future__ import annotations
@@ -11,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import calendar_date
 from ..operators import analyses, anomalies, indices, quality, reports, spells
 from . import common
 
@@ -38,61 +35,59 @@ def recent_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def anomalies_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings per decade and anomaly class."""
-    return analyses.class_counts(common.scored_histogram(spark, tables_dir), weight="cnt")
+    return analyses.class_counts(common.scored_rows(spark, tables_dir))
 
 
 def scored_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade and class counts over readings that have a z-score."""
-    return analyses.class_counts(common.scored_histogram(spark, tables_dir), weight="cnt", scored_only=True)
+    return analyses.class_counts(common.scored_rows(spark, tables_dir), scored_only=True)
 
 
 def station_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomaly class counts per station and decade."""
-    return analyses.class_counts(common.scored_histogram(spark, tables_dir), by=["station_id"], weight="cnt")
+    return analyses.class_counts(common.scored_rows(spark, tables_dir), by=["station_id"])
 
 
 def country_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomaly class counts per country code (first two id characters) and decade."""
-    hist = common.scored_histogram(spark, tables_dir).withColumn("country", F.substring("station_id", 1, 2))
-    return analyses.class_counts(hist, by=["country"], weight="cnt")
+    rows = common.scored_rows(spark, tables_dir).withColumn("country", F.substring("station_id", 1, 2))
+    return analyses.class_counts(rows, by=["country"])
 
 
 def element_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade and class counts kept apart for TMAX and TMIN."""
-    hist = common.scored_histogram(spark, tables_dir).where(F.col("element").isin("TMAX", "TMIN"))
-    return analyses.class_counts(hist, by=["element"], weight="cnt")
+    rows = common.scored_rows(spark, tables_dir).where(F.col("element").isin("TMAX", "TMIN"))
+    return analyses.class_counts(rows, by=["element"])
 
 
 def monthly_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomaly class counts per calendar month."""
-    return analyses.class_counts(common.scored_histogram(spark, tables_dir), weight="cnt", period="month")
+    return analyses.class_counts(common.scored_rows(spark, tables_dir), period="month")
 
 
 def clean_flag_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade and class counts with quality-flagged values treated as missing throughout."""
-    return analyses.class_counts(common.scored_histogram(spark, tables_dir, drop_flagged=True), weight="cnt")
+    return analyses.class_counts(common.scored_rows(spark, tables_dir, drop_flagged=True))
 
 
 def heat_cold_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per decade: heat and cold event counts and their mean anomalies."""
-    return analyses.heat_cold_comparison(common.scored_histogram(spark, tables_dir), weight="cnt")
+    return analyses.heat_cold_comparison(common.scored_rows(spark, tables_dir))
 
 
 def station_heat_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heat and cold events and mean anomalies per station and decade."""
-    return analyses.heat_cold_comparison(
-        common.scored_histogram(spark, tables_dir), by=["station_id"], weight="cnt"
-    )
+    return analyses.heat_cold_comparison(common.scored_rows(spark, tables_dir), by=["station_id"])
 
 
 def yearly_mean_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature anomaly per year and element."""
-    return analyses.yearly_mean_anomaly(common.scored_histogram(spark, tables_dir), weight="cnt")
+    return analyses.yearly_mean_anomaly(common.scored_rows(spark, tables_dir))
 
 
 def top_heat_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten stations with the most heat events since 2000."""
-    return analyses.top_heat_stations(common.scored_histogram(spark, tables_dir), 2000, 10, weight="cnt")
+    return analyses.top_heat_stations(common.scored_rows(spark, tables_dir), 2000, 10)
 
 
 def decade_class_z_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,19 +100,14 @@ def baseline_support(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.baseline_support(anomalies.baseline_moments(common.observation_values(spark, tables_dir)))
 
 
-def _dated_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    hist = common.scored_histogram(spark, tables_dir)
-    return hist.withColumn("date", calendar_date(F.col("year"), F.col("month"), F.col("day")))
-
-
 def heat_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of three or more consecutive hot TMAX days per station."""
-    return spells.heat_spells(_dated_histogram(spark, tables_dir))
+    return spells.heat_spells(common.scored_rows(spark, tables_dir))
 
 
 def cold_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of three or more consecutive cold TMIN days per station."""
-    return spells.cold_spells(_dated_histogram(spark, tables_dir))
+    return spells.cold_spells(common.scored_rows(spark, tables_dir))
 
 
 def decade_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +117,7 @@ def decade_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decade_extremes_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extreme heat and cold readings per decade and meteorological season."""
-    return indices.season_extremes(common.scored_histogram(spark, tables_dir), "cnt")
+    return indices.season_extremes(common.scored_rows(spark, tables_dir))
 
 
 def station_baseline_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A gzip stream cannot be split, so each bundle is unpacked by one task and
 parallelism comes from the number of bundles; bundles are spread over tasks
 before unpacking and members are emitted in small Arrow batches, so a task
-holds one member at a time, never a whole decompressed bundle.
+holds a few members at a time, never a whole decompressed bundle.
 
 A bundle is valid only if its whole content is a complete gzip stream (no
 truncation, checksum error or trailing bytes) holding a complete tar whose
@@ -15,11 +15,13 @@ the tar reader stopped must be zero padding.
 
 from __future__ import annotations
 
+import hashlib
 import io
 import sys
 import tarfile
 import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -45,6 +47,18 @@ VERDICT_SCHEMA = T.StructType(
     ]
 )
 
+UNPACKED_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("member_index", T.IntegerType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("size", T.LongType()),
+        T.StructField("sha256", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+        T.StructField("problem", T.StringType()),
+    ]
+)
+
 # The unpacking functions run in Python workers; shipping this module by value
 # lets them run where the package is not installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,17 +72,19 @@ class InvalidArchive(Exception):
     pass
 
 
+_INVALID = (InvalidArchive, tarfile.TarError, EOFError, OSError)
+
+
 class _GunzipReader(io.RawIOBase):
-    """Strict streaming gunzip over a bytes buffer.
+    """Strict streaming gunzip over a binary stream, a chunk at a time.
 
     Raises :class:`InvalidArchive` on a cut stream, checksum error or trailing
     bytes that are not another gzip member. Tracks the decompressed length and
     the position just past the last non-zero decompressed byte.
     """
 
-    def __init__(self, data: bytes):
-        self._src = memoryview(data)
-        self._pos = 0
+    def __init__(self, source: BinaryIO):
+        self._source = source
         self._d = zlib.decompressobj(wbits=31)
         self._buf = b""
         self.total = 0
@@ -81,24 +97,22 @@ class _GunzipReader(io.RawIOBase):
     def _fill(self) -> None:
         while not self._buf and not self._done:
             if self._d.eof:
-                rest = self._d.unused_data + bytes(self._src[self._pos :])
-                self._pos = len(self._src)
-                if not rest:
+                chunk = self._d.unused_data or self._source.read(_CHUNK)
+                if not chunk:
                     self._done = True
                     return
-                if rest[:2] != b"\x1f\x8b":
+                chunk += self._source.read(1) if len(chunk) == 1 else b""
+                if chunk[:2] != b"\x1f\x8b":
                     raise InvalidArchive("trailing bytes after the gzip stream")
                 self._d = zlib.decompressobj(wbits=31)
-                self._src = memoryview(rest)
-                self._pos = 0
-            if self._pos >= len(self._src):
-                raise InvalidArchive("gzip stream cut short")
-            chunk = self._src[self._pos : self._pos + _CHUNK]
-            self._pos += len(chunk)
+            else:
+                chunk = self._d.unconsumed_tail or self._source.read(_CHUNK)
             try:
-                out = self._d.decompress(chunk)
+                out = self._d.decompress(chunk, _CHUNK)
             except zlib.error as e:
                 raise InvalidArchive(f"gzip error: {e}") from e
+            if not (chunk or out or self._d.eof):
+                raise InvalidArchive("gzip stream cut short")
             self._note(out)
             self._buf = out
 
@@ -123,40 +137,36 @@ class _GunzipReader(io.RawIOBase):
                 return
 
 
-def _open(data: bytes) -> tuple[_GunzipReader, tarfile.TarFile]:
-    raw = _GunzipReader(data)
-    stream = io.BufferedReader(raw, buffer_size=_CHUNK)
-    return raw, tarfile.open(fileobj=stream, mode="r|")
+def iter_members(source: bytes | BinaryIO) -> Iterator[tuple[int, tarfile.TarInfo, bytes | None]]:
+    """(index, info, bytes) for every member in stored order; bytes only for regular files.
+
+    One member is held at a time. Only the end of a bundle shows whether it is
+    complete: if not, :class:`InvalidArchive` or a tar or stream error follows
+    the members.
+    """
+    raw = _GunzipReader(io.BytesIO(source) if isinstance(source, bytes) else source)
+    tar = tarfile.open(fileobj=io.BufferedReader(raw, buffer_size=_CHUNK), mode="r|")
+    for i, info in enumerate(tar):
+        yield i, info, tar.extractfile(info).read() if info.isreg() else None
+        tar.members = []  # the reader would keep every member's header
+    end = tar.offset
+    raw.drain()
+    if raw.nonzero_end > end:
+        raise InvalidArchive("corrupt tar header")
+    if raw.total < end + 2 * _BLOCK:
+        raise InvalidArchive("tar end marker missing")
 
 
 def check_archive(data: bytes) -> str | None:
     """None when ``data`` is a complete, valid gzip tar; otherwise the reason."""
     try:
-        raw, tar = _open(data)
-        for _ in tar:
+        for _ in iter_members(data):
             pass
-        end = tar.offset
-        raw.drain()
-    except (InvalidArchive, tarfile.TarError, EOFError, OSError) as e:
+    except _INVALID as e:
         return str(e) or type(e).__name__
-    if raw.nonzero_end > end:
-        return "corrupt tar header"
-    if raw.total < end + 2 * _BLOCK:
-        return "tar end marker missing"
     return None
 
 
-def iter_members(data: bytes) -> Iterator[tuple[int, tarfile.TarInfo, bytes | None]]:
-    """(index, info, bytes) for every member in stored order; bytes only for regular files."""
-    _, tar = _open(data)
-    for i, info in enumerate(tar):
-        body = None
-        if info.isreg():
-            f = tar.extractfile(info)
-            body = f.read() if f is not None else b""
-        yield i, info, body
-
-
 def _verdicts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         reasons = [check_archive(c) for c in pdf["content"]]
@@ -184,6 +194,46 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 yield pd.DataFrame(rows, columns=MEMBER_SCHEMA.fieldNames())
 
 
+def _opened(location: str) -> BinaryIO:
+    """The file at a path or URI, as a stream."""
+    from pyarrow import fs
+
+    system, path = fs.FileSystem.from_uri(location)
+    return system.open_input_stream(path, compression=None)
+
+
+def _unpacked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = UNPACKED_SCHEMA.fieldNames()
+    for pdf in batches:
+        for path, source in zip(pdf["path"], pdf["source"], strict=True):
+            rows, held, problem = [], 0, None
+            stream = _opened(source) if isinstance(source, str) else io.BytesIO(source)
+            try:
+                for i, info, body in iter_members(stream):
+                    if body is not None:
+                        rows.append((path, i, info.name, len(body), hashlib.sha256(body).hexdigest(), body, None))
+                        held += len(body)
+                    if held >= _BATCH_BYTES:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows, held = [], 0
+            except _INVALID as e:
+                problem = str(e) or type(e).__name__
+            rows.append((path, -1, None, None, None, None, problem))
+            yield pd.DataFrame(rows, columns=names)
+
+
+def unpacked(bundles: DataFrame) -> DataFrame:
+    """Every regular file of every bundle, each bundle read once and a member at a time.
+
+    ``bundles`` has ``path`` and either ``content`` or ``location``, a path or
+    URI that workers open themselves, so a bundle can be larger than their
+    memory. The row with ``member_index`` -1 closes a bundle: its ``problem`` is
+    NULL only if the bundle proved complete.
+    """
+    source = "location" if "location" in bundles.columns else "content"
+    return _spread(bundles.select("path", F.col(source).alias("source"))).mapInPandas(_unpacked, UNPACKED_SCHEMA)
+
+
 def _spread(bundles: DataFrame) -> DataFrame:
     """As many tasks as bundles: bundles are few and each is heavy."""
     return bundles.repartition(max(1, bundles.count()))

@@ -21,18 +21,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+# Number of tasks that decode station lines, for tables stored in a few large
+# row groups, which Spark can't split. Unset, a task decodes what it reads.
+LINE_TASKS_SETTING = "stratus.lines.tasks"
+
+
 def station_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw monthly station lines: file_name, landed_at, line_no, value."""
-    return read_table(spark, folder, "station_lines")
+    lines = read_table(spark, folder, "station_lines")
+    tasks = spark.conf.get(LINE_TASKS_SETTING, None)
+    return lines.repartition(int(tasks)) if tasks else lines
 
 
-def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Plain text scan of station files, one row per line (``value``).
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*.dly") -> DataFrame:
+    """Lines of all station files in ``folder``, one row each: ``file_name`` and ``value``.
 
-    Works with any URI the cluster's Hadoop file systems understand. Lines are
-    split at line ends by the text source, so a file is split across tasks.
+    The folder may lie on any file system that Spark reads. Only names that match
+    ``pattern``, with its letter case, are read. Lines end at '\\n', '\\r\\n' or
+    '\\r', and a byte-order mark at the start of a file is skipped. Large files
+    are read by several tasks.
     """
-    return spark.read.text(paths)
+    files = spark.read.option("pathGlobFilter", pattern).text(folder)
+    return files.select(F.col("_metadata.file_name").alias("file_name"), "value")
 
 
 def read_station_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

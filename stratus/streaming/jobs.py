@@ -3,9 +3,12 @@
 The line table is read with Structured Streaming's file source, so new files
 in the landing folder are picked up by later triggers. Progress lives in a
 checkpoint folder under the shared work folder; each sink is either the
-exactly-once file sink or a per-batch write that is idempotent (a complete
-result overwritten, or rows replaced by key), so a stop and restart neither
-loses nor doubles rows.
+exactly-once file sink or a new version of a table that carries full values for
+the keys it replaces, so a stop and restart neither loses nor doubles rows.
+
+A stream reads each file name once. To take in a file that was rewritten in
+place, remove the job's folder under the work folder, or pass another one to
+the function that the job calls.
 """
 
 from __future__ import annotations
@@ -15,11 +18,10 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analyses, anomalies, decode, deliveries
+from ..operators import analyses, anomalies, decode
 from ..schemas import STATION_LINES
 from ..session import work_path
-from ..sources import tables
-from . import merge
+from ..sources import tables, versions
 
 
 def _job_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -68,8 +70,7 @@ def landing_day_counts(lines: DataFrame, output_dir: str, checkpoint: str) -> No
 
     The stream keeps one state row per delivery (landing day, file, landed_at),
     so late rows of any delivery update its count. Each trigger emits the
-    complete state, which is summarised and overwritten whole: replaying a
-    trigger rewrites the same table.
+    complete state, whose summary is the newest version of the table.
     """
     per_delivery = lines.groupBy(
         utc_day(F.col("landed_at")).alias("landing_day"), "file_name", "landed_at"
@@ -79,7 +80,7 @@ def landing_day_counts(lines: DataFrame, output_dir: str, checkpoint: str) -> No
         out = batch.groupBy("landing_day", "file_name").agg(
             F.sum("n").cast("long").alias("lines"), F.count("*").cast("long").alias("deliveries")
         )
-        out.write.mode("overwrite").parquet(output_dir)
+        versions.write(out, output_dir)
 
     _run(per_delivery.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
@@ -88,10 +89,10 @@ def landing_day_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed line and delivery counts per landing day and file."""
     base = _job_dir(spark, "landing_day", tables_dir)
     landing_day_counts(stream_lines(spark, tables_dir), base + "/table", base + "/checkpoint")
-    return spark.read.parquet(base + "/table")
+    return versions.newest(spark, base + "/table")
 
 
-MONTH_KEYS = ("station_id", "year", "month")
+MONTH_KEYS = ["station_id", "year", "month"]
 
 
 def station_month_stream(lines: DataFrame, output_dir: str, checkpoint: str) -> None:
@@ -99,7 +100,7 @@ def station_month_stream(lines: DataFrame, output_dir: str, checkpoint: str) ->
 
     The stream's state holds per-month sums and counts of the raw tenths; each
     trigger emits the months it changed with their full totals, which replace
-    those months in the output table (bucketed by station).
+    those months in the output table.
     """
     obs = decode.observation_values(lines)
     tmax = F.when(F.col("element") == "TMAX", F.col("value").cast("long"))
@@ -116,9 +117,7 @@ def station_month_stream(lines: DataFrame, output_dir: str, checkpoint: str) ->
             F.when(F.col("tmax_n") > 0, F.col("tmax_sum") / (F.col("tmax_n") * 10.0)).alias("avg_tmax"),
             (F.col("prcp_sum") / 10.0).alias("total_precip"),
         )
-        rows = rows.persist()
-        merge.upsert_by_key(rows, output_dir, MONTH_KEYS, "station_id")
-        rows.unpersist()
+        versions.replace(rows, output_dir, MONTH_KEYS)
 
     _run(sums.writeStream.outputMode("update").foreachBatch(upsert), checkpoint)
 
@@ -127,180 +126,139 @@ def streaming_station_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-month aggregates kept up to date from the line stream."""
     base = _job_dir(spark, "station_months", tables_dir)
     station_month_stream(stream_lines(spark, tables_dir), base + "/table", base + "/checkpoint")
-    return merge.read(spark, base + "/table").drop("bucket")
+    return versions.current(spark, base + "/table", MONTH_KEYS)
 
 
-HIST_KEYS = ("station_id", "month", "day", "element", "year", "value")
+HIST_KEYS = ["station_id", "month", "day", "element", "year", "value"]
+STATION = ["station_id"]
 
 
 def decade_count_stream(lines: DataFrame, state_dir: str, checkpoint: str) -> None:
     """Keep decade-by-class counts current as lines arrive.
 
     The stream maintains a count per (baseline key, year, value). Each trigger
-    upserts the changed counts into a histogram table bucketed by station,
-    reclassifies only the touched buckets (a key's baseline lives within its
-    station's bucket), replaces their per-bucket class counts, and overwrites
-    the published table with the sum over buckets, which is small.
+    stores the changed counts, classifies the readings of the stations they
+    belong to, replaces these stations' class counts, and publishes the sum over
+    all stations.
     """
     hist = decode.observation_values(lines).groupBy(*HIST_KEYS).agg(F.count("*").alias("cnt"))
-    hist_dir, parts_dir, out_dir = state_dir + "/histogram", state_dir + "/bucket_counts", state_dir + "/table"
+    hist_dir, parts_dir, out_dir = state_dir + "/histogram", state_dir + "/station_counts", state_dir + "/table"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        merge.upsert_by_key(batch, hist_dir, HIST_KEYS, "station_id")
-        touched = batch.select(merge.bucket_of("station_id").alias("bucket"))
-        rows = merge.read(spark, hist_dir, touched)
-        scored = anomalies.classified_histogram(rows.drop("bucket")).withColumn(
-            "bucket", merge.bucket_of("station_id")
-        )
-        per_bucket = analyses.class_counts(scored, by=["bucket"], weight="cnt")
-        merge.swap_buckets(per_bucket, parts_dir, touched)
-        batch.unpersist()
-        total = merge.read(spark, parts_dir).groupBy("decade", "anomaly_type").agg(
-            F.sum("count").cast("long").alias("count")
-        )
-        total.write.mode("overwrite").parquet(out_dir)
+        versions.replace(batch, hist_dir, HIST_KEYS)
+        touched = versions.newest(spark, hist_dir).select(*STATION).distinct()
+        rows = versions.current(spark, hist_dir, HIST_KEYS).join(touched, STATION, "left_semi")
+        counts = analyses.class_counts(anomalies.classified_histogram(rows), by=STATION, weight="cnt")
+        versions.replace(counts, parts_dir, STATION, touched)
+        versions.write(total_counts(spark, parts_dir), out_dir)
 
     _run(hist.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
 
 
+def total_counts(spark: SparkSession, parts_dir: str) -> DataFrame:
+    """Decade and class counts over all stations, from the counts of each."""
+    parts = versions.current(spark, parts_dir, STATION)
+    return parts.groupBy("decade", "anomaly_type").agg(F.sum("count").cast("long").alias("count"))
+
+
 def streaming_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decade-by-class counts maintained from the line stream."""
     base = _job_dir(spark, "decade_counts", tables_dir)
     decade_count_stream(stream_lines(spark, tables_dir), base, base + "/checkpoint")
-    return spark.read.parquet(base + "/table")
+    return versions.newest(spark, base + "/table")
 
 
 # ---------------------------------------------------------------------------
 # Deliveries: the current landing table and incremental anomaly refresh.
 
-DELIVERY_KEYS = ("file_name", "landed_at")
+DELIVERY_KEYS = ["file_name", "landed_at"]
+FILE = ["file_name"]
 
 
-def merge_deliveries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """The current-lines rows after applying a batch of whole deliveries.
+def delivery_batches(lines: DataFrame, batches: int) -> list[DataFrame]:
+    """The lines in ``batches`` parts of about equal size, cut between landing times."""
+    shares = [i / batches for i in range(1, batches)]
+    landed = F.unix_micros("landed_at")
+    cuts = lines.agg(F.percentile_approx(landed, shares)).first()[0] if shares else []
+    ends = [None, *sorted(set(cuts or [])), None]
+    return [
+        lines.where((F.lit(True) if low is None else landed > low) & (F.lit(True) if high is None else landed <= high))
+        for low, high in zip(ends, ends[1:], strict=False)
+    ]
 
-    A delivery in the batch replaces any stored copy of itself; then, per
-    file, only rows of its latest delivery remain. The result depends on the
-    set of deliveries seen, not on batching or order.
-    """
-    if current is None:
-        union = batch
-    else:
-        kept = current.join(batch.select(*DELIVERY_KEYS).distinct(), list(DELIVERY_KEYS), "left_anti")
-        union = kept.unionByName(batch)
-    return deliveries.current_lines(union)
-
-
-def apply_deliveries(batch: DataFrame, table_dir: str) -> DataFrame:
-    """Merge a batch of deliveries into the current-lines table (bucketed by file).
-
-    Only buckets of the batch's files are read and rewritten. Returns the
-    batch's touched buckets.
-    """
-    spark = batch.sparkSession
-    batch = batch.withColumn("bucket", merge.bucket_of("file_name"))
-    touched = batch.select("bucket").distinct()
-    current = merge.read(spark, table_dir, touched)
-    merged = merge_deliveries(current, batch)
-    merge.swap_buckets(merged, table_dir, touched)
-    return touched
 
+def due_deliveries(batch: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The newest delivery of each file of the batch, unless a newer one is ``known``."""
+    newest = batch.groupBy(*FILE).agg(F.max("landed_at").alias("landed_at"))
+    if known is None:
+        return newest
+    stored = known.groupBy(*FILE).agg(F.max("landed_at").alias("_stored"))
+    due = newest.join(stored, FILE, "left").where("_stored IS NULL OR landed_at >= _stored")
+    return due.select(*DELIVERY_KEYS)
 
-def _delivery_batches(lines: DataFrame, batches: int) -> DataFrame:
-    """Number deliveries by landed_at order and split them into ``batches`` groups."""
-    order = lines.groupBy(*DELIVERY_KEYS).agg(F.count("*").alias("_n"))
-    ranked = order.withColumn("_b", F.ntile(batches).over(_landed_order()))
-    return lines.join(ranked.select(*DELIVERY_KEYS, "_b"), list(DELIVERY_KEYS))
 
+def apply_deliveries(batch: DataFrame, table_dir: str) -> None:
+    """Replace the lines of each file in the current-lines table by those of its newest delivery in the batch.
 
-def _landed_order():
-    from pyspark.sql import Window
-
-    # One row per delivery: the window orders deliveries, never lines.
-    return Window.orderBy("landed_at", "file_name")
+    The result depends on the deliveries seen, not on their order or batches.
+    """
+    due = due_deliveries(batch, versions.current(batch.sparkSession, table_dir, FILE))
+    versions.replace(batch.join(due, DELIVERY_KEYS, "left_semi").select(*batch.columns), table_dir, FILE)
 
 
 def station_file_upsert(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """Apply the deliveries in landed order, in batches, to the current station-file table."""
-    base = _job_dir(spark, "current_lines", tables_dir)
-    table_dir = base + "/table"
-    lines = tables.station_lines(spark, tables_dir)
-    numbered = _delivery_batches(lines, batches).persist()
-    for b in range(1, batches + 1):
-        part = numbered.where(F.col("_b") == b).drop("_b")
-        apply_deliveries(part, table_dir)
-    numbered.unpersist()
-    return merge.read(spark, table_dir).drop("bucket")
+    table_dir = _job_dir(spark, "current_lines", tables_dir) + "/table"
+    for batch in delivery_batches(tables.station_lines(spark, tables_dir), batches):
+        apply_deliveries(batch, table_dir)
+    return versions.current(spark, table_dir, FILE)
 
 
 def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
-    """Apply deliveries in batches and refresh baseline and anomalies of touched stations only.
-
-    State tables, all under the work folder:
-
-    * current lines, bucketed by file (as :func:`station_file_upsert`);
-    * current observations, bucketed by station, each row tagged with its file;
-    * the anomaly table: their scores, bucketed by station;
-    * per-bucket class counts, from which the published decade counts sum up.
-
-    For a batch, the touched files' observations are decoded again; the
-    station buckets that held their old or hold their new observations are
-    rewritten, rescored against baselines rebuilt from those buckets only,
-    and their class counts replaced.
-    """
+    """Apply deliveries in batches, refresh baseline and anomalies of touched stations only; the decade counts."""
     base = _refreshed(spark, tables_dir, "incremental", batches)
-    totals = merge.read(spark, base + "/bucket_counts").groupBy("decade", "anomaly_type").agg(
-        F.sum("count").cast("long").alias("count")
-    )
-    return totals.where(F.col("count") > 0)
+    return total_counts(spark, base + "/station_counts")
 
 
 def current_anomalies(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """The stored scores of the latest station files, after applying all deliveries in batches."""
     base = _refreshed(spark, tables_dir, "current_anomalies", batches)
-    return merge.read(spark, base + "/anomalies").drop("bucket")
+    return versions.current(spark, base + "/anomalies", STATION)
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, job: str, batches: int) -> str:
     """Apply all deliveries to the state tables of ``job``; the folder that holds them."""
     base = _job_dir(spark, job, tables_dir)
-    numbered = _delivery_batches(tables.station_lines(spark, tables_dir), batches).persist()
-    for b in range(1, batches + 1):
-        refresh_batch(spark, numbered.where(F.col("_b") == b).drop("_b"), base)
-    numbered.unpersist()
+    for batch in delivery_batches(tables.station_lines(spark, tables_dir), batches):
+        refresh_batch(spark, batch, base)
     return base
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, base: str) -> None:
     """Apply one batch of deliveries to the state tables under ``base``.
 
-    The observations are replaced last. Until then a repeated batch finds the
-    same buckets to rewrite, so a stop at any point leaves nothing stale.
+    * ``observations``: those of each file's latest delivery;
+    * ``anomalies``: their scores, replaced for every station that the old or new
+      observations of the batch's files belong to, and for no other;
+    * ``station_counts``: readings per station, decade and class;
+    * ``files``: the delivery that each file's observations come from.
+
+    The observations and files come last. Until then a repeated batch finds the
+    same stations to refresh, so a stop at any point leaves nothing stale.
     """
-    lines_dir, obs_dir, scores_dir, parts_dir = (f"{base}/{t}" for t in ("current_lines", "observations", "anomalies", "bucket_counts"))
-    files = batch.select("file_name").distinct()
-    buckets = apply_deliveries(batch, lines_dir)
-    current = merge.read(spark, lines_dir, buckets).join(files, "file_name", "left_semi").drop("bucket")
-    new_obs = decode.observation_values(current, keep=("file_name",)).withColumn(
-        "bucket", merge.bucket_of("station_id")
-    )
-    new_obs = new_obs.persist()
-    touched = new_obs.select("bucket")
-    old = merge.read(spark, obs_dir)
-    if old is not None:
-        touched = touched.unionByName(old.join(files, "file_name", "left_semi").select("bucket"))
-    # At most one row per bucket, so the set is fixed on the driver before the
-    # observations it was read from are replaced.
-    touched = spark.createDataFrame([(b,) for b in merge.bucket_ids(touched)], "bucket int")
-    old_rows = merge.read(spark, obs_dir, touched)
-    merged = new_obs
-    if old_rows is not None:
-        merged = old_rows.join(files, "file_name", "left_anti").unionByName(new_obs)
-    scored = anomalies.scored_observations(merged).select(*anomalies.ANOMALY_COLUMNS, "bucket")
-    merge.swap_buckets(scored, scores_dir, touched)
-    stored = merge.read(spark, scores_dir, touched)
-    merge.swap_buckets(analyses.class_counts(stored, by=["bucket"]), parts_dir, touched)
-    merge.swap_buckets(merged, obs_dir, touched)
-    new_obs.unpersist()
+    due = versions.write(due_deliveries(batch, versions.current(spark, base + "/files", FILE)), base + "/due")
+    lines = batch.join(due, DELIVERY_KEYS, "left_semi")
+    arrived = versions.write(decode.observation_values(lines, keep=FILE), base + "/arrived")
+    stored = versions.current(spark, base + "/observations", FILE)
+    touched, merged = arrived.select(*STATION), arrived
+    if stored is not None:
+        touched = touched.unionByName(stored.join(due, FILE, "left_semi").select(*STATION))
+        merged = stored.join(due, FILE, "left_anti").unionByName(arrived)
+    touched = versions.write(touched.distinct(), base + "/touched")
+    scored = anomalies.scored_observations(merged.join(touched, STATION, "left_semi"))
+    versions.replace(scored.select(*anomalies.ANOMALY_COLUMNS), base + "/anomalies", STATION, touched)
+    fresh = versions.newest(spark, base + "/anomalies").where("NOT _gone")
+    versions.replace(analyses.class_counts(fresh, by=STATION), base + "/station_counts", STATION, touched)
+    versions.replace(arrived, base + "/observations", FILE, due)
+    versions.replace(due, base + "/files", FILE)

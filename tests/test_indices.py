@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stratus.operators import decode, deliveries, indices
 from stratus.plans import checks
-from stratus.streaming import jobs, merge
+from stratus.sources import versions
+from stratus.streaming import jobs
 
 from .lines import LANDED, lines_df, render
 
@@ -95,17 +96,18 @@ def test_stored_anomalies_follow_the_latest_files(spark, tmp_path, monkeypatch):
     base = str(tmp_path)
     for batch in deliveries_[:2]:
         jobs.refresh_batch(spark, batch, base)
-    swap = merge.swap_buckets
+    replace = versions.replace
 
-    def stopping(merged, path, touched):
+    def stopping(rows, path, keys, touched=None):
         if path.endswith("/observations"):
             raise InterruptedError
-        swap(merged, path, touched)
+        replace(rows, path, keys, touched)
 
     with monkeypatch.context() as m:
-        m.setattr(merge, "swap_buckets", stopping)
+        m.setattr(versions, "replace", stopping)
         with pytest.raises(InterruptedError):
             jobs.refresh_batch(spark, deliveries_[2], base)
     jobs.refresh_batch(spark, deliveries_[2], base)
-    assert [(r.station_id, r.temperature) for r in merge.read(spark, base + "/anomalies").collect()] == [("XTEST000002", 0.7)]
-    assert [tuple(r)[1:] for r in merge.read(spark, base + "/bucket_counts").select("bucket", "decade", "anomaly_type", "count").collect()] == [(1990, "normal", 1)]
+    stored = versions.current(spark, base + "/anomalies", ["station_id"])
+    assert [(r.station_id, r.temperature) for r in stored.collect()] == [("XTEST000002", 0.7)]
+    assert list(map(tuple, jobs.total_counts(spark, base + "/station_counts").collect())) == [(1990, "normal", 1)]

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import json
-from types import SimpleNamespace
+import datetime as dt
+from pathlib import Path
 
-import pytest
 from pyspark.sql import functions as F
 
 from stratus.plans import climate, decoding, landing, scoring
-from stratus.streaming import jobs, merge
+from stratus.sources import versions
+from stratus.streaming import jobs
 
 from .compare import same_rows
 
@@ -74,17 +74,30 @@ def test_streams_read_part_files_and_later_arrivals(spark, data_root, tmp_path):
     assert ok, why
 
 
-def test_stopped_merge_changes_nothing_and_replays(spark, tmp_path, monkeypatch):
+def test_stopped_write_changes_nothing_and_replays(spark, tmp_path):
     path = str(tmp_path / "table")
     rows = lambda values: spark.createDataFrame(values, "k string, v int")
-    merge.upsert_by_key(rows([("a", 1), ("b", 2), (None, 3)]), path, ["k"], "k")
-    update = rows([("b", 5), ("c", 6)])
-    with monkeypatch.context() as m:
-        # Stops after the data is written, before the commit.
-        m.setattr(merge, "json", SimpleNamespace(loads=json.loads, dumps=lambda _: 1 / 0))
-        with pytest.raises(ZeroDivisionError):
-            merge.upsert_by_key(update, path, ["k"], "k")
-    assert {(r.k, r.v) for r in merge.read(spark, path).collect()} == {("a", 1), ("b", 2), (None, 3)}
+    stored = lambda: {(r.k, r.v) for r in versions.current(spark, path, ["k"]).collect()}
+    versions.replace(rows([("a", 1), ("b", 2), (None, 3)]), path, ["k"])
+    before = versions.current(spark, path, ["k"])
+    update = rows([("b", 5), ("b", 7), ("c", 6)])
+    # A write that stops leaves part files and no mark of success.
+    part = tmp_path / "table" / f"version={10**19}"
+    update.write.parquet(str(part))
+    Path(part, "_SUCCESS").unlink()
+    assert stored() == {("a", 1), ("b", 2), (None, 3)}
     for _ in range(2):
-        merge.upsert_by_key(update, path, ["k"], "k")
-        assert {(r.k, r.v) for r in merge.read(spark, path).collect()} == {("a", 1), ("b", 5), ("c", 6), (None, 3)}
+        versions.replace(update, path, ["k"])
+        assert stored() == {("a", 1), ("b", 5), ("b", 7), ("c", 6), (None, 3)}
+    versions.replace(rows([("a", 9)]), path, ["k"], touched=rows([("a", 0), (None, 0)]))
+    assert stored() == {("a", 9), ("b", 5), ("b", 7), ("c", 6)}
+    assert {(r.k, r.v) for r in before.collect()} == {("a", 1), ("b", 2), (None, 3)}
+
+
+def test_late_deliveries_never_replace_newer_ones(spark, tmp_path):
+    table = str(tmp_path / "lines")
+    rows = lambda *values: spark.createDataFrame(values, "file_name string, landed_at timestamp_ntz, value string")
+    day = lambda n: dt.datetime(2024, 1, n)
+    jobs.apply_deliveries(rows(("a", day(2), "new"), ("a", day(2), "new"), ("b", day(1), "b1")), table)
+    jobs.apply_deliveries(rows(("a", day(1), "old"), ("b", day(2), "b2"), ("b", day(1), "b1")), table)
+    assert sorted(r.value for r in versions.current(spark, table, ["file_name"]).collect()) == ["b2", "new", "new"]
