@@ -55,3 +55,8 @@ def heat_spells(scored: DataFrame, min_days: int = 3) -> DataFrame:
 def cold_spells(scored: DataFrame, min_days: int = 3) -> DataFrame:
     """Runs of at least ``min_days`` consecutive days with a cold or extreme-cold TMIN reading."""
     return _spells(scored, "TMIN", COLD_CLASSES, "extreme_cold", min_days, "min")
+
+
+def hot_days(scored: DataFrame) -> DataFrame:
+    """The dated TMAX readings that were heat or extreme heat: all that heat spells are made of."""
+    return scored.where((F.col("element") == "TMAX") & F.col("date").isNotNull() & F.col("anomaly_type").isin(*HEAT_CLASSES))

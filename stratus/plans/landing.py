@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ..operators import decode, deliveries
-from ..sources import tables
+from ..operators import decode, deliveries, revisions
+from ..sources import tables, versions
 from . import common
 
 
@@ -43,3 +46,34 @@ def listing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_file_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from the end of each delivery's latest observed month to its landing."""
     return deliveries.delivery_lag(common.lines(spark, tables_dir))
+
+
+def _summarised(spark: SparkSession, tables_dir: str, name: str, summary: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stored summaries of all deliveries; only lines that landed since the last run are read.
+
+    Each version names the time up to which it covers deliveries. Those of that
+    very time are summarised again, as others may have landed at it since, so a
+    summary may be stored twice.
+    """
+    path = common.result_path(spark, tables_dir, name)
+    lines, stored = common.lines(spark, tables_dir), versions.every(spark, path)
+    last = stored.agg(F.max("until")).first()[0] if stored is not None else None
+    landed = F.unix_micros("landed_at")
+    new = lines if last is None else lines.where(landed >= last)
+    until = new.agg(F.max(landed)).first()[0]
+    if until is not None:
+        versions.write(summary(new).withColumn("until", F.lit(until)), path)
+        stored = versions.every(spark, path)
+    return summary(lines) if stored is None else stored.drop("until", "version")
+
+
+def baseline_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each landing moved the calendar-day baselines; writes the log."""
+    moments = _summarised(spark, tables_dir, "delivery_moments", revisions.delivery_moments)
+    return common.published(revisions.baseline_revisions(moments), tables_dir, "baseline_revisions")
+
+
+def coverage_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations and station days ever covered per decade, after each landing month (estimates)."""
+    sketches = _summarised(spark, tables_dir, "coverage_sketches", revisions.coverage_sketches)
+    return revisions.coverage_growth(sketches)

@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analyses, anomalies, decode
+from ..functions import fixed_width as fw
+from ..functions.calendar import utc_day
+from ..operators import analyses, anomalies, decode, spells
 from ..schemas import STATION_LINES
 from ..session import work_path
 from ..sources import tables, versions
@@ -60,11 +62,6 @@ def streaming_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def utc_day(moment: Column) -> Column:
-    """Calendar day in UTC, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
-
-
 def landing_day_counts(lines: DataFrame, output_dir: str, checkpoint: str) -> None:
     """Keep per (landing day, file) line and delivery counts up to date.
 
@@ -169,6 +166,38 @@ def streaming_decade_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.newest(spark, base + "/table")
 
 
+def heat_spell_stream(lines: DataFrame, baseline: DataFrame, state_dir: str, checkpoint: str) -> None:
+    """Keep heat spells current as lines arrive, scored against a fixed packed ``baseline``.
+
+    Each trigger stores its hot days and finds the spells of their stations anew
+    from all hot days so far, so a late day can start, lengthen or join spells.
+    Days that arrive twice change nothing.
+    """
+    days_dir, spells_dir = state_dir + "/hot_days", state_dir + "/spells"
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        scored = anomalies.scored_lines(batch.where(fw.element(F.col("value")) == "TMAX"), baseline)
+        hot = scored.select(*STATION, "element", "date", "anomaly_type", "anomaly").distinct()
+        new = versions.write(spells.hot_days(hot), days_dir)
+        touched = new.select(*STATION).distinct()
+        days = versions.every(spark, days_dir).join(touched, STATION, "left_semi")
+        versions.replace(spells.heat_spells(days), spells_dir, STATION, touched)
+
+    _run(lines.writeStream.foreachBatch(refresh), checkpoint)
+
+
+def streaming_heat_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat spells from the line stream, against the baseline stored before the stream first started."""
+    base = _job_dir(spark, "heat_spells", tables_dir)
+    baseline = versions.newest(spark, base + "/baseline")
+    if baseline is None:
+        moments = anomalies.baseline_moments(decode.observation_values(tables.station_lines(spark, tables_dir)))
+        baseline = versions.write(anomalies.packed_baseline(moments), base + "/baseline")
+    heat_spell_stream(stream_lines(spark, tables_dir), baseline, base, base + "/checkpoint")
+    return versions.current(spark, base + "/spells", STATION)
+
+
 # ---------------------------------------------------------------------------
 # Deliveries: the current landing table and incremental anomaly refresh.
 
