@@ -9,7 +9,9 @@ Documents with equal sets are one class, and all later steps run on classes:
 
 1. MinHash samples give band keys. The same samples, folded into a bitmap by
    parity (an odd sketch), estimate the similarity of two classes from the
-   population count of the bitmaps' XOR.
+   population count of the bitmaps' XOR. Short texts have an odd sketch of their
+   whole set instead. It never shows more differences than there are, so it only
+   drops pairs that can't be linked, and nearly all of those.
 2. In each bucket of classes with a band key in common, every member is compared
    with one hub. Hubs differ between bands, so a class meets many of them.
 3. What the confirmed links leave apart is compared pair by pair, where the
@@ -38,6 +40,7 @@ from .components import components
 BANDS, ROWS = 25, 5
 SAMPLES = 250  # of which the first BANDS * ROWS make the bands
 SKETCH_BITS = 1024
+SHORT = 2000  # shingles of two texts together, up to which an odd sketch of whole sets tells more
 SLACK = 0.12  # at a similarity of 0.8 the sketches then miss 3 pairs in 100,000, fewer than the bands
 CACHE_SIZE = 300_000
 ODD = np.random.default_rng(11).integers(0, 1 << 63, (2, SAMPLES), dtype=np.uint64) * 2 + 1
@@ -78,10 +81,10 @@ def samples(hashes: np.ndarray) -> np.ndarray:
 
 
 def signature(text: str | None, width: int) -> tuple:
-    """Size of the set, its identity, band keys and odd sketch."""
+    """Size of the set, its identity, band keys, odd sketch of the samples and of the set."""
     hashes = shingles(text, width)
     if not len(hashes):
-        return 0, 0, [], []
+        return 0, 0, [], [], []
     identity = int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
     least = samples(hashes)
     keys = least[: BANDS * ROWS].reshape(BANDS, ROWS)
@@ -89,21 +92,38 @@ def signature(text: str | None, width: int) -> tuple:
     for k in range(ROWS):
         band = (band ^ keys[:, k]) * MIX
         band ^= band >> np.uint64(31)
-    place = ((least ^ np.arange(SAMPLES, dtype=np.uint64)) * MIX >> np.uint64(40)) % np.uint64(SKETCH_BITS)
-    odd = np.bincount(place.astype(np.int64), minlength=SKETCH_BITS) % 2 == 1
-    return len(hashes), identity, band.view(np.int64), np.packbits(odd).view(np.int64)
+    place = (least ^ np.arange(SAMPLES, dtype=np.uint64)) * MIX >> np.uint64(40)
+    own = hashes * MIX >> np.uint64(40)
+    return len(hashes), identity, band.view(np.int64), odd_sketch(place), odd_sketch(own)
 
 
-def alike(a: Column, b: Column, similarity: float) -> Column:
-    """True unless the sketches show a similarity clearly below ``similarity``.
+def odd_sketch(places: np.ndarray) -> np.ndarray:
+    """A bitmap of the places that are taken an odd number of times."""
+    odd = np.bincount((places % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2 == 1
+    return np.packbits(odd).view(np.int64)
 
-    Of 2 * SAMPLES * (1 - J) expected differences, parity shows
+
+def differences(a: str, b: str, sketch: str) -> Column:
+    """Number of bits in which two sketches differ."""
+    x, y = F.col(f"{a}.{sketch}"), F.col(f"{b}.{sketch}")
+    parts = [F.bit_count(x[k].bitwiseXOR(y[k])) for k in range(SKETCH_BITS // 64)]
+    return sum(parts[1:], parts[0])
+
+
+def alike(a: str, b: str, similarity: float) -> tuple[Column, Column]:
+    """Whether ``a`` and ``b`` may be linked: one test for short texts, one for long texts, false for the others.
+
+    Of 2 * SAMPLES * (1 - J) expected differences between samples, parity shows
     bits / 2 * (1 - exp(-2 * differences / bits)).
     """
-    differences = 2 * SAMPLES * (1 - similarity + SLACK)
-    limit = SKETCH_BITS / 2 * (1 - np.exp(-2 * differences / SKETCH_BITS))
-    parts = [F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64)]
-    return sum(parts[1:], parts[0]) <= int(limit)
+    n_a, n_b, percent = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), round(100 * similarity)
+    expected = 2 * SAMPLES * (1 - similarity + SLACK)
+    limit = SKETCH_BITS / 2 * (1 - np.exp(-2 * expected / SKETCH_BITS))
+    sizes = 100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)
+    return (
+        sizes & (n_a + n_b <= SHORT) & ((100 + percent) * differences(a, b, "parity") <= (100 - percent) * (n_a + n_b)),
+        sizes & (n_a + n_b > SHORT) & (differences(a, b, "sketch") <= int(limit)),
+    )
 
 
 def linked(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -133,11 +153,11 @@ def groups(
     it is NULL for texts without words.
     """
 
-    @F.pandas_udf("n_shingles long, set_id long, bands array<long>, sketch array<long>")
+    @F.pandas_udf("n_shingles long, set_id long, bands array<long>, sketch array<long>, parity array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             rows = [signature(t, width) for t in texts]
-            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch", "parity"])
 
     @F.pandas_udf("binary")
     def set_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -149,7 +169,7 @@ def groups(
     signed = written(keyed.withColumn("s", sign("text")).select("id", "text_key", "s.*"), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_id").agg(
         F.min(F.struct("id", "text_key")).alias("example"),
-        *(F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch")),
+        *(F.first(c).alias(c) for c in ("n_shingles", "bands", "sketch", "parity")),
     )
 
     # Buckets with two classes or more, and how many others each class meets.
@@ -176,16 +196,14 @@ def groups(
         "key", "set_id", F.coalesce("component", "set_id").alias("component")
     )
     apart = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = placed.join(apart.select("key"), "key").join(known.select("set_id", "n_shingles", "sketch"), "set_id")
+    open_ = placed.join(apart.select("key"), "key").join(known.select("set_id", "n_shingles", "sketch", "parity"), "set_id")
     a, b = open_.alias("a"), open_.alias("b")
-    n_a, n_b = F.col("a.n_shingles"), F.col("b.n_shingles")
-    pairs = a.join(
-        b,
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.component") < F.col("b.component"))
-        & (F.least(n_a, n_b) >= similarity * F.greatest(n_a, n_b))
-        & alike(F.col("a.sketch"), F.col("b.sketch"), similarity),
-    ).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b"))
+    separate = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component"))
+    # A join for each test keeps the conditions small enough to be compiled.
+    short, long_ = (
+        a.join(b, separate & test).select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")) for test in alike("a", "b", similarity)
+    )
+    pairs = short.union(long_)
     rest = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     joined = components(first.union(linked(rest, sets, similarity)))
 
@@ -204,12 +222,9 @@ def groups(
 
 def sifted(pairs: DataFrame, known: DataFrame, similarity: float) -> DataFrame:
     """Pairs whose sizes and sketches allow a link."""
-    side = lambda name: known.select(
-        F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}")
-    )
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    sizes = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")
-    return both.where(sizes & alike(F.col("s_a"), F.col("s_b"), similarity)).select("a", "b")
+    side = lambda name: known.select(F.col("set_id").alias(name), F.struct("n_shingles", "sketch", "parity").alias(f"of_{name}"))
+    short, long_ = alike("of_a", "of_b", similarity)
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(short | long_).select("a", "b")
 
 
 def without_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:

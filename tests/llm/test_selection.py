@@ -10,8 +10,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from stratus.llm import importance_resampling, language_id, source_divergence
+from stratus.llm import importance_resampling, language_id, near_duplicates, source_divergence, source_mixing
 from stratus.llm.perfect_hash import PerfectHash
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, n long"
@@ -139,3 +140,40 @@ def test_source_audit_equals_a_plain_calculation(spark, rows, monkeypatch, round
 
 def test_source_audit_of_nothing(spark):
     assert source_divergence.audit(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_mix_keeps_columns_and_meets_targets(spark):
+    # The documents' own size and shards columns have nothing to do with those of the plan.
+    rows = [(i, "w " * (1 + i % 5), f"s{i % 3}", f"own{i}", -i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shards string, size long")
+    words = F.size(F.split(F.trim("text"), " "))
+    mixed = source_mixing.mix(docs, words)
+    assert mixed.columns == docs.columns
+    taken = mixed.groupBy("source").agg(F.sum(words).alias("n")).collect()
+    total = sum(1 + i % 5 for i in range(900))
+    assert {r.source: pytest.approx(r.n, rel=0.02) for r in taken} == {"s0": total / 6, "s1": total / 3, "s2": total / 2}
+    assert all(r.shards == f"own{r.doc_id}" and r.size == -r.doc_id for r in mixed.collect())
+    assert sorted(mixed.collect()) == sorted(source_mixing.mix(docs.repartition(5), words).collect())
+
+
+def test_a_large_group_of_near_copies_equals_brute_force(spark):
+    """Made-up copies of one text, each with its own words put in, so that most pairs miss the threshold narrowly."""
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(f"x{rng.randrange(10**6)}" if rng.random() < rng.choice([0.02, 0.07]) else w for w in base) for _ in range(250)]
+    sets = [frozenset(zip(t.split(), t.split()[1:], strict=False)) for t in texts]
+    group = list(range(len(texts)))
+
+    def root(i):
+        while group[i] != i:
+            i = group[i]
+        return i
+
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                a, b = sorted((root(i), root(j)))
+                group[b] = a
+    found = near_duplicates.groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), width=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: root(i) for i in range(len(texts))}
+    assert len({root(i) for i in range(len(texts))}) > 1
