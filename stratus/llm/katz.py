@@ -1,4 +1,4 @@
-"""Katz backoff language model over words: train on some texts, score them all.
+"""Katz backoff language model over words: learn n-gram counts, score texts.
 
 The probability of a word after another is its discounted share of what
 followed there in training. Counts up to five are discounted by Good-Turing,
@@ -7,11 +7,15 @@ followed, in proportion to their own probability, with a weight per history
 that makes each distribution sum to exactly one. A word's own probability is
 ``(count + 1) / (N + V + 1)``, so a word never seen has one too.
 
-Tokens are the words of a text, with A-Z in lower case, and one end. Each token
-travels once, packed with its history and text, to the bucket of its hash.
-There all its occurrences meet, so counts and log terms come out together and
-only sums per text and per history leave. They are written as a table
-partitioned by kind, from which discounts, backoff weights and scores follow.
+:func:`score` learns from some texts and scores all of them. :func:`learn`
+returns the written table behind it, partitioned by ``kind``. Its rows of kind
+``WORD`` and ``PAIR`` are the n-gram counts, and they are the whole model:
+:func:`score_with` scores any other texts from them, also in a later session.
+
+Tokens are the words of a text, with A-Z in lower case, and one end. In
+:func:`learn` each token travels once, packed with its history and text, to the
+bucket of its hash. There all its occurrences meet, so counts and the log terms
+of texts come out together.
 
 A word that makes up more than one in ``SHARE`` tokens would overfill its
 bucket. A sample of texts names such words and pairs, and one pass over all
@@ -19,7 +23,8 @@ training texts counts them exactly. With its count known, a frequent word is
 dealt to buckets by pair, and a frequent pair goes anywhere. The sample only
 decides where tokens go, never a count or a score.
 
-NULL and empty texts are a single end. Words are told apart by 64-bit hashes,
+NULL and empty texts are a single end. Equal texts get equal scores, and each of
+them counts in training. Texts and words are told apart by 64-bit hashes,
 histories by 48 bits of them.
 """
 
@@ -39,16 +44,17 @@ from .token_counts import portions
 
 END, START = np.uint64(1), np.uint64(2)
 LOW = 48
-BUCKET_BYTES = 24 << 20  # text behind one bucket
+BUCKET_BYTES = 12 << 20  # text behind one bucket
 PACK_CHARS = 8_000_000
 KEPT = 5  # the highest count that Good-Turing discounts
 LARGE = 0.5  # what larger counts lose
 SHARE = 2000  # words and pairs with at least one in so many tokens are counted beforehand
 SAMPLE_TEXTS = 2000
-TEXT, HISTORY, EVENT = 0, 1, 2
-RANKS = [f"r{r}" for r in range(1, KEPT + 2)]
-FIELDS = ["kind", "key", "history", "n", "known", *RANKS, "own", "seen", "past", "total"]
-SCHEMA = "kind int, key long, history long, n long, known long, " + "".join(f"{r} long, " for r in RANKS) + "own double, seen double, past double, total long"
+EVENT, TEXT, WORD, PAIR = -1, 0, 1, 2
+RANKS = [f"r{r}" for r in range(1, KEPT + 1)]
+LONGS = ["key", "history", "n", "known", "copies", "unseen", *RANKS]
+SCHEMA = "kind int, " + "".join(f"{c} long, " for c in LONGS) + "own double, seen double"
+SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
 def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,24 +110,24 @@ def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int,
     return pd.DataFrame(out, columns=["bucket", "tokens"])
 
 
-def summed(kind: int, keys: np.ndarray, ranks: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-    """One row per text or history: sums of the columns, and how many counts are 1, 2 and so on."""
-    keys, at = np.unique(keys, return_inverse=True)
-    columns |= {f"r{r}": (ranks == r if r <= KEPT else ranks > KEPT) for r in range(1, KEPT + 2)}
-    out = {k: np.bincount(at, v, len(keys)) for k, v in columns.items()}
-    return pd.DataFrame({"kind": kind, "history" if kind == HISTORY else "key": keys, **out})
+def rows_of(kind: int, **columns: np.ndarray) -> pd.DataFrame:
+    """Rows of one kind for the written table."""
+    n = len(columns["key"])
+    longs = {c: np.asarray(columns.get(c, np.zeros(n))).astype(np.int64) for c in LONGS}
+    return pd.DataFrame({"kind": np.full(n, kind, np.int32), **longs, **{c: columns.get(c, np.zeros(n)) for c in ("own", "seen")}})
 
 
-def model_rows(history: np.ndarray, pair_count: np.ndarray, count: np.ndarray, word_counts: np.ndarray, *more: pd.DataFrame) -> pd.DataFrame:
-    """Rows for distinct pairs seen in training, and for N and V of distinct words."""
-    histories = summed(HISTORY, history.astype(np.int64), pair_count, n=pair_count, own=count + 1.0, total=np.zeros(len(history)))
-    counts = pd.DataFrame({"kind": [EVENT + 1], "n": [word_counts.sum()], "known": [(word_counts > 0).sum()]})
-    out = pd.concat([t for t in (*more, histories, counts) if len(t)]).reindex(columns=FIELDS, fill_value=0).fillna(0)
-    return out.astype({f: "float64" if f in ("own", "seen", "past") else "int64" for f in FIELDS})
+def ngram_rows(word: np.ndarray, count: np.ndarray, history: np.ndarray, follower: np.ndarray, pair_count: np.ndarray, follower_count: np.ndarray) -> list[pd.DataFrame]:
+    """Counts of the words and pairs that occur in training; a pair also has the count of its last word."""
+    w, p = count > 0, pair_count > 0
+    return [
+        rows_of(WORD, key=word[w], n=count[w]),
+        rows_of(PAIR, key=follower[p], history=history[p], n=pair_count[p], known=follower_count[p]),
+    ]
 
 
 def sums(bucket: pd.DataFrame, words: Counted, pairs: Counted) -> pd.DataFrame:
-    """Counts of one bucket's tokens, as sums per text and history, and events never seen in training."""
+    """N-gram counts of one bucket's tokens, sums per text, and pairs of texts that training never saw."""
     token, history, text, train = [], [], [], []
     for raw in bucket["tokens"]:
         own, runs, low, high, at, rows, learned = pickle.loads(raw)
@@ -142,15 +148,19 @@ def sums(bucket: pd.DataFrame, words: Counted, pairs: Counted) -> pd.DataFrame:
     c, c2 = count[np.cumsum(new_token) - 1], pair_count[np.cumsum(new_pair) - 1]
 
     own, past = np.log10(c + 1.0), np.where((token != END) & (c > 0), np.log10(np.maximum(c, 1)), 0.0)
-    seen = np.where(c2 > KEPT, np.log10(np.maximum(c2 - LARGE, 0.5)), np.where(c2 == 0, own, 0.0))
-    texts = summed(TEXT, text, c2, n=np.ones(len(c)), known=c > 0, own=own, seen=seen, past=past, total=c2 == 0)
-    events = pd.DataFrame({"kind": EVENT, "key": text[c2 == 0], "history": history[c2 == 0]})
-    types = first_pair[(pair_count > 0) & ~frequent_pair]
-    return model_rows(history[types], c2[types], c[types], count[~frequent], texts, events)
+    seen = np.where(c2 > KEPT, np.log10(np.maximum(c2 - LARGE, 0.5)), np.where(c2 == 0, own, 0.0)) - past
+    keys, at = np.unique(text, return_inverse=True)
+    parts = {"n": c >= 0, "known": c > 0, "copies": token == END, "unseen": c2 == 0, "own": own, "seen": seen}
+    parts |= {name: c2 == r for r, name in enumerate(RANKS, 1)}
+    texts = rows_of(TEXT, key=keys, **{k: np.bincount(at, v, len(keys)) for k, v in parts.items()})
+    events = rows_of(EVENT, key=text[c2 == 0], history=history[c2 == 0])
+    alone, alone_pair = first_token[~frequent], first_pair[~frequent_pair]
+    ngrams = ngram_rows(token[alone], c[alone], history[alone_pair], token[alone_pair], c2[alone_pair], c[alone_pair])
+    return pd.concat([texts, events, *ngrams])
 
 
 def frequent(inputs: DataFrame, n_texts: int) -> tuple[Counted, Counted, pd.DataFrame]:
-    """Frequent words and pairs with their exact counts, and their rows of the model.
+    """Frequent words and pairs with their exact counts, and their rows of the table.
 
     At most ``SHARE`` of either come to the driver.
     """
@@ -161,8 +171,8 @@ def frequent(inputs: DataFrame, n_texts: int) -> tuple[Counted, Counted, pd.Data
                 token, history, _ = tokens_of(part)
                 yield pd.DataFrame({"token": token.view(np.int64), "history": history.view(np.int64)})
 
-    every = max(1, n_texts // SAMPLE_TEXTS)
-    sample = inputs.where(F.pmod(F.xxhash64("_row"), F.lit(every)) == 0).select("text")
+    share = SAMPLE_TEXTS / max(n_texts, SAMPLE_TEXTS)
+    sample = inputs.where(F.rand(7) < share).select("text")
     top = (
         sample.mapInPandas(listed, "token long, history long").rollup("token", "history").count()
         .orderBy(F.desc("count")).limit(2 * SHARE + 1).collect()
@@ -188,86 +198,137 @@ def frequent(inputs: DataFrame, n_texts: int) -> tuple[Counted, Counted, pd.Data
     for r in inputs.where("train").select("text").mapInPandas(counted, "kind int, at int, n long").groupBy("kind", "at").agg(F.sum("n")).collect():
         (words, pairs)[r[0]].counts[r[1]] = r[2]
     c2, c = pairs.counts[pairs.find(pair_of(history, token))[1]], words.counts[words.find(token)[1]]
-    return words, pairs, model_rows(history[c2 > 0], c2[c2 > 0], c[c2 > 0], words.counts)
+    return words, pairs, pd.concat(ngram_rows(words.keys, words.counts, history, token, c2, c))
+
 
+def learn(docs: DataFrame, train: Column, text_column: str = "text") -> DataFrame:
+    """Count the n-grams of the rows that ``train`` marks, and write them with sums for every text."""
+    text = text_of(text_column)
+    size, n_texts = docs.agg(F.sum(F.octet_length(text)), F.count("*")).first()
+    buckets = int((size or 0) // BUCKET_BYTES) + 1
+    inputs = docs.select(F.xxhash64(text).alias("key"), F.coalesce(train, F.lit(False)).alias("train"), text.alias("text"))
+    words, pairs, known = frequent(inputs, n_texts)
 
-def discounts(types: list[int]) -> list[float]:
-    """Good-Turing factors for counts 1 to KEPT from how many pairs have each count.
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at, keys, learned = 0, batch["key"].to_numpy(), batch["train"].to_numpy(dtype=bool)
+            for part in portions(batch["text"], PACK_CHARS):
+                yield packed(part, keys[at : at + len(part)], learned[at : at + len(part)], buckets, words, pairs)
+                at += len(part)
+
+    tokens = inputs.mapInPandas(pack, "bucket int, tokens binary")
+    found = tokens.groupBy("bucket").applyInPandas(lambda bucket: sums(bucket, words, pairs), SCHEMA)
+    return written(found.unionByName(docs.sparkSession.createDataFrame(known, SCHEMA)), "ngrams", partition="kind")
+
+
+def discounts(types: dict[int, int]) -> list[float]:
+    """What pairs with counts 1 to KEPT lose by Good-Turing, from how many pairs have each count.
 
     Where the counts of counts give no factor between 0 and 1, half a count is lost.
     """
-    n = [0, *types]
+    n = [types.get(r, 0) for r in range(KEPT + 2)]
     rest = (KEPT + 1) * n[KEPT + 1] / n[1] if n[1] else 1.0
     out = []
     for r in range(1, KEPT + 1):
         turing = (r + 1) * n[r + 1] / (r * n[r]) if n[r] else 1.0
         d = (turing - rest) / (1 - rest) if rest < 1 else 1.0
-        out.append(d if 0 < d < 1 else 1 - LARGE / r)
+        out.append(r * (1 - d) if 0 < d < 1 else LARGE)
     return out
 
 
+class Model:
+    """Discounts and backoff weights that follow from a table of n-gram counts."""
+
+    def __init__(self, ngrams: DataFrame):
+        self.words = ngrams.where(F.col("kind") == WORD).select(F.col("key").alias("word"), F.col("n").alias("count"))
+        self.pairs = ngrams.where(F.col("kind") == PAIR).select("history", F.col("key").alias("word"), F.col("n").alias("together"), "known")
+        n, v = self.words.agg(F.sum("count"), F.count("*")).first()
+        self.tokens, self.unit = n or 0, float(np.log10((n or 0) + v + 1))
+        few = self.pairs.where(F.col("together") <= KEPT + 1).groupBy("together").count()
+        self.lost = discounts({r["together"]: r["count"] for r in few.collect()})
+        own = F.sum(F.col("known") + 1) / (self.tokens + v + 1)
+        # Both are parts of the history's count: a probability is the difference of two logarithms.
+        self.histories = self.pairs.groupBy("history").agg(
+            F.log10(F.sum("together")).alias("past"), F.log10(F.sum(self.loss("together")) / (1 - own)).alias("backoff")
+        )
+
+    def loss(self, count: str) -> Column:
+        """What is taken off a pair's count."""
+        return F.coalesce(F.get(F.array(*map(F.lit, self.lost)), F.col(count).cast("int") - 1), F.lit(LARGE))
+
+
+def attached(docs: DataFrame, sums: DataFrame, model: Model, text_column: str) -> DataFrame:
+    """``docs`` without the text, with the scores in ``sums``, which are totals over all copies of a text."""
+    key = max(docs.columns, key=len) + "_"  # longer than any other name, so it clashes with none
+    kept = [c for c in docs.columns if c not in (text_column, *SCORES)]
+    keyed = docs.select(F.xxhash64(text_of(text_column)).alias(key), *(docs[f"`{c}`"] for c in kept))
+    each = {c: F.col(c) / F.col("copies") for c in ("n", "known", "own", "total")}
+    scores = sums.select(
+        F.col("key").alias(key),
+        F.struct(
+            each["n"].cast("long").alias("n_tokens"),
+            each["known"].cast("long").alias("n_known"),
+            F.lit(model.tokens).cast("long").alias("train_tokens"),
+            (each["own"] - each["n"] * model.unit).alias("base_score"),
+            each["total"].alias("score"),
+        ).alias(key + "_"),
+    )
+    return keyed.join(scores, key).select(*(f"`{c}`" for c in kept), f"`{key}_`.*")
+
+
 def score(docs: DataFrame, train: Column, text_column: str = "text") -> DataFrame:
-    """``docs`` without the text, with token counts, ``base_score`` and ``score``.
+    """Learn from the rows that ``train`` marks and score all rows.
 
-    ``train`` marks the rows to learn from. New columns: ``n_tokens, n_known,
-    train_tokens, base_score`` (each token by its own probability) and ``score``
-    (log10 probability of the text).
+    Returns ``docs`` without the text, with ``n_tokens, n_known, train_tokens,
+    base_score`` (each token by its own probability) and ``score`` (log10
+    probability of the text). Columns of these names are replaced.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    size, n_texts = docs.agg(F.sum(F.octet_length(text_of(text_column))), F.count("*")).first()
-    buckets = int((size or 0) // BUCKET_BYTES) + 1
+    found = learn(docs, train, text_column)
+    model = Model(found)
+    events = found.where(F.col("kind") == EVENT).groupBy("key", "history").agg(F.count("*").alias("times"))
+    unseen = events.join(model.histories, "history").groupBy("key").agg(F.sum(F.col("times") * F.col("backoff")).alias("backoff"))
+    names = ("n", "known", "copies", "unseen", "own", "seen", *RANKS)
+    texts = found.where(F.col("kind") == TEXT).groupBy("key").agg(*(F.sum(c).alias(c) for c in names))
+    # Every token but the end is the next one's history, so "seen" already lacks their counts; the start's is left.
+    start = model.histories.where(F.col("history") == int(START)).first()
+    few = sum((F.col(name) * float(np.log10(r - model.lost[r - 1])) for r, name in enumerate(RANKS, 1)), F.lit(0.0))
+    total = few + F.col("seen") - F.col("unseen") * model.unit - F.col("copies") * (start["past"] if start else 0.0)
+    sums = texts.join(unseen, "key", "left").withColumn("total", total + F.coalesce("backoff", F.lit(0.0)))
+    return attached(docs, sums, model, text_column)
+
+
+def score_with(ngrams: DataFrame, docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Score texts by stored n-gram counts: each token by its pair, or else by its history's weight and itself.
+
+    ``ngrams`` is what :func:`learn` returned, or its rows of kind ``WORD`` and
+    ``PAIR`` read back. The result has the columns of :func:`score`.
+    """
+    model = Model(ngrams)
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at, rows, learned = 0, batch["_row"].to_numpy(), batch["train"].to_numpy(dtype=bool)
+            at, keys = 0, batch["key"].to_numpy()
             for part in portions(batch["text"], PACK_CHARS):
-                yield packed(part, rows[at : at + len(part)], learned[at : at + len(part)], buckets, words, pairs)
+                word, history, sizes = tokens_of(part)
+                key = np.repeat(keys[at : at + len(part)], sizes)
+                yield pd.DataFrame({"key": key, "history": history.view(np.int64), "word": word.view(np.int64)})
                 at += len(part)
 
-    inputs = numbered.select("_row", F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text"))
-    words, pairs, rows_of_frequent = frequent(inputs, n_texts)
-    tokens = inputs.mapInPandas(pack, "bucket int, tokens binary")
-    found = written(tokens.groupBy("bucket").applyInPandas(lambda bucket: sums(bucket, words, pairs), SCHEMA), "ngrams", partition="kind")
-    found = found.unionByName(docs.sparkSession.createDataFrame(rows_of_frequent, SCHEMA))
-
-    n, v = found.where(F.col("kind") == EVENT + 1).agg(F.sum("n"), F.sum("known")).first()
-    n, v = n or 0, v or 0
-    types = found.where(F.col("kind") == HISTORY).agg(*(F.sum(r) for r in RANKS)).first()
-    # Pairs with exactly one more than KEPT are not told apart from larger ones: take the trend of the last two.
-    counts = [t or 0 for t in types]
-    counts[KEPT] = min(counts[KEPT], counts[KEPT - 1] ** 2 / counts[KEPT - 2] if counts[KEPT - 2] else 0)
-    d = discounts(counts)
-    freed = sum((F.col(f"r{r}") * (r * (1 - d[r - 1])) for r in range(1, KEPT + 1)), F.col(f"r{KEPT + 1}") * LARGE)
-
-    histories = (
-        found.where(F.col("kind") == HISTORY)
-        .groupBy("history")
-        .agg(*(F.sum(c).alias(c) for c in ("n", "own", *RANKS)))
-        .select("history", F.log10(freed / (1 - F.col("own") / (n + v + 1))).alias("backoff"))
+    text = text_of(text_column)
+    tokens = docs.select(F.xxhash64(text).alias("key"), text.alias("text")).mapInPandas(listed, "key long, history long, word long")
+    found = (
+        tokens.join(model.pairs.drop("known"), ["history", "word"], "left")
+        .join(model.words, "word", "left")
+        .join(model.histories, "history", "left")
     )
-    # log10(count of the history) is taken off for every token; what follows unseen gets it back.
-    events = found.where(F.col("kind") == EVENT).groupBy("key", "history").agg(F.count("*").alias("times"))
-    unseen = events.join(histories, "history").groupBy("key").agg(F.sum(F.col("times") * F.col("backoff")).alias("backoff"))
-    texts = found.where(F.col("kind") == TEXT).groupBy("key").agg(
-        *(F.sum(c).alias(f"_{c}") for c in ("n", "known", "own", "seen", "past", "total", *RANKS[:KEPT]))
-    )
-    starts = docs.where(F.coalesce(train, F.lit(False))).count()
-    ranks = sum((F.col(f"_r{r}") * float(np.log10(r * d[r - 1])) for r in range(1, KEPT + 1)), F.lit(0.0))
-    unit = float(np.log10(n + v + 1))
-    total = ranks + F.col("_seen") - F.col("_total") * unit - F.col("_past") - float(np.log10(max(1, starts)))
-    return (
-        numbered.drop(text_column)
-        .join(texts, F.col("_row") == texts["key"])
-        .drop("key")
-        .join(unseen, F.col("_row") == unseen["key"], "left")
-        .withColumns(
-            {
-                "n_tokens": F.col("_n"),
-                "n_known": F.col("_known"),
-                "train_tokens": F.lit(n).cast("long"),
-                "base_score": F.col("_own") - F.col("_n") * unit,
-                "score": total + F.coalesce("backoff", F.lit(0.0)),
-            }
-        )
-        .select(*(c for c in docs.columns if c != text_column), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    own = F.log10(F.coalesce("count", F.lit(0)) + 1)
+    pair = F.log10(F.col("together") - model.loss("together")) - F.col("past")
+    backed_off = F.coalesce(F.col("backoff") - F.col("past"), F.lit(0.0)) + own - model.unit
+    sums = found.groupBy("key").agg(
+        F.count("*").alias("n"),
+        F.count("count").alias("known"),
+        F.count_if(F.col("word") == int(END)).alias("copies"),
+        F.sum(own).alias("own"),
+        F.sum(F.coalesce(pair, backed_off)).alias("total"),
     )
+    return attached(docs, sums, model, text_column)
