@@ -46,6 +46,7 @@ END, START = np.uint64(1), np.uint64(2)
 LOW = 48
 BUCKET_BYTES = 12 << 20  # text behind one bucket
 PACK_CHARS = 8_000_000
+FRAME_ROWS = 100_000
 KEPT = 5  # the highest count that Good-Turing discounts
 LARGE = 0.5  # what larger counts lose
 SHARE = 2000  # words and pairs with at least one in so many tokens are counted beforehand
@@ -110,26 +111,26 @@ def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int,
     return pd.DataFrame(out, columns=["bucket", "tokens"])
 
 
-def rows_of(kind: int, **columns: np.ndarray) -> pd.DataFrame:
-    """Rows of one kind for the written table."""
-    n = len(columns["key"])
-    longs = {c: np.asarray(columns.get(c, np.zeros(n))).astype(np.int64) for c in LONGS}
-    return pd.DataFrame({"kind": np.full(n, kind, np.int32), **longs, **{c: columns.get(c, np.zeros(n)) for c in ("own", "seen")}})
+def rows_of(kind: int, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Rows of one kind for the written table, in one or more frames of at most ``FRAME_ROWS``."""
+    for at in range(0, max(1, len(columns["key"])), FRAME_ROWS):
+        part = {c: v[at : at + FRAME_ROWS] for c, v in columns.items()}
+        none = np.zeros(len(part["key"]))
+        longs = {c: part.get(c, none).astype(np.int64) for c in LONGS}
+        yield pd.DataFrame({"kind": np.full(len(none), kind, np.int32), **longs, **{c: part.get(c, none) for c in ("own", "seen")}})
 
 
-def ngram_rows(word: np.ndarray, count: np.ndarray, history: np.ndarray, follower: np.ndarray, pair_count: np.ndarray, follower_count: np.ndarray) -> list[pd.DataFrame]:
+def ngram_rows(word: np.ndarray, count: np.ndarray, history: np.ndarray, follower: np.ndarray, pair_count: np.ndarray, follower_count: np.ndarray) -> Iterator[pd.DataFrame]:
     """Counts of the words and pairs that occur in training; a pair also has the count of its last word."""
     w, p = count > 0, pair_count > 0
-    return [
-        rows_of(WORD, key=word[w], n=count[w]),
-        rows_of(PAIR, key=follower[p], history=history[p], n=pair_count[p], known=follower_count[p]),
-    ]
+    yield from rows_of(WORD, key=word[w], n=count[w])
+    yield from rows_of(PAIR, key=follower[p], history=history[p], n=pair_count[p], known=follower_count[p])
 
 
-def sums(bucket: pd.DataFrame, words: Counted, pairs: Counted) -> pd.DataFrame:
+def sums(bucket: Iterator[pd.DataFrame], words: Counted, pairs: Counted) -> Iterator[pd.DataFrame]:
     """N-gram counts of one bucket's tokens, sums per text, and pairs of texts that training never saw."""
     token, history, text, train = [], [], [], []
-    for raw in bucket["tokens"]:
+    for raw in (raw for part in bucket for raw in part["tokens"]):
         own, runs, low, high, at, rows, learned = pickle.loads(raw)
         token.append(np.repeat(own, runs))
         history.append(low.astype(np.int64) | high.astype(np.int64) << 32)
@@ -147,16 +148,16 @@ def sums(bucket: pd.DataFrame, words: Counted, pairs: Counted) -> pd.DataFrame:
     pair_count = np.where(frequent_pair, pairs.counts[at], np.add.reduceat(train.astype(np.int64), first_pair))
     c, c2 = count[np.cumsum(new_token) - 1], pair_count[np.cumsum(new_pair) - 1]
 
+    alone, alone_pair = first_token[~frequent], first_pair[~frequent_pair]
+    yield from ngram_rows(token[alone], c[alone], history[alone_pair], token[alone_pair], c2[alone_pair], c[alone_pair])
+    yield from rows_of(EVENT, key=text[c2 == 0], history=history[c2 == 0])
+
     own, past = np.log10(c + 1.0), np.where((token != END) & (c > 0), np.log10(np.maximum(c, 1)), 0.0)
     seen = np.where(c2 > KEPT, np.log10(np.maximum(c2 - LARGE, 0.5)), np.where(c2 == 0, own, 0.0)) - past
     keys, at = np.unique(text, return_inverse=True)
     parts = {"n": c >= 0, "known": c > 0, "copies": token == END, "unseen": c2 == 0, "own": own, "seen": seen}
     parts |= {name: c2 == r for r, name in enumerate(RANKS, 1)}
-    texts = rows_of(TEXT, key=keys, **{k: np.bincount(at, v, len(keys)) for k, v in parts.items()})
-    events = rows_of(EVENT, key=text[c2 == 0], history=history[c2 == 0])
-    alone, alone_pair = first_token[~frequent], first_pair[~frequent_pair]
-    ngrams = ngram_rows(token[alone], c[alone], history[alone_pair], token[alone_pair], c2[alone_pair], c[alone_pair])
-    return pd.concat([texts, events, *ngrams])
+    yield from rows_of(TEXT, key=keys, **{k: np.bincount(at, v, len(keys)) for k, v in parts.items()})
 
 
 def frequent(inputs: DataFrame, n_texts: int) -> tuple[Counted, Counted, pd.DataFrame]:
@@ -217,7 +218,11 @@ def learn(docs: DataFrame, train: Column, text_column: str = "text") -> DataFram
                 at += len(part)
 
     tokens = inputs.mapInPandas(pack, "bucket int, tokens binary")
-    found = tokens.groupBy("bucket").applyInPandas(lambda bucket: sums(bucket, words, pairs), SCHEMA)
+
+    def summed(bucket: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from sums(bucket, words, pairs)
+
+    found = tokens.groupBy("bucket").applyInPandas(summed, SCHEMA)
     return written(found.unionByName(docs.sparkSession.createDataFrame(known, SCHEMA)), "ngrams", partition="kind")
 
 
