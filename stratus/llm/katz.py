@@ -44,7 +44,7 @@ from .token_counts import portions
 
 END, START = np.uint64(1), np.uint64(2)
 LOW = 48
-BUCKET_BYTES = 12 << 20  # text behind one bucket
+BUCKET_BYTES = 6 << 20  # text behind one bucket
 PACK_CHARS = 8_000_000
 FRAME_ROWS = 100_000
 KEPT = 5  # the highest count that Good-Turing discounts
