@@ -169,8 +169,10 @@ def test_sketches_miss_no_more_pairs_than_bands(spark):
     missed_by_bands = (1 - j**near_duplicates.ROWS) ** near_duplicates.BANDS
     most = int(np.argmax(1 - differing.cumsum() <= missed_by_bands))
     sketch = np.packbits(np.arange(bits) < most).view(np.int64).tolist()
-    df = spark.createDataFrame([([0] * len(sketch), sketch)], "a array<long>, b array<long>")
-    assert df.select(near_duplicates.alike(F.col("a"), F.col("b"), j)).first()[0]
+    none, side = [0] * len(sketch), "struct<n_shingles: long, parity: array<long>, sketch: array<long>>"
+    df = spark.createDataFrame([((near_duplicates.SHORT, none, none), (near_duplicates.SHORT, none, sketch))], f"a {side}, b {side}")
+    _, long_texts = near_duplicates.alike("a", "b", j)
+    assert df.select(long_texts).first()[0]
 
 
 def test_different_texts_with_one_id_or_none_all_stay(spark):
