@@ -1,233 +1,56 @@
-"""Katz backoff language model over words: learn n-gram counts, score texts.
+"""Katz backoff language model over words: learn n-gram counts of orders 1 to 3, score texts.
 
-The probability of a word after another is its discounted share of what
-followed there in training. Counts up to five are discounted by Good-Turing,
+The probability of a word after the two before it is its discounted share of
+what followed them in training. Counts up to five are discounted by Good-Turing,
 larger ones by half a count. The mass this frees goes to words that never
-followed, in proportion to their own probability, with a weight per history
-that makes each distribution sum to exactly one. A word's own probability is
-``(count + 1) / (N + V + 1)``, so a word never seen has one too.
-
-:func:`score` learns from some texts and scores all of them. :func:`learn`
-returns the written table behind it, partitioned by ``kind``. Its rows of kind
-``WORD`` and ``PAIR`` are the n-gram counts, and they are the whole model:
-:func:`score_with` scores any other texts from them, also in a later session.
-
-Tokens are the words of a text, with A-Z in lower case, and one end. In
-:func:`learn` each token travels once, packed with its history and text, to the
-bucket of its hash. There all its occurrences meet, so counts and the log terms
-of texts come out together.
-
-A word that makes up more than one in ``SHARE`` tokens would overfill its
-bucket. A sample of texts names such words and pairs, and one pass over all
-training texts counts them exactly. With its count known, a frequent word is
-dealt to buckets by pair, and a frequent pair goes anywhere. The sample only
-decides where tokens go, never a count or a score.
-
-NULL and empty texts are a single end. Equal texts get equal scores, and each of
-them counts in training. Texts and words are told apart by 64-bit hashes,
-histories by 48 bits of them.
+followed, in proportion to their probability after one word less, with a weight
+per history that makes each distribution sum to exactly one. At the end of this
+chain a word's own probability is ``(count + 1) / (N + V + 1)``, so a word never
+seen has one too.
+
+:func:`learn` writes the model as one table, partitioned by ``part``: counts and
+log10 probabilities of n-grams in ``grams_1`` to ``grams_3``, log10 backoff
+weights of histories in ``weights_2`` and ``weights_3``. :func:`score_with` joins
+the tokens of any texts to it, from the highest order down, also in a later
+session. Everything is a Spark aggregation or join, so what doesn't fit in
+memory spills, and frequent words are summed before they are shuffled or split
+by adaptive execution.
+
+Tokens are the words of a text, with A-Z in lower case, and one end. NULL and
+empty texts are a single end. Equal texts get equal scores, and each of them
+counts in training. Texts and words are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-import pickle
-from collections.abc import Iterator
+import string
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import ascii_words, text_of, written
-from .near_duplicates import HASHES, MIX
-from .token_counts import portions
+from .common import text_of, words, written
 
-END, START = np.uint64(1), np.uint64(2)
-LOW = 48
-BUCKET_BYTES = 6 << 20  # text behind one bucket
-PACK_CHARS = 8_000_000
-FRAME_ROWS = 100_000
+END, START = 1, 2
+# A token and the two before it; an n-gram is made of the last n of these columns.
+RUN = ["second_last", "last", "word"]
 KEPT = 5  # the highest count that Good-Turing discounts
 LARGE = 0.5  # what larger counts lose
-SHARE = 2000  # words and pairs with at least one in so many tokens are counted beforehand
-SAMPLE_TEXTS = 2000
-EVENT, TEXT, WORD, PAIR = -1, 0, 1, 2
-RANKS = [f"r{r}" for r in range(1, KEPT + 1)]
-LONGS = ["key", "history", "n", "known", "copies", "unseen", *RANKS]
-SCHEMA = "kind int, " + "".join(f"{c} long, " for c in LONGS) + "own double, seen double"
 SCORES = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
 
-def tokens_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of some texts, the history of each, and the number of tokens per text."""
-    words = [ascii_words(t) for t in texts]
-    sizes = np.array([len(w) + 1 for w in words], dtype=np.int64)
-    token = np.full(sizes.sum(), END)
-    last = np.cumsum(sizes) - 1
-    inner = np.ones(len(token), bool)
-    inner[last] = False
-    token[inner] = np.fromiter((HASHES[w] for ws in words for w in ws), np.uint64, inner.sum())
-    history = np.append(START, token[:-1])
-    history[last[:-1] + 1] = START
-    return token, history & np.uint64((1 << LOW) - 1), sizes
-
-
-def pair_of(history: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """One hash for a history and the token after it."""
-    return (token ^ (history * MIX)) * MIX
-
-
-class Counted:
-    """A few keys with their exact counts in training."""
-
-    def __init__(self, keys: np.ndarray):
-        self.keys = np.unique(keys)
-        self.counts = np.zeros(len(self.keys), np.int64)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each key is one of these, and its place if so."""
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return self.keys[at] == keys, at
-
-
-def packed(texts: list[str], rows: np.ndarray, train: np.ndarray, buckets: int, words: Counted, pairs: Counted) -> pd.DataFrame:
-    """The tokens of some texts by bucket: runs of equal tokens, their histories and texts."""
-    token, history, sizes = tokens_of(texts)
-    pair = pair_of(history, token)
-    key = np.where(words.find(token)[0], pair, token) >> np.uint64(20)
-    key = np.where(pairs.find(pair)[0], np.arange(len(token), dtype=np.uint64), key)
-    bucket = key % np.uint64(buckets)
-    order = np.lexsort((token, bucket))
-    text = np.repeat(np.arange(len(texts), dtype=np.uint32), sizes)
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    out = []
-    for b in range(buckets):
-        at = order[cuts[b] : cuts[b + 1]]
-        if len(at):
-            own, runs = np.unique(token[at], return_counts=True)
-            h = history[at]
-            parts = (own, runs.astype(np.uint32), h.astype(np.uint32), (h >> np.uint64(32)).astype(np.uint16), text[at].astype(np.uint16 if len(texts) < 1 << 16 else np.uint32), rows, train)
-            out.append((b, pickle.dumps(parts, protocol=5)))
-    return pd.DataFrame(out, columns=["bucket", "tokens"])
-
-
-def rows_of(kind: int, **columns: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Rows of one kind for the written table, in one or more frames of at most ``FRAME_ROWS``."""
-    for at in range(0, max(1, len(columns["key"])), FRAME_ROWS):
-        part = {c: v[at : at + FRAME_ROWS] for c, v in columns.items()}
-        none = np.zeros(len(part["key"]))
-        longs = {c: part.get(c, none).astype(np.int64) for c in LONGS}
-        yield pd.DataFrame({"kind": np.full(len(none), kind, np.int32), **longs, **{c: part.get(c, none) for c in ("own", "seen")}})
-
-
-def ngram_rows(word: np.ndarray, count: np.ndarray, history: np.ndarray, follower: np.ndarray, pair_count: np.ndarray, follower_count: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Counts of the words and pairs that occur in training; a pair also has the count of its last word."""
-    w, p = count > 0, pair_count > 0
-    yield from rows_of(WORD, key=word[w], n=count[w])
-    yield from rows_of(PAIR, key=follower[p], history=history[p], n=pair_count[p], known=follower_count[p])
-
-
-def sums(bucket: Iterator[pd.DataFrame], words: Counted, pairs: Counted) -> Iterator[pd.DataFrame]:
-    """N-gram counts of one bucket's tokens, sums per text, and pairs of texts that training never saw."""
-    token, history, text, train = [], [], [], []
-    for raw in (raw for part in bucket for raw in part["tokens"]):
-        own, runs, low, high, at, rows, learned = pickle.loads(raw)
-        token.append(np.repeat(own, runs))
-        history.append(low.astype(np.int64) | high.astype(np.int64) << 32)
-        text.append(rows[at])
-        train.append(learned[at])
-    token, history, text, train = map(np.concatenate, (token, history, text, train))
-    order = np.lexsort((history, token))
-    token, history, text, train = token[order], history[order], text[order], train[order]
-    new_token = np.append(True, token[1:] != token[:-1])
-    new_pair = new_token | np.append(True, history[1:] != history[:-1])
-    first_token, first_pair = np.flatnonzero(new_token), np.flatnonzero(new_pair)
-    frequent, at = words.find(token[first_token])
-    count = np.where(frequent, words.counts[at], np.add.reduceat(train.astype(np.int64), first_token))
-    frequent_pair, at = pairs.find(pair_of(history[first_pair].astype(np.uint64), token[first_pair]))
-    pair_count = np.where(frequent_pair, pairs.counts[at], np.add.reduceat(train.astype(np.int64), first_pair))
-    c, c2 = count[np.cumsum(new_token) - 1], pair_count[np.cumsum(new_pair) - 1]
-
-    alone, alone_pair = first_token[~frequent], first_pair[~frequent_pair]
-    yield from ngram_rows(token[alone], c[alone], history[alone_pair], token[alone_pair], c2[alone_pair], c[alone_pair])
-    yield from rows_of(EVENT, key=text[c2 == 0], history=history[c2 == 0])
-
-    own, past = np.log10(c + 1.0), np.where((token != END) & (c > 0), np.log10(np.maximum(c, 1)), 0.0)
-    seen = np.where(c2 > KEPT, np.log10(np.maximum(c2 - LARGE, 0.5)), np.where(c2 == 0, own, 0.0)) - past
-    keys, at = np.unique(text, return_inverse=True)
-    parts = {"n": c >= 0, "known": c > 0, "copies": token == END, "unseen": c2 == 0, "own": own, "seen": seen}
-    parts |= {name: c2 == r for r, name in enumerate(RANKS, 1)}
-    yield from rows_of(TEXT, key=keys, **{k: np.bincount(at, v, len(keys)) for k, v in parts.items()})
-
-
-def frequent(inputs: DataFrame, n_texts: int) -> tuple[Counted, Counted, pd.DataFrame]:
-    """Frequent words and pairs with their exact counts, and their rows of the table.
-
-    At most ``SHARE`` of either come to the driver.
-    """
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in portions(batch["text"], PACK_CHARS):
-                token, history, _ = tokens_of(part)
-                yield pd.DataFrame({"token": token.view(np.int64), "history": history.view(np.int64)})
-
-    share = SAMPLE_TEXTS / max(n_texts, SAMPLE_TEXTS)
-    sample = inputs.where(F.rand(7) < share).select("text")
-    top = (
-        sample.mapInPandas(listed, "token long, history long").rollup("token", "history").count()
-        .orderBy(F.desc("count")).limit(2 * SHARE + 1).collect()
-    )
-    often = [r for r in top if r["token"] is not None and r["count"] * SHARE >= top[0]["count"]]
-    # The end is in every text; no text has two starts, but that pair keeps the table from being empty.
-    both = [(int(START), int(START)), *((r["history"], r["token"]) for r in often if r["history"] is not None)]
-    history, token = np.array(both, dtype=np.int64).T.copy().view(np.uint64)
-    single = np.array([int(END), *(r["token"] for r in often if r["history"] is None)], dtype=np.int64).view(np.uint64)
-    words, pairs = Counted(np.append(single, token)), Counted(pair_of(history, token))
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = [np.zeros(len(words.keys), np.int64), np.zeros(len(pairs.keys), np.int64)]
-        for batch in batches:
-            for part in portions(batch["text"], PACK_CHARS):
-                token, history, _ = tokens_of(part)
-                for table, keys, total in zip((words, pairs), (token, pair_of(history, token)), n, strict=True):
-                    found, at = table.find(keys)
-                    total += np.bincount(at[found], minlength=len(total))
-        for kind, total in enumerate(n):
-            yield pd.DataFrame({"kind": kind, "at": np.arange(len(total)), "n": total})
-
-    for r in inputs.where("train").select("text").mapInPandas(counted, "kind int, at int, n long").groupBy("kind", "at").agg(F.sum("n")).collect():
-        (words, pairs)[r[0]].counts[r[1]] = r[2]
-    c2, c = pairs.counts[pairs.find(pair_of(history, token))[1]], words.counts[words.find(token)[1]]
-    return words, pairs, pd.concat(ngram_rows(words.keys, words.counts, history, token, c2, c))
-
-
-def learn(docs: DataFrame, train: Column, text_column: str = "text") -> DataFrame:
-    """Count the n-grams of the rows that ``train`` marks, and write them with sums for every text."""
+def tokens_of(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """One row per token: ``key``, a hash of its text, and the token with the two before it."""
     text = text_of(text_column)
-    size, n_texts = docs.agg(F.sum(F.octet_length(text)), F.count("*")).first()
-    buckets = int((size or 0) // BUCKET_BYTES) + 1
-    inputs = docs.select(F.xxhash64(text).alias("key"), F.coalesce(train, F.lit(False)).alias("train"), text.alias("text"))
-    words, pairs, known = frequent(inputs, n_texts)
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at, keys, learned = 0, batch["key"].to_numpy(), batch["train"].to_numpy(dtype=bool)
-            for part in portions(batch["text"], PACK_CHARS):
-                yield packed(part, keys[at : at + len(part)], learned[at : at + len(part)], buckets, words, pairs)
-                at += len(part)
-
-    tokens = inputs.mapInPandas(pack, "bucket int, tokens binary")
-
-    def summed(bucket: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from sums(bucket, words, pairs)
-
-    found = tokens.groupBy("bucket").applyInPandas(summed, SCHEMA)
-    return written(found.unionByName(docs.sparkSession.createDataFrame(known, SCHEMA)), "ngrams", partition="kind")
+    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    hashed = F.transform(words(lower), lambda w: F.xxhash64(w))
+    ends = [F.array(*(F.lit(t).cast("long") for t in tokens)) for tokens in ([START, START], [END])]
+    runs = docs.select(F.xxhash64(text).alias("key"), F.concat(ends[0], hashed, ends[1]).alias("run"))
+    shifted = [F.slice("run", k + 1, F.size("run") - 2) for k in range(3)]
+    return runs.select("key", F.inline(F.arrays_zip(*shifted))).toDF("key", *RUN)
 
 
 def discounts(types: dict[int, int]) -> list[float]:
-    """What pairs with counts 1 to KEPT lose by Good-Turing, from how many pairs have each count.
+    """What n-grams with counts 1 to KEPT lose by Good-Turing, from how many n-grams have each count.
 
     Where the counts of counts give no factor between 0 and 1, half a count is lost.
     """
@@ -241,40 +64,107 @@ def discounts(types: dict[int, int]) -> list[float]:
     return out
 
 
-class Model:
-    """Discounts and backoff weights that follow from a table of n-gram counts."""
+def lost(grams: DataFrame) -> Column:
+    """What is taken off the count ``n`` of each of these n-grams."""
+    few = grams.where(F.col("n") <= KEPT + 1).groupBy("n").count().collect()
+    small = discounts({r["n"]: r["count"] for r in few})
+    return F.coalesce(F.get(F.array(*map(F.lit, small)), F.col("n").cast("int") - 1), F.lit(LARGE))
+
+
+def totals(single: DataFrame) -> tuple[int, Column]:
+    """Number of training tokens, and log10 of what a word's count is divided by."""
+    n, distinct = single.agg(F.sum("n"), F.count("*")).first()
+    return n or 0, F.log10(F.lit((n or 0) + distinct + 1))
+
+
+def learn(docs: DataFrame, train: Column, text_column: str = "text") -> DataFrame:
+    """Count the n-grams of the rows that ``train`` marks, and write probabilities and backoff weights.
 
-    def __init__(self, ngrams: DataFrame):
-        self.words = ngrams.where(F.col("kind") == WORD).select(F.col("key").alias("word"), F.col("n").alias("count"))
-        self.pairs = ngrams.where(F.col("kind") == PAIR).select("history", F.col("key").alias("word"), F.col("n").alias("together"), "known")
-        n, v = self.words.agg(F.sum("count"), F.count("*")).first()
-        self.tokens, self.unit = n or 0, float(np.log10((n or 0) + v + 1))
-        few = self.pairs.where(F.col("together") <= KEPT + 1).groupBy("together").count()
-        self.lost = discounts({r["together"]: r["count"] for r in few.collect()})
-        own = F.sum(F.col("known") + 1) / (self.tokens + v + 1)
-        # Both are parts of the history's count: a probability is the difference of two logarithms.
-        self.histories = self.pairs.groupBy("history").agg(
-            F.log10(F.sum("together")).alias("past"), F.log10(F.sum(self.loss("together")) / (1 - own)).alias("backoff")
+    ``n`` is an n-gram's count, ``n_word`` that of its last word, ``log_p`` its
+    log10 probability; ``weight`` is a history's log10 backoff weight.
+    """
+    counts = {3: written(tokens_of(docs.where(train), text_column).groupBy(*RUN).agg(F.count("*").alias("n")), "triples")}
+    for order in (2, 1):
+        counts[order] = written(counts[order + 1].groupBy(*RUN[-order:]).agg(F.sum("n").alias("n")), f"{order}-grams")
+    _, unit = totals(counts[1])
+    shorter = counts[1].select("word", "n", F.col("n").alias("n_word"), (F.log10(F.col("n") + 1) - unit).alias("log_p"))
+    parts = [shorter.withColumn("part", F.lit("grams_1"))]
+    for order in (2, 3):
+        gram = RUN[-order:]
+        history, ending = gram[:-1], gram[1:]
+        loss = lost(counts[order])
+        known = counts[order].join(shorter.select(*ending, "n_word", F.col("log_p").alias("shorter_p")), ending)
+        after = written(
+            known.groupBy(*history).agg(
+                F.log10(F.sum("n")).alias("past"),
+                F.log10(F.sum(loss) / F.sum("n") / (1 - F.sum(F.pow(F.lit(10.0), "shorter_p")))).alias("weight"),
+            ),
+            "histories",
         )
+        found = known.join(after, history).select(*gram, "n", "n_word", (F.log10(F.col("n") - loss) - F.col("past")).alias("log_p"))
+        shorter = written(found, "probabilities") if order < 3 else found
+        parts += [shorter.withColumn("part", F.lit(f"grams_{order}"))]
+        parts += [after.drop("past").withColumn("part", F.lit(f"weights_{order}"))]
+    model = parts[0]
+    for part in parts[1:]:
+        model = model.unionByName(part, allowMissingColumns=True)
+    return written(model, "language-model", partition="part")
 
-    def loss(self, count: str) -> Column:
-        """What is taken off a pair's count."""
-        return F.coalesce(F.get(F.array(*map(F.lit, self.lost)), F.col(count).cast("int") - 1), F.lit(LARGE))
 
+def score_with(model: DataFrame, docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """Score texts by a model that :func:`learn` returned, or its table read back.
+
+    Returns ``docs`` without the text, with ``n_tokens, n_known, train_tokens,
+    base_score`` (each token by its own probability) and ``score`` (log10
+    probability of the text). Columns of these names are replaced.
+    """
+    part = lambda name, *columns: model.where(F.col("part") == name).select(*columns)
+    single = part("grams_1", "word", F.col("n"))
+    train_tokens, unit = totals(single)
+
+    # Tokens whose triple is known are summed by text; the others keep their words for the next orders.
+    found = tokens_of(docs, text_column).join(part("grams_3", *RUN, "n_word", "log_p"), RUN, "left")
+    left = [F.when(F.col("log_p").isNull(), F.col(c)).alias(c) for c in RUN]
+    summed = found.groupBy("key", *left).agg(
+        F.count("*").alias("times"),
+        F.count_if(F.col("word") == END).alias("copies"),
+        F.sum(F.log10(F.col("n_word") + 1)).alias("own"),
+        F.sum("log_p").alias("total"),
+    )
+    summed = written(summed, "triples-found")
+    known = summed.where("word IS NULL").select("key", "times", F.col("times").alias("known"), "copies", "own", "total")
+
+    backed_off = (
+        summed.where("word IS NOT NULL").drop("own", "total")
+        .join(part("weights_3", *RUN[:2], F.col("weight").alias("weight_3")), RUN[:2], "left")
+        .join(part("grams_2", *RUN[1:], "log_p"), RUN[1:], "left")
+        .join(part("weights_2", "last", F.col("weight").alias("weight_2")), "last", "left")
+        .join(single, "word", "left")
+    )
+    own = F.log10(F.coalesce("n", F.lit(0)) + 1)
+    pair = F.coalesce("log_p", F.coalesce("weight_2", F.lit(0.0)) + own - unit)
+    rest = backed_off.select(
+        "key",
+        "times",
+        F.when(F.col("n").isNull(), 0).otherwise(F.col("times")).alias("known"),
+        "copies",
+        (F.col("times") * own).alias("own"),
+        (F.col("times") * (F.coalesce("weight_3", F.lit(0.0)) + pair)).alias("total"),
+    )
+    sums = known.unionByName(rest).groupBy("key").agg(*(F.sum(c).alias(c) for c in known.columns[1:]))
 
-def attached(docs: DataFrame, sums: DataFrame, model: Model, text_column: str) -> DataFrame:
-    """``docs`` without the text, with the scores in ``sums``, which are totals over all copies of a text."""
+    # The sums are totals over all copies of a text.
     key = max(docs.columns, key=len) + "_"  # longer than any other name, so it clashes with none
     kept = [c for c in docs.columns if c not in (text_column, *SCORES)]
     keyed = docs.select(F.xxhash64(text_of(text_column)).alias(key), *(docs[f"`{c}`"] for c in kept))
-    each = {c: F.col(c) / F.col("copies") for c in ("n", "known", "own", "total")}
+    each = {c: F.col(c) / F.col("copies") for c in ("times", "known", "own", "total")}
     scores = sums.select(
         F.col("key").alias(key),
         F.struct(
-            each["n"].cast("long").alias("n_tokens"),
+            each["times"].cast("long").alias("n_tokens"),
             each["known"].cast("long").alias("n_known"),
-            F.lit(model.tokens).cast("long").alias("train_tokens"),
-            (each["own"] - each["n"] * model.unit).alias("base_score"),
+            F.lit(train_tokens).cast("long").alias("train_tokens"),
+            (each["own"] - each["times"] * unit).alias("base_score"),
             each["total"].alias("score"),
         ).alias(key + "_"),
     )
@@ -282,58 +172,5 @@ def attached(docs: DataFrame, sums: DataFrame, model: Model, text_column: str) -
 
 
 def score(docs: DataFrame, train: Column, text_column: str = "text") -> DataFrame:
-    """Learn from the rows that ``train`` marks and score all rows.
-
-    Returns ``docs`` without the text, with ``n_tokens, n_known, train_tokens,
-    base_score`` (each token by its own probability) and ``score`` (log10
-    probability of the text). Columns of these names are replaced.
-    """
-    found = learn(docs, train, text_column)
-    model = Model(found)
-    events = found.where(F.col("kind") == EVENT).groupBy("key", "history").agg(F.count("*").alias("times"))
-    unseen = events.join(model.histories, "history").groupBy("key").agg(F.sum(F.col("times") * F.col("backoff")).alias("backoff"))
-    names = ("n", "known", "copies", "unseen", "own", "seen", *RANKS)
-    texts = found.where(F.col("kind") == TEXT).groupBy("key").agg(*(F.sum(c).alias(c) for c in names))
-    # Every token but the end is the next one's history, so "seen" already lacks their counts; the start's is left.
-    start = model.histories.where(F.col("history") == int(START)).first()
-    few = sum((F.col(name) * float(np.log10(r - model.lost[r - 1])) for r, name in enumerate(RANKS, 1)), F.lit(0.0))
-    total = few + F.col("seen") - F.col("unseen") * model.unit - F.col("copies") * (start["past"] if start else 0.0)
-    sums = texts.join(unseen, "key", "left").withColumn("total", total + F.coalesce("backoff", F.lit(0.0)))
-    return attached(docs, sums, model, text_column)
-
-
-def score_with(ngrams: DataFrame, docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """Score texts by stored n-gram counts: each token by its pair, or else by its history's weight and itself.
-
-    ``ngrams`` is what :func:`learn` returned, or its rows of kind ``WORD`` and
-    ``PAIR`` read back. The result has the columns of :func:`score`.
-    """
-    model = Model(ngrams)
-
-    def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at, keys = 0, batch["key"].to_numpy()
-            for part in portions(batch["text"], PACK_CHARS):
-                word, history, sizes = tokens_of(part)
-                key = np.repeat(keys[at : at + len(part)], sizes)
-                yield pd.DataFrame({"key": key, "history": history.view(np.int64), "word": word.view(np.int64)})
-                at += len(part)
-
-    text = text_of(text_column)
-    tokens = docs.select(F.xxhash64(text).alias("key"), text.alias("text")).mapInPandas(listed, "key long, history long, word long")
-    found = (
-        tokens.join(model.pairs.drop("known"), ["history", "word"], "left")
-        .join(model.words, "word", "left")
-        .join(model.histories, "history", "left")
-    )
-    own = F.log10(F.coalesce("count", F.lit(0)) + 1)
-    pair = F.log10(F.col("together") - model.loss("together")) - F.col("past")
-    backed_off = F.coalesce(F.col("backoff") - F.col("past"), F.lit(0.0)) + own - model.unit
-    sums = found.groupBy("key").agg(
-        F.count("*").alias("n"),
-        F.count("count").alias("known"),
-        F.count_if(F.col("word") == int(END)).alias("copies"),
-        F.sum(own).alias("own"),
-        F.sum(F.coalesce(pair, backed_off)).alias("total"),
-    )
-    return attached(docs, sums, model, text_column)
+    """Learn from the rows that ``train`` marks and score all rows, as :func:`score_with` does."""
+    return score_with(learn(docs, train, text_column), docs, text_column)

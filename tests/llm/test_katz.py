@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -12,40 +13,47 @@ from stratus.llm import katz
 
 
 def plain_model(texts):
-    """Katz backoff over word pairs, written out: returns functions for a text's base score and score."""
-    runs = [["<start>", *(t or "").lower().split(), "<end>"] for t in texts]
-    words = Counter(w for run in runs for w in run[1:])
-    pairs = Counter(p for run in runs for p in zip(run, run[1:]))
+    """Katz backoff over up to three words, written out: returns the probability and a function for a text's scores."""
+    tokens = lambda text: ["<start>", "<start>", *(text or "").lower().split(), "<end>"]
+    runs = [tokens(t) for t in texts]
+    counts = {k: Counter(tuple(run[i - k + 1 : i + 1]) for run in runs for i in range(2, len(run))) for k in (1, 2, 3)}
     after = defaultdict(dict)
-    for (h, w), n in pairs.items():
-        after[h][w] = n
-    size = sum(words.values()) + len(words) + 1
-    seen = Counter(pairs.values())
-    rest = 6 * seen[6] / seen[1]
-
-    def kept(n):
+    for k in (2, 3):
+        for gram, n in counts[k].items():
+            after[gram[:-1]][gram[-1]] = n
+    size = sum(counts[1].values()) + len(counts[1]) + 1
+
+    def kept(order, n):
+        seen = Counter(counts[order].values())
+        rest = 6 * seen[6] / seen[1]
         if n > 5:
             return n - 0.5
         d = ((n + 1) * seen[n + 1] / (n * seen[n]) - rest) / (1 - rest) if seen[n] and rest < 1 else 1
         return n * d if 0 < d < 1 else n - 0.5
 
-    def own(w):
-        return (words[w] + 1) / size
-
-    def probability(h, w):
-        if h not in after:
-            return own(w)
-        total = sum(after[h].values())
-        if w in after[h]:
-            return kept(after[h][w]) / total
-        freed = sum(n - kept(n) for n in after[h].values()) / total
-        return freed / (1 - sum(map(own, after[h]))) * own(w)
+    @cache
+    def probability(history, w):
+        if not history:
+            return (counts[1][w,] + 1) / size
+        if history not in after:
+            return probability(history[1:], w)
+        total, order = sum(after[history].values()), len(history) + 1
+        if w in after[history]:
+            return kept(order, after[history][w]) / total
+        return weight(history) * probability(history[1:], w)
+
+    @cache
+    def weight(history):
+        total, order = sum(after[history].values()), len(history) + 1
+        freed = sum(n - kept(order, n) for n in after[history].values()) / total
+        return freed / (1 - sum(probability(history[1:], v) for v in after[history]))
 
     def scores(text):
-        run = ["<start>", *(text or "").lower().split(), "<end>"]
-        return sum(np.log10(own(w)) for w in run[1:]), sum(np.log10(probability(*p)) for p in zip(run, run[1:]))
+        run = tokens(text)
+        own = sum(np.log10(probability((), w)) for w in run[2:])
+        return own, sum(np.log10(probability(tuple(run[i - 2 : i]), run[i])) for i in range(2, len(run)))
 
-    return scores
+    return probability, scores
 
 
 @pytest.fixture(scope="module")
@@ -56,11 +64,10 @@ def texts():
     return [*made, *made[:3], *made[:3], None, "", "  ", "never seen W1 w2", "w1 " * 5000]
 
 
-def test_scores_equal_a_plain_calculation(spark, texts, monkeypatch):
-    monkeypatch.setattr(katz, "BUCKET_BYTES", 2000)
+def test_scores_equal_a_plain_calculation(spark, texts):
     rows = [(i, i % 5 > 0 and i < 128, t, 1.0, 2) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "id int, t boolean, text string, backoff double, n_tokens int")
-    plain = plain_model([r[2] for r in rows if r[1]])
+    _, plain = plain_model([r[2] for r in rows if r[1]])
     found = katz.score(df, F.col("t"))
     assert found.columns == ["id", "t", "backoff", *katz.SCORES]
     got = {r.id: r for r in found.collect()}
@@ -70,13 +77,19 @@ def test_scores_equal_a_plain_calculation(spark, texts, monkeypatch):
         assert (got[i].base_score, got[i].score) == pytest.approx(plain(text))
 
 
-def test_stored_counts_score_other_texts(spark, texts, tmp_path):
+def test_every_distribution_sums_to_one(texts):
+    probability, _ = plain_model(texts)
+    vocabulary = {w for t in texts for w in (t or "").lower().split()} | {"<end>", "a word never seen"}
+    for history in [(), ("w1",), ("w1", "w1"), ("<start>", "<start>"), ("w2", "w60"), ("unseen", "w1")]:
+        assert sum(probability(history, w) for w in vocabulary) == pytest.approx(1)
+
+
+def test_stored_model_scores_other_texts(spark, texts, tmp_path):
     learned = spark.createDataFrame([(t,) for t in texts[:100]], "text string")
-    counts = katz.learn(learned, F.lit(True)).where(F.col("kind").isin(katz.WORD, katz.PAIR))
-    counts.write.partitionBy("kind").parquet(str(tmp_path / "ngrams"))
-    plain = plain_model(texts[:100])
+    katz.learn(learned, F.lit(True)).write.partitionBy("part").parquet(str(tmp_path / "model"))
+    _, plain = plain_model(texts[:100])
     others = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    got = katz.score_with(spark.read.parquet(str(tmp_path / "ngrams")), others).collect()
+    got = katz.score_with(spark.read.parquet(str(tmp_path / "model")), others).collect()
     assert len(got) == len(texts)
     for r in got:
         assert (r.base_score, r.score) == pytest.approx(plain(texts[r.id]))

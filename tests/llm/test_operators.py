@@ -194,23 +194,6 @@ def test_embedding_links(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in range(90, 94))
 
 
-def test_backoff_distribution_sums_to_one(spark):
-    texts = ["a b a c", "a b b", "c b a b", "b", "a b"]
-    counts = {"a": 5, "b": 7, "c": 2}
-    rows = [(i, True, t) for i, t in enumerate(texts)] + [(10, False, ""), (11, False, "never")]
-    rows += [(20 + i, False, w) for i, w in enumerate(counts)] + [(30 + i, False, f"never {w}") for i, w in enumerate(counts)]
-    found = katz.score(spark.createDataFrame(rows, "id int, t boolean, text string"), F.col("t")).collect()
-    p = {r.id: 10**r.score for r in found}
-    # After a word never seen in training, every word has its plain probability.
-    size = sum(counts.values()) + len(texts) + len(counts) + 1 + 1
-    never = p[11] / ((len(texts) + 1) / size)
-    total = p[10] + never
-    for i, n in enumerate(counts.values()):
-        end = p[30 + i] / (never * (n + 1) / size)
-        total += p[20 + i] / end
-    assert total == pytest.approx(1)
-
-
 def test_toxicity_tells_unseen_texts_apart():
     rng = np.random.default_rng(0)
     # Invented texts: some hold one of two rude words.
@@ -223,21 +206,17 @@ def test_toxicity_tells_unseen_texts_apart():
     assert len(model(["", "a"])) == 2
 
 
-def test_frequent_words_are_dealt_out_without_changing_scores(spark, monkeypatch):
+def test_base_scores_with_a_word_that_makes_up_half_of_all(spark):
     rng = np.random.default_rng(3)
     words = np.array(["the", "of", *(f"w{i}" for i in range(50))])
     texts = [" ".join(np.where(rng.random(40) < 0.5, "the", rng.choice(words, 40))) for _ in range(60)] + [None, "", "of the"]
     df = spark.createDataFrame([(i, i % 5 > 0, t) for i, t in enumerate(texts)], "id int, t boolean, text string")
-    monkeypatch.setattr(katz, "BUCKET_BYTES", 1000)
-    dealt = {r.id: r for r in katz.score(df, F.col("t")).collect()}
-    monkeypatch.setattr(katz, "SHARE", 1)
-    together = {r.id: r for r in katz.score(df, F.col("t")).collect()}
+    found = {r.id: r for r in katz.score(df, F.col("t")).collect()}
     learned = [w for i, t in enumerate(texts) if i % 5 for w in [*(t or "").split(), None]]
     for i, text in enumerate(texts):
         counts = [learned.count(w) for w in [*(text or "").split(), None]]
         base = sum(np.log10((c + 1) / (len(learned) + len(set(learned)) + 1)) for c in counts)
-        assert dealt[i].base_score == pytest.approx(base) and dealt[i].train_tokens == len(learned)
-        assert dealt[i].score == pytest.approx(together[i].score)
+        assert found[i].base_score == pytest.approx(base) and found[i].train_tokens == len(learned)
 
 
 def test_language_model_without_rows_or_training_texts(spark):
