@@ -93,15 +93,25 @@ def strict_spans(text: str) -> list[Span]:
     return [s for k in KINDS for s in found[k]]
 
 
+def merged(spans: list[Span]) -> list[tuple[int, int]]:
+    """The parts of the text that the spans cover, from the left."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted((a, b) for _, a, b in spans):
+        if out and a < out[-1][1]:
+            a, b = out[-1][0], max(b, out.pop()[1])
+        out.append((a, b))
+    return out
+
+
 def numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Spans of whole digit groups with 7 to 24 digits, outside the spans ``taken``; they overlap."""
+    """Spans of whole digit groups with 7 to 24 digits, outside the sorted spans ``taken``; they overlap."""
     free = 0
-    for stop, after in [*sorted(taken), (len(text), len(text))]:
+    for stop, after in [*taken, (len(text), len(text))]:
         for run in LOOSE_NUMBERS.finditer(text, free, stop):
             groups = [g.span() for g in GROUP.finditer(text, *run.span())]
             for i, (start, _) in enumerate(groups):
                 digits = 0
-                for a, b in groups[i:]:
+                for a, b in groups[i : i + MOST_DIGITS]:
                     digits += b - a
                     if digits > MOST_DIGITS:
                         break
@@ -112,8 +122,11 @@ def numbers(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]
 
 def proposals(text: str, strict: list[Span]) -> Iterator[tuple[int, int]]:
     """Spans outside the strict ones that could be personal data of some kind; they may overlap."""
-    taken = [(a, b) for _, a, b in strict]
-    yield from (s for s in addresses(text, LOOSE_AT, LOOSE_DOMAIN) if not any(s[0] < b and a < s[1] for a, b in taken))
+    taken = merged(strict)
+    for start, end in addresses(text, LOOSE_AT, LOOSE_DOMAIN):
+        after = bisect(taken, start, key=lambda s: s[1])
+        if after == len(taken) or end <= taken[after][0]:
+            yield start, end
     yield from numbers(text, taken)
 
 
@@ -232,16 +245,18 @@ def fit_model(texts: list[str]) -> SpanModel:
 def learn(docs: DataFrame, text_column: str = "text", sample: int = SAMPLE) -> SpanModel:
     """Fit the trees on at most ``sample`` texts that hold an address or a long number.
 
-    The texts are chosen by hash, from those of up to 20,000 characters. They
-    only shape the model; the search itself covers every text in full.
+    The texts are chosen by hash, from the different ones of up to 20,000
+    characters. They only shape the model; the search itself covers every text in
+    full. A threshold for the hash, from an estimate of their number, keeps what
+    reaches the driver at about ``sample`` texts, however large the table is.
     """
     text = F.col(text_column)
-    chosen = (
-        docs.where((F.length(text) <= SAMPLE_CHARS) & text.rlike(r"@|[0-9][0-9 ().-]{5,}[0-9]"))
-        .select(text.alias("text"))
-        .orderBy(F.xxhash64("text"), "text")
-        .limit(sample)
-    )
+    fitting = docs.where((F.length(text) <= SAMPLE_CHARS) & text.rlike(r"@|[0-9][0-9 ().-]{5,}[0-9]"))
+    order = F.xxhash64(text)
+    different = fitting.agg(F.approx_count_distinct(order)).first()[0]
+    share = min(1.0, 1.2 * sample / max(different, 1))
+    few = fitting.where(F.shiftrightunsigned(order, 11) <= int(share * 2**53)).select(text.alias("text")).distinct()
+    chosen = few.orderBy(F.xxhash64("text"), "text").limit(sample)
     return fit_model([r.text for r in chosen.collect()])
 
 
