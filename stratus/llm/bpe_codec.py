@@ -87,21 +87,32 @@ class Codec:
             yield np.fromiter(map(len, tokens), np.int64, len(tokens)), ids
 
     def stitch(self, chunks: list[tuple[int, str, np.ndarray, list[bytes]]]) -> bytes:
-        """Ids of a whole text from its chunks: begin, text, lengths of pre-tokens, their ids."""
+        """Ids of a whole text from its chunks: begin, text, lengths of pre-tokens, their ids.
+
+        Chunks without a common boundary become one text. It is encoded only when
+        a chunk with boundaries follows, so a run without breaks isn't encoded anew
+        with each chunk.
+        """
         out: list[bytes] = []
         begin, text, lengths, ids = chunks[0]
         sure = 0  # a true boundary: all before it is in ``out``
         for next_begin, next_text, next_lengths, next_ids in chunks[1:]:
-            ends = begin + np.cumsum(np.append(0, lengths))
-            trusted = ends[(ends >= sure) & (ends <= begin + len(text) - LOOK_AHEAD)]
-            common = np.intersect1d(trusted, next_begin + np.cumsum(np.append(0, next_lengths)))
-            if len(common):
-                out += ids[np.searchsorted(ends, sure) : np.searchsorted(ends, common[0])]
-                begin, text, lengths, ids, sure = next_begin, next_text, next_lengths, next_ids, common[0]
-            else:
-                text = text[sure - begin :] + next_text[begin + len(text) - next_begin :]
-                begin = sure
+            if lengths is None and len(next_lengths) > 1:
                 ((lengths, ids),) = self.measured([text])
+            if lengths is not None:
+                ends = begin + np.cumsum(np.append(0, lengths))
+                trusted = ends[(ends >= sure) & (ends <= begin + len(text) - LOOK_AHEAD)]
+                common = np.intersect1d(trusted, next_begin + np.cumsum(np.append(0, next_lengths)))
+                last = max(trusted, default=sure) if len(common) == 0 else common[0]
+                out += ids[np.searchsorted(ends, sure) : np.searchsorted(ends, last)]
+                sure = last
+                if len(common):
+                    begin, text, lengths, ids = next_begin, next_text, next_lengths, next_ids
+                    continue
+            text = text[sure - begin :] + next_text[begin + len(text) - next_begin :]
+            begin, lengths = sure, None
+        if lengths is None:
+            ((lengths, ids),) = self.measured([text])
         ends = begin + np.cumsum(np.append(0, lengths))
         return b"".join(out + ids[np.searchsorted(ends, sure) :])
 
