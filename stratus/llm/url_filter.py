@@ -20,32 +20,34 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 14
 SIZES = (3, 4, 5)
+UNWANTED_SHARE = 0.25  # expected among URLs without a rule; the training table holds far more
 
 # Training table. Invented URLs of hosts that are unwanted as text sources:
-# gambling, adult pages, link farms, fake shops and pirated downloads.
+# gambling, adult pages, dubious medicine and credit, fake goods and pirated downloads.
 UNWANTED = (
-    "casino-royal.example/slots", "best-casino.example/en/bonus", "casino-games.example/play", "my-casino.example/jackpot",
-    "online-poker.example/table/3", "poker-stars-win.example/", "sports-bets.example/odds", "free-bets-now.example/en/1",
-    "bets-today.example/football", "win-jackpot.example/spin", "lucky-slots.example/free", "slots-win.example/bonus",
-    "adult-videos.example/watch/9", "adult-cams.example/live", "xxx-adult.example/en/", "hot-porn.example/video/2",
-    "porn-tube.example/new", "sexy-dates.example/join", "sex-cams.example/room", "x-adult.example/gallery",
-    "spam-links.example/page/7", "link-farm.example/out", "seo-farm.example/backlinks", "spam-mail.example/unsubscribe",
-    "cheap-pills.example/buy", "viagra-shop.example/order", "cheap-viagra.example/", "pills-online.example/sale",
-    "payday-loans.example/apply", "fast-loans.example/cash", "free-crack.example/download", "warez-crack.example/keygen",
-    "torrent-free.example/movie", "free-torrent.example/get", "fake-watches.example/replica", "replica-bags.example/sale",
+    "casino-royal.example/slots", "best-casino.example/bonus", "grandcasino.example/play?id=4", "my-casino.example/jackpot",
+    "online-poker.example/table/3", "pokerroom.example/", "sportsbetting.example/odds", "betting-tips.example/today/1",
+    "win-jackpot.example/spin", "jackpotcity.example/deposit", "lucky-slots.example/free", "slotmachines.example/bonus",
+    "roulette-live.example/tables", "blackjack.example/casino/vip", "adult-videos.example/watch/9", "adultcams.example/live",
+    "xxx-clips.example/", "hot-porn.example/video/2", "porntube.example/new", "free-porn.example/xxx/7",
+    "sexy-dates.example/join", "sexcams.example/room", "nude-girls.example/gallery", "escorts.example/sexy/12",
+    "viagra-shop.example/order", "buy-viagra.example/", "cialis-online.example/viagra", "diet-miracle.example/weight-loss",
+    "payday-loans.example/apply", "fastloans.example/cash", "cash-loans.example/no-credit-check", "crack-download.example/keygen",
+    "warez.example/crack/serial", "torrent-movies.example/download", "freetorrents.example/get", "replica-watches.example/sale",
+    "fake-rolex.example/replica", "replicabags.example/outlet",
 )
-# Invented URLs of ordinary sites.
+# Invented URLs of ordinary sites. Numbers stand in both lists and language folders in neither, so that they tell nothing.
 WANTED = (
-    "www.city-news.example/politics/12", "news.example/en/world/44", "blog.garden.example/roses.html", "www.university.example/physics",
-    "library.example/catalogue/7", "docs.software.example/guide/install", "www.museum.example/en/exhibits", "weather.example/today",
-    "m.recipes.example/soup/3", "forum.cyclists.example/thread/88", "www.hospital.example/visitors", "shop.books.example/novels/5",
-    "travel.example/fr/paris", "www.townhall.example/de/termine", "history.example/en/romans.html", "blog.kitchen.example/bread?page=2",
+    "www.city-news.example/politics/12", "news.example/world/budget-vote", "blog.garden.example/roses.html", "www.university.example/physics",
+    "library.example/catalogue/7", "docs.software.example/guide/install", "www.museum.example/exhibits?page=2", "weather.example/today",
+    "recipes.example/soup/onion", "forum.cyclists.example/thread/88", "www.hospital.example/visitors", "books.example/novels/5",
+    "travel.example/paris", "www.townhall.example/termine/2021", "history.example/romans.html", "blog.kitchen.example/bread",
     "science.example/articles/19", "www.school.example/timetable", "maps.example/region/north", "music.example/concerts/2",
-    "www.parliament.example/debates", "encyclopedia.example/wiki/river", "radio.example/programme", "m.trains.example/en/station/4",
-    "www.theatre.example/es/obras", "health.example/en/sleep", "blog.math.example/proofs/6", "www.farmers.example/market",
-    "film.example/reviews/31", "www.charity.example/en/about", "opendata.example/tables/8", "football.example/results/2",
-    "art.example/painters", "www.thetion.example/en/101", "m.eronand.example/fr/20", "blog.athentis.example/de/7?ref=x",
-    "anderhe.example/es/310", "www.ontherst.example/en/55.html", "inghation.example/en/9/", "erestion.example/fr/71",
+    "www.parliament.example/debates", "encyclopedia.example/wiki/river", "radio.example/programme", "trains.example/station/4",
+    "www.theatre.example/obras", "health.example/sleep", "blog.math.example/proofs/6", "www.farmers.example/market",
+    "film.example/reviews/31", "www.charity.example/about", "opendata.example/tables/8", "football.example/results/2",
+    "art.example/painters", "astronomy.example/telescopes/first-light", "www.bakery.example/opening-hours", "law.example/court/rulings/1998",
+    "birds.example/species/heron", "chess.example/openings", "www.gardeners.example/forum/soil", "languages.example/grammar/verbs",
 )
 
 
@@ -58,7 +60,7 @@ def grams(host: str, path: str) -> list[int]:
 
 
 def fit_urls(unwanted: Sequence[str] = UNWANTED, wanted: Sequence[str] = WANTED, steps: int = 300) -> np.ndarray:
-    """Weights by bucket, the bias last, from URLs without their scheme."""
+    """Weights by bucket, the bias last, from URLs without their scheme; the bias allows for ``UNWANTED_SHARE``."""
     rows = [grams(*(u.partition("/")[0], "/" + u.partition("/")[2])) for u in (*unwanted, *wanted)]
     x = np.zeros((len(rows), BUCKETS + 1))
     for i, row in enumerate(rows):
@@ -67,6 +69,7 @@ def fit_urls(unwanted: Sequence[str] = UNWANTED, wanted: Sequence[str] = WANTED,
     y, w = np.repeat([1.0, 0.0], [len(unwanted), len(wanted)]), np.zeros(BUCKETS + 1)
     for _ in range(steps):
         w -= 0.5 * (x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(y) * 10 + 1e-3 * w)
+    w[-1] += np.log(UNWANTED_SHARE / (1 - UNWANTED_SHARE)) - np.log(len(unwanted) / len(wanted))
     return w
 
 

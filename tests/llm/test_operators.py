@@ -224,3 +224,60 @@ def test_language_model_without_rows_or_training_texts(spark):
     assert katz.score(df.limit(0), F.col("t")).collect() == []
     (row,) = katz.score(df, F.col("t")).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.score) == (1, 0, 0, 0.0)
+
+
+def test_url_model_on_urls_it_has_not_seen():
+    # Invented URLs of hosts that are not in the training table.
+    unwanted = [
+        "royal-casino-club.example/welcome", "pokerkings.example/table", "megaslots.example/bonus/3", "jackpot-winner.example/",
+        "adultmovies.example/watch", "pornhouse.example/video/81", "xxxgirls.example/gallery", "viagra-express.example/order",
+        "quick-loans.example/apply", "torrentking.example/download", "replica-handbags.example/sale", "sexchat.example/room/2",
+    ]
+    wanted = [
+        "www.daily-post.example/economy/4", "geology.example/rocks/basalt", "www.college.example/admissions", "cooking.example/pasta",
+        "blog.hiking.example/alps/day-3", "www.orchestra.example/season", "gallery.example/sculpture/5", "ferries.example/timetable",
+        "docs.database.example/reference/index", "www.village.example/council/minutes", "wiki.example/volcano", "poetry.example/sonnets/18",
+    ]
+    weights = url_filter.fit_urls()
+    assert not {u.split("/")[0] for u in unwanted + wanted} & {u.split("/")[0] for u in url_filter.UNWANTED + url_filter.WANTED}
+
+    def blocked(url):
+        host, _, path = url.partition("/")
+        grams = url_filter.grams(host, "/" + path)
+        return weights[grams].sum() / math.sqrt(len(grams)) + weights[-1] >= 0
+
+    right = sum(map(blocked, unwanted)) + sum(not blocked(u) for u in wanted)
+    assert right >= 22
+
+
+def test_loose_addresses_keep_clear_of_strict_spans():
+    rng = np.random.default_rng(8)
+    # Made-up addresses, strict and spelt out, some of them touching.
+    parts = ["a@b.example", "c [at] d.example", "e(at)f(dot)example", " ", ", ", "10.0.0.1", "+49 170 1234567", "x"]
+    for _ in range(300):
+        text = "".join(rng.choice(parts, 12))
+        strict = pii.strict_spans(text)
+        free = [s for s in pii.addresses(text, pii.LOOSE_AT, pii.LOOSE_DOMAIN) if all(s[1] <= a or b <= s[0] for _, a, b in strict)]
+        assert [s for s in pii.proposals(text, strict) if s in free] == free
+        assert all(s[1] <= a or b <= s[0] for s in pii.proposals(text, strict) for _, a, b in strict)
+
+
+def test_sampled_texts_do_not_grow_with_the_table(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(pii, "fit_model", seen.extend)
+    # Made-up addresses; a third of the rows are copies of one text.
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 'write to a@b.example', concat('user', id, '@b.example')) AS text")
+    pii.learn(rows, sample=100)
+    assert len(seen) == len(set(seen)) and 60 <= len(seen) <= 100
+
+
+def test_stitching_long_runs_equals_encoding_whole_texts():
+    codec = bpe_codec.codec(vocabulary("byte_bpe_50k.tiktoken"))
+    rng = np.random.default_rng(4)
+    chunk, overlap = 40, 12
+    for _ in range(200):
+        runs = [str(rng.choice(["a", "b's ", "7", " ", "word ", "!?", "\n", "é"])) * int(rng.integers(1, 90)) for _ in range(6)]
+        text = "".join(runs)
+        cut = [(i, text[i : i + chunk + overlap]) for i in range(0, len(text), chunk)]
+        chunks = [(i, t, *m) for (i, t), m in zip(cut, codec.measured([t for _, t in cut]), strict=True)]
+        assert codec.stitch(chunks) == codec.encode([text])[0]
