@@ -85,6 +85,25 @@ def day_index() -> Column:
     return F.array(*[F.lit(i) for i in range(DAYS_PER_LINE)])
 
 
+def field_bytes(line: Column) -> Column:
+    """The line as BINARY with one byte per character, from which fields are cut without counting characters.
+
+    Characters that no integer field has, though a cast would take them, become '?'.
+    """
+    return F.regexp_replace(line, r"[^ -\-/-~]", "?").cast("binary")
+
+
+def value_at(fields: Column, index: Column) -> Column:
+    """The integer in the value field of the day at 0-based ``index``, or NULL, from :func:`field_bytes`."""
+    text = F.substring(fields, index * SLOT_WIDTH + FIRST_SLOT, F.lit(VALUE_WIDTH)).cast("string")
+    return text.try_cast("int")
+
+
+def qflag_at(fields: Column, index: Column) -> Column:
+    """The quality flag of the day at 0-based ``index``, from :func:`field_bytes`."""
+    return F.substring(fields, index * SLOT_WIDTH + (FIRST_SLOT + QFLAG_OFFSET), F.lit(1)).cast("string")
+
+
 def value_text_at(line: Column, index: Column) -> Column:
     """The value field of the day at 0-based ``index`` (a column)."""
     return F.substring(line, index * SLOT_WIDTH + FIRST_SLOT, F.lit(VALUE_WIDTH))
@@ -96,4 +115,4 @@ def qflag_text_at(line: Column, index: Column) -> Column:
 
 def without_line_end(line: Column) -> Column:
     """The line with one trailing carriage return removed."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(F.endswith(line, F.lit("\r")), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)

@@ -51,26 +51,23 @@ def explode_days(
     blank) counts as missing.
     """
     line = F.col(value_col)
-    df = lines.select(*keep, *_header(line), line.alias("_line"))
+    df = lines.select(*keep, *_header(line), fw.field_bytes(line).alias("_fields"))
     if elements is not None:
         df = df.where(F.col("element").isin(*elements))
-    df = df.select(*keep, "station_id", "year", "month", "element", "_line", F.explode(fw.day_index()).alias("_i"))
-    text = fw.value_text_at(F.col("_line"), F.col("_i"))
-    # A slot holds a reading when it is an integer field other than -9999; the
-    # integer test runs once, and the cast after it needs no second test.
-    cond = text.rlike(fw.INTEGER_PATTERN) & (F.trim(text) != str(fw.MISSING_VALUE))
+    df = df.select(*keep, "station_id", "year", "month", "element", "_fields", F.explode(fw.day_index()).alias("_i"))
     if drop_flagged:
-        flag = fw.qflag_text_at(F.col("_line"), F.col("_i"))
-        cond = cond & ((flag == "") | (flag == " "))
-    return df.where(cond).select(
+        df = df.where(fw.qflag_at(F.col("_fields"), F.col("_i")).isin("", " "))
+    # A slot holds a reading when it is an integer field other than -9999.
+    days = df.select(
         *keep,
         "station_id",
         "year",
         "month",
         (F.col("_i") + 1).cast("int").alias("day"),
         "element",
-        F.trim(text).cast("int").alias("value"),
+        fw.value_at(F.col("_fields"), F.col("_i")).alias("value"),
     )
+    return days.where(F.col("value") != fw.MISSING_VALUE)
 
 
 def daily_values(lines: DataFrame, value_col: str = "value") -> DataFrame:

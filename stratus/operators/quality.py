@@ -12,26 +12,27 @@ from ..schemas import OBSERVED_ELEMENTS, TEMPERATURE_ELEMENTS
 ELEMENT_PATTERN = r"^[A-Z0-9]{4}\z"
 
 
-def _integer_field_shapes(width: int) -> str:
-    """Alternation of every ``width``-character integer field: blanks, optional sign, digits, blanks."""
+def _integer_field(width: int) -> str:
+    """Alternation of every ``width``-character integer field: blanks, optional sign, digits, blanks.
+
+    Right-aligned fields come first, as nearly all are.
+    """
     shapes = []
-    for sign in (0, 1):
-        for digits in range(1, width - sign + 1):
-            for lead in range(0, width - sign - digits + 1):
-                trail = width - sign - digits - lead
-                shapes.append(" " * lead + ("[+-]" if sign else "") + f"[0-9]{{{digits}}}" + " " * trail)
-    return "(?:" + "|".join(shapes) + ")"
+    for trail in range(width):
+        for digits in range(1, width - trail + 1):
+            lead = width - trail - digits
+            shapes.append(" " * lead + f"[0-9]{{{digits}}}" + " " * trail)
+            if lead:
+                shapes.append(" " * (lead - 1) + f"[+-][0-9]{{{digits}}}" + " " * trail)
+    return "(?>" + "|".join(shapes) + ")"
 
 
 # A line (no line end, not cut inside a value field) whose complete value
 # fields all hold integers: the header, whole slots, then at most one last
-# value field with part of its flags.
-_FIELD = _integer_field_shapes(fw.VALUE_WIDTH)
-CLEAN_SLOTS_PATTERN = (
-    r"^[\s\S]{" + str(fw.FIRST_SLOT - 1) + "}"
-    + "(?:" + _FIELD + r"[\s\S]{3})*"
-    + "(?:" + _FIELD + r"[\s\S]{0,2})?\z"
-)
+# value field with part of its flags. All shapes of a field are equally long,
+# so there is never a reason to go back to another one.
+_FIELD = _integer_field(fw.VALUE_WIDTH)
+CLEAN_SLOTS_PATTERN = rf"(?s)^.{{{fw.FIRST_SLOT - 1}}}(?:{_FIELD}.{{3}})*+(?:{_FIELD}.{{0,2}})?\z"
 
 
 def malformed_reason(value: Column) -> Column:
