@@ -118,11 +118,11 @@ def score_with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     return classified(df.join(stats.drop("avg_precipitation"), on=list(BASELINE_KEYS), how="left"))
 
 
-def classified(joined: DataFrame) -> DataFrame:
+def classified(joined: DataFrame, nv: str | Column = "nv") -> DataFrame:
     """Add anomaly, z_score and anomaly_type to rows that carry the statistics of their key."""
     joined = joined.withColumn("anomaly", F.col("temperature") - F.col("avg_temperature"))
     joined = joined.withColumn("z_score", classify.z_score(F.col("anomaly"), F.col("stddev_temperature")))
-    return classify.with_anomaly_class(joined, "value", "n", "s", "nv", "z_score")
+    return classify.with_anomaly_class(joined, "value", "n", "s", nv, "z_score")
 
 
 def scored_observations(obs: DataFrame, first: int = BASELINE_FIRST_YEAR, last: int = BASELINE_LAST_YEAR) -> DataFrame:
@@ -173,7 +173,9 @@ def scored_lines(
     met = keyed.join(baseline, ["station_id", "month", "element"], "left").select(*keep, "_text", "days")
     days = decode.explode_days(met, "_text", OBSERVED_ELEMENTS, keep=(*keep, "days"), drop_flagged=drop_flagged)
     days = days.withColumn("_stats", F.get("days", F.col("day") - 1)).drop("days")
-    return classified(decode.with_measures(days).select("*", "_stats.*").drop("_stats")).drop("n", "s", "nv")
+    # The exact decimal stays in its struct: only readings near a threshold take it out.
+    stats = [F.col(f"_stats.{c}") for c in ("n", "s", "avg_temperature", "stddev_temperature")]
+    return classified(decode.with_measures(days).select("*", *stats), F.col("_stats.nv")).drop("n", "s", "_stats")
 
 
 def value_histogram(obs: DataFrame) -> DataFrame:
@@ -237,7 +239,12 @@ def classified_histogram(
 
 
 def anomaly_events(scores: DataFrame) -> DataFrame:
-    """Scored rows that are heat or cold events of either strength."""
+    """Scored rows that are heat or cold events of either strength.
+
+    The class comes out of a one-element array, so that rows are scored once,
+    before the filter, and not again as part of its condition.
+    """
+    scores = scores.withColumn("anomaly_type", F.explode(F.array("anomaly_type"))).select(*scores.columns)
     return scores.where(F.col("anomaly_type").isin("heat", "extreme_heat", "cold", "extreme_cold"))
 
 
