@@ -69,12 +69,16 @@ def replace(rows: DataFrame, path: str, keys: list[str], touched: DataFrame | No
     rows.write.parquet(new_folder(rows.sparkSession, path))
 
 
-def current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame | None:
-    """The rows of each key from the newest version that replaced it; NULL is a key like any other."""
+def current(spark: SparkSession, path: str, keys: list[str], few: bool = False) -> DataFrame | None:
+    """The rows of each key from the newest version that replaced it; NULL is a key like any other.
+
+    With ``few`` keys, such as those of stations or files, every task gets the
+    list of them, and the rows stay where they are read.
+    """
     rows = every(spark, path)
     if rows is None:
         return None
     last = rows.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.max("version").alias("_version"))
     same = reduce(lambda a, b: a & b, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
-    kept = rows.join(last, same & (F.col("version") == F.col("_version")), "left_semi")
+    kept = rows.join(F.broadcast(last) if few else last, same & (F.col("version") == F.col("_version")), "left_semi")
     return kept.where("NOT _gone").drop("_gone", "version")

@@ -14,6 +14,7 @@ the function that the job calls.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from ..functions import fixed_width as fw
 from ..functions.calendar import utc_day
 from ..operators import analyses, anomalies, decode, spells
-from ..schemas import STATION_LINES
+from ..schemas import OBSERVED_ELEMENTS, STATION_LINES
 from ..session import work_path
 from ..sources import tables, versions
 
@@ -126,36 +127,48 @@ def streaming_station_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return versions.current(spark, base + "/table", MONTH_KEYS)
 
 
-HIST_KEYS = ["station_id", "month", "day", "element", "year", "value"]
 STATION = ["station_id"]
+BATCH = ["batch"]
 
 
 def decade_count_stream(lines: DataFrame, state_dir: str, checkpoint: str) -> None:
     """Keep decade-by-class counts current as lines arrive.
 
-    The stream maintains a count per (baseline key, year, value). Each trigger
-    stores the changed counts, classifies the readings of the stations they
+    Each trigger stores its lines under its number, so that one which runs again
+    after a stop replaces them. It scores all lines so far of the stations they
     belong to, replaces these stations' class counts, and publishes the sum over
     all stations.
     """
-    hist = decode.observation_values(lines).groupBy(*HIST_KEYS).agg(F.count("*").alias("cnt"))
-    hist_dir, parts_dir, out_dir = state_dir + "/histogram", state_dir + "/station_counts", state_dir + "/table"
+    lines_dir, parts_dir, out_dir = state_dir + "/lines", state_dir + "/station_counts", state_dir + "/table"
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        versions.replace(batch, hist_dir, HIST_KEYS)
-        touched = versions.newest(spark, hist_dir).select(*STATION).distinct()
-        rows = versions.current(spark, hist_dir, HIST_KEYS).join(touched, STATION, "left_semi")
-        counts = analyses.class_counts(anomalies.classified_histogram(rows), by=STATION, weight="cnt")
+        versions.replace(observed_lines(batch).withColumn("batch", F.lit(batch_id)), lines_dir, BATCH)
+        stored = versions.newest(spark, lines_dir)
+        touched = versions.write(stored.select(*STATION).distinct(), state_dir + "/touched")
+        rows = of_stations(versions.current(spark, lines_dir, BATCH, few=True), touched)
+        counts = analyses.class_counts(anomalies.scored_lines(rows), by=STATION)
         versions.replace(counts, parts_dir, STATION, touched)
         versions.write(total_counts(spark, parts_dir), out_dir)
 
-    _run(hist.writeStream.outputMode("update").foreachBatch(refresh), checkpoint)
+    _run(lines.writeStream.foreachBatch(refresh), checkpoint)
+
+
+def observed_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The text of the lines that observations come from, and the station of each."""
+    line = F.col("value")
+    observed = lines.where(fw.element(line).isin(*OBSERVED_ELEMENTS))
+    return observed.select(*keep, fw.station_id(line).alias("station_id"), "value")
+
+
+def of_stations(rows: DataFrame, stations: DataFrame) -> DataFrame:
+    """The rows of these stations, whose list every task gets."""
+    return rows.join(F.broadcast(stations), STATION, "left_semi")
 
 
 def total_counts(spark: SparkSession, parts_dir: str) -> DataFrame:
     """Decade and class counts over all stations, from the counts of each."""
-    parts = versions.current(spark, parts_dir, STATION)
+    parts = versions.current(spark, parts_dir, STATION, few=True)
     return parts.groupBy("decade", "anomaly_type").agg(F.sum("count").cast("long").alias("count"))
 
 
@@ -180,8 +193,8 @@ def heat_spell_stream(lines: DataFrame, baseline: DataFrame, state_dir: str, che
         scored = anomalies.scored_lines(batch.where(fw.element(F.col("value")) == "TMAX"), baseline)
         hot = scored.select(*STATION, "element", "date", "anomaly_type", "anomaly").distinct()
         new = versions.write(spells.hot_days(hot), days_dir)
-        touched = new.select(*STATION).distinct()
-        days = versions.every(spark, days_dir).join(touched, STATION, "left_semi")
+        touched = versions.write(new.select(*STATION).distinct(), state_dir + "/touched")
+        days = of_stations(versions.every(spark, days_dir), touched)
         versions.replace(spells.heat_spells(days), spells_dir, STATION, touched)
 
     _run(lines.writeStream.foreachBatch(refresh), checkpoint)
@@ -195,7 +208,7 @@ def streaming_heat_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
         moments = anomalies.baseline_moments(decode.observation_values(tables.station_lines(spark, tables_dir)))
         baseline = versions.write(anomalies.packed_baseline(moments), base + "/baseline")
     heat_spell_stream(stream_lines(spark, tables_dir), baseline, base, base + "/checkpoint")
-    return versions.current(spark, base + "/spells", STATION)
+    return versions.current(spark, base + "/spells", STATION, few=True)
 
 
 # ---------------------------------------------------------------------------
@@ -253,7 +266,7 @@ def incremental_anomaly_refresh(spark: SparkSession, tables_dir: str, batches: i
 def current_anomalies(spark: SparkSession, tables_dir: str, batches: int = 3) -> DataFrame:
     """The stored scores of the latest station files, after applying all deliveries in batches."""
     base = _refreshed(spark, tables_dir, "current_anomalies", batches)
-    return versions.current(spark, base + "/anomalies", STATION)
+    return versions.current(spark, base + "/anomalies", STATION, few=True)
 
 
 def _refreshed(spark: SparkSession, tables_dir: str, job: str, batches: int) -> str:
@@ -267,25 +280,25 @@ def _refreshed(spark: SparkSession, tables_dir: str, job: str, batches: int) ->
 def refresh_batch(spark: SparkSession, batch: DataFrame, base: str) -> None:
     """Apply one batch of deliveries to the state tables under ``base``.
 
-    * ``observations``: those of each file's latest delivery;
+    * ``observations``: the lines of each file's latest delivery that hold observations;
     * ``anomalies``: their scores, replaced for every station that the old or new
-      observations of the batch's files belong to, and for no other;
+      lines of the batch's files belong to, and for no other;
     * ``station_counts``: readings per station, decade and class;
     * ``files``: the delivery that each file's observations come from.
 
     The observations and files come last. Until then a repeated batch finds the
     same stations to refresh, so a stop at any point leaves nothing stale.
     """
-    due = versions.write(due_deliveries(batch, versions.current(spark, base + "/files", FILE)), base + "/due")
-    lines = batch.join(due, DELIVERY_KEYS, "left_semi")
-    arrived = versions.write(decode.observation_values(lines, keep=FILE), base + "/arrived")
-    stored = versions.current(spark, base + "/observations", FILE)
+    due = versions.write(due_deliveries(batch, versions.current(spark, base + "/files", FILE, few=True)), base + "/due")
+    latest = batch.join(F.broadcast(due), DELIVERY_KEYS, "left_semi")
+    arrived = versions.write(observed_lines(latest, keep=FILE), base + "/arrived")
+    stored = versions.current(spark, base + "/observations", FILE, few=True)
     touched, merged = arrived.select(*STATION), arrived
     if stored is not None:
-        touched = touched.unionByName(stored.join(due, FILE, "left_semi").select(*STATION))
-        merged = stored.join(due, FILE, "left_anti").unionByName(arrived)
+        touched = touched.unionByName(stored.join(F.broadcast(due), FILE, "left_semi").select(*STATION))
+        merged = stored.join(F.broadcast(due), FILE, "left_anti").unionByName(arrived)
     touched = versions.write(touched.distinct(), base + "/touched")
-    scored = anomalies.scored_observations(merged.join(touched, STATION, "left_semi"))
+    scored = anomalies.scored_lines(of_stations(merged, touched))
     versions.replace(scored.select(*anomalies.ANOMALY_COLUMNS), base + "/anomalies", STATION, touched)
     fresh = versions.newest(spark, base + "/anomalies").where("NOT _gone")
     versions.replace(analyses.class_counts(fresh, by=STATION), base + "/station_counts", STATION, touched)
