@@ -42,18 +42,24 @@ def explode_days(
     elements: Sequence[str] | None = None,
     keep: Sequence[str] = (),
     drop_flagged: bool = False,
+    together: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per line and day holding a value other than -9999.
 
     Columns: ``keep`` columns of the input, station_id, year, month, day,
     element, value (raw INT in tenths). ``elements`` restricts lines before
     exploding. With ``drop_flagged`` a day whose quality flag is set (not
-    blank) counts as missing.
+    blank) counts as missing. ``together`` names header columns: lines that
+    agree in them go to one of ``tasks`` tasks before their days are exploded,
+    so that grouping days by these columns and others shuffles nothing more.
     """
     line = F.col(value_col)
     df = lines.select(*keep, *_header(line), fw.field_bytes(line).alias("_fields"))
     if elements is not None:
         df = df.where(F.col("element").isin(*elements))
+    if together:
+        df = df.repartition(*([tasks] if tasks else []), *together)
     df = df.select(*keep, "station_id", "year", "month", "element", "_fields", F.explode(fw.day_index()).alias("_i"))
     if drop_flagged:
         df = df.where(fw.qflag_at(F.col("_fields"), F.col("_i")).isin("", " "))
@@ -104,9 +110,11 @@ def observation_values(
     value_col: str = "value",
     drop_flagged: bool = False,
     keep: Sequence[str] = (),
+    together: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Observations that also carry the raw integer ``value`` for exact statistics."""
-    days = explode_days(lines, value_col, elements=OBSERVED_ELEMENTS, keep=keep, drop_flagged=drop_flagged)
+    days = explode_days(lines, value_col, OBSERVED_ELEMENTS, keep, drop_flagged, together, tasks)
     return with_measures(days).select(*keep, *OBSERVATION_COLUMNS, "value")
 
 

@@ -136,13 +136,13 @@ def tmin_above_tmax(obs: DataFrame) -> DataFrame:
     t = F.col("temperature")
     per_day = (
         obs.where(F.col("date").isNotNull() & F.col("element").isin(*TEMPERATURE_ELEMENTS))
-        .groupBy("station_id", "date")
+        .groupBy("station_id", "year", "date")
         .agg(
             F.max(F.when(F.col("element") == "TMAX", t)).alias("max_tmax"),
             F.min(F.when(F.col("element") == "TMIN", t)).alias("min_tmin"),
         )
     )
-    return per_day.where(F.col("min_tmin") > F.col("max_tmax"))
+    return per_day.where(F.col("min_tmin") > F.col("max_tmax")).drop("year")
 
 
 def impossible_dates(obs: DataFrame) -> DataFrame:

@@ -75,7 +75,8 @@ def missing_value_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tmin_above_tmax(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station days whose minimum temperature exceeds the maximum."""
-    return quality.tmin_above_tmax(common.observation_values(spark, tables_dir))
+    lines = common.lines(spark, tables_dir)
+    return quality.tmin_above_tmax(common.grouped_values(lines, lines.count(), ["station_id", "year"]))
 
 
 def climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:

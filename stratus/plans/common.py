@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,20 @@ def observation_values(spark: SparkSession, tables_dir: str, drop_flagged: bool
     return decode.observation_values(lines(spark, tables_dir), drop_flagged=drop_flagged)
 
 
+# The days of so many lines take a task some hundred MB.
+LINES_PER_TASK = 50_000
+
+
+def grouped_values(lines: DataFrame, total: int, keys: Sequence[str]) -> DataFrame:
+    """Observations of ``lines``, those that agree in the header columns ``keys`` in one task.
+
+    Lines are shuffled instead of their days, to more tasks the more lines the
+    table holds in ``total``, so that a task's memory doesn't grow with the table.
+    """
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(total / LINES_PER_TASK))
+    return decode.observation_values(lines, together=keys, tasks=tasks)
+
+
 def scored_rows(spark: SparkSession, tables_dir: str, drop_flagged: bool = False) -> DataFrame:
     """Row-level scores: observation columns, raw value and the anomaly columns."""
     return anomalies.scored_lines(lines(spark, tables_dir), drop_flagged=drop_flagged)

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from stratus.functions import fixed_width as fw
 from stratus.operators import anomalies, decode, quality
+from stratus.plans import climate, common
 from stratus.sources import versions
 from stratus.streaming import jobs
 
@@ -57,3 +58,32 @@ def test_refreshed_anomalies_keep_a_row_for_each_line(spark, tmp_path):
     jobs.refresh_batch(spark, lines, str(tmp_path))
     assert versions.current(spark, f"{tmp_path}/observations", jobs.FILE).count() == 3
     assert versions.current(spark, f"{tmp_path}/anomalies", jobs.STATION).count() == 6
+
+
+def exchanges_of_days(df) -> list[str]:
+    """Shuffles in the plan of ``df`` that come after the days of lines were exploded."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    exploded = next(i for i, step in enumerate(plan) if "Generate explode" in step)
+    return [step for step in plan[:exploded] if "Exchange" in step]
+
+
+def stored_lines(spark, folder, texts) -> str:
+    lines_df(spark, texts).write.parquet(f"{folder}/station_lines.parquet")
+    return str(folder)
+
+
+def crossed_lines() -> list[str]:
+    """Minima above the maxima, both a tenth higher each year."""
+    return [render("XTEST000001", 1990 + i, 7, e, [v + i, 210]) for i in range(3) for e, v in (("TMAX", 200), ("TMIN", 201))]
+
+
+def test_crossed_temperatures_are_found_where_their_lines_are(spark, tmp_path):
+    found = climate.tmin_above_tmax(spark, stored_lines(spark, tmp_path, crossed_lines()))
+    assert exchanges_of_days(found) == []
+    assert sorted((r.date.year, r.max_tmax, r.min_tmin) for r in found.collect()) == [(1990, 20.0, 20.1), (1991, 20.1, 20.2), (1992, 20.2, 20.3)]
+
+
+def test_more_lines_take_more_tasks(spark):
+    lines = lines_df(spark, [render("XTEST000001", 1990, 7, "TMAX", [200])])
+    tasks = [common.grouped_values(lines, n, ["station_id", "year"]).rdd.getNumPartitions() for n in (1, 5_000_000, 10_000_000)]
+    assert tasks == [spark.sparkContext.defaultParallelism, 100, 200]
