@@ -26,10 +26,11 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 def current_lines(lines: DataFrame) -> DataFrame:
     """Rows of each file's latest delivery, unchanged, repeats kept.
 
-    The latest-delivery table has one row per file; joining it back keeps
-    rows of the latest delivery (all tied deliveries when several share it).
+    The latest-delivery table has one row per file, so every task gets it whole
+    and lines stay where they are read. Joining it back keeps rows of the latest
+    delivery (all tied deliveries when several share it).
     """
-    return lines.join(latest_deliveries(lines), on=["file_name", "landed_at"], how="left_semi")
+    return lines.join(F.broadcast(latest_deliveries(lines)), on=["file_name", "landed_at"], how="left_semi")
 
 
 def delivery_summary(lines: DataFrame) -> DataFrame:

@@ -81,7 +81,9 @@ def tmin_above_tmax(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frost, ice and summer days, tropical nights, rain and dry spells per station and year, from current files."""
-    return indices.climate_indices(decode.observation_values(deliveries.current_lines(common.lines(spark, tables_dir))))
+    lines = common.lines(spark, tables_dir)
+    current = deliveries.current_lines(lines)
+    return indices.climate_indices(common.grouped_values(current, lines.count(), ["station_id", "year"]))
 
 
 def daily_records_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:

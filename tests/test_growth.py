@@ -87,3 +87,9 @@ def test_more_lines_take_more_tasks(spark):
     lines = lines_df(spark, [render("XTEST000001", 1990, 7, "TMAX", [200])])
     tasks = [common.grouped_values(lines, n, ["station_id", "year"]).rdd.getNumPartitions() for n in (1, 5_000_000, 10_000_000)]
     assert tasks == [spark.sparkContext.defaultParallelism, 100, 200]
+
+
+def test_indices_are_counted_where_the_lines_of_a_year_are(spark, tmp_path):
+    found = climate.climate_indices(spark, stored_lines(spark, tmp_path, crossed_lines()))
+    assert exchanges_of_days(found) == []
+    assert sorted((r.year, r.tmax_days) for r in found.collect()) == [(1990, 2), (1991, 2), (1992, 2)]
