@@ -88,7 +88,8 @@ def climate_indices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_records_by_decade(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily heat and cold records that stations set in each decade."""
-    return indices.daily_records(common.observation_values(spark, tables_dir))
+    lines = common.lines(spark, tables_dir)
+    return indices.daily_records(common.grouped_values(lines, lines.count(), ["station_id", "month"]))
 
 
 def station_breakpoints(spark: SparkSession, tables_dir: str) -> DataFrame:

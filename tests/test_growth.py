@@ -93,3 +93,9 @@ def test_indices_are_counted_where_the_lines_of_a_year_are(spark, tmp_path):
     found = climate.climate_indices(spark, stored_lines(spark, tmp_path, crossed_lines()))
     assert exchanges_of_days(found) == []
     assert sorted((r.year, r.tmax_days) for r in found.collect()) == [(1990, 2), (1991, 2), (1992, 2)]
+
+
+def test_records_are_found_where_the_lines_of_a_month_are(spark, tmp_path):
+    found = climate.daily_records_by_decade(spark, stored_lines(spark, tmp_path, crossed_lines()))
+    assert len(exchanges_of_days(found)) == 1  # the counts of each decade
+    assert [tuple(r) for r in found.collect()] == [(1990, 2, 0, None)]
