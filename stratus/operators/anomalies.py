@@ -34,6 +34,8 @@ from ..schemas import (
     BASELINE_FIRST_YEAR,
     BASELINE_KEYS,
     BASELINE_LAST_YEAR,
+    COLD_CLASSES,
+    HEAT_CLASSES,
     OBSERVED_ELEMENTS,
     RECENT_SINCE,
     TEMPERATURE_ELEMENTS,
@@ -238,14 +240,19 @@ def classified_histogram(
     return classify.with_anomaly_class(rows, "value", "n", "s", nv, "z_score").drop("n", "s", "q", "_v")
 
 
-def anomaly_events(scores: DataFrame) -> DataFrame:
-    """Scored rows that are heat or cold events of either strength.
+def of_classes(scores: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Scored rows of these anomaly classes.
 
     The class comes out of a one-element array, so that rows are scored once,
     before the filter, and not again as part of its condition.
     """
     scores = scores.withColumn("anomaly_type", F.explode(F.array("anomaly_type"))).select(*scores.columns)
-    return scores.where(F.col("anomaly_type").isin("heat", "extreme_heat", "cold", "extreme_cold"))
+    return scores.where(F.col("anomaly_type").isin(*classes))
+
+
+def anomaly_events(scores: DataFrame) -> DataFrame:
+    """Scored rows that are heat or cold events of either strength."""
+    return of_classes(scores, (*HEAT_CLASSES, *COLD_CLASSES))
 
 
 def recent_anomalies(scores: DataFrame, since: int = RECENT_SINCE) -> DataFrame:

@@ -1,7 +1,7 @@
 """Runs of consecutive heat or cold anomaly days per station.
 
-Scored readings are first reduced to one row per (station, date), which bounds
-every station's rows by the days on its record however often its lines repeat.
+Hot (or cold) readings are first reduced to one row per (station, date), which
+bounds every station's rows by the days on its record however often its lines repeat.
 Runs are then found with the gaps-and-islands rule: within a station, dates of
 one run share ``date - row_number``.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import COLD_CLASSES, HEAT_CLASSES
+from .anomalies import of_classes
 
 
 def _spells(
@@ -22,18 +23,13 @@ def _spells(
     min_days: int,
     peak: str,
 ) -> DataFrame:
-    hit = F.col("anomaly_type").isin(*classes)
-    # Hot (or cold) days are kept after the per-day aggregate, so the class
-    # test is evaluated once per row inside it rather than pushed into a filter.
     days = (
-        scored.where((F.col("element") == element) & F.col("date").isNotNull())
+        of_classes(scored.where((F.col("element") == element) & F.col("date").isNotNull()), classes)
         .groupBy("station_id", "date")
         .agg(
-            F.max(hit.cast("int")).alias("hit"),
             F.max((F.col("anomaly_type") == extreme).cast("int")).alias("extreme"),
-            (F.max if peak == "max" else F.min)(F.when(hit, F.col("anomaly"))).alias("peak"),
+            (F.max if peak == "max" else F.min)("anomaly").alias("peak"),
         )
-        .where(F.col("hit") == 1)
     )
     order = Window.partitionBy("station_id").orderBy("date")
     island = F.date_sub(F.col("date"), F.row_number().over(order))
@@ -59,4 +55,4 @@ def cold_spells(scored: DataFrame, min_days: int = 3) -> DataFrame:
 
 def hot_days(scored: DataFrame) -> DataFrame:
     """The dated TMAX readings that were heat or extreme heat: all that heat spells are made of."""
-    return scored.where((F.col("element") == "TMAX") & F.col("date").isNotNull() & F.col("anomaly_type").isin(*HEAT_CLASSES))
+    return of_classes(scored.where((F.col("element") == "TMAX") & F.col("date").isNotNull()), HEAT_CLASSES)

@@ -8,7 +8,7 @@ from pathlib import Path
 
 from stratus.functions import fixed_width as fw
 from stratus.operators import anomalies, decode, quality
-from stratus.plans import climate, common
+from stratus.plans import climate, common, scoring
 from stratus.sources import versions
 from stratus.streaming import jobs
 
@@ -99,3 +99,11 @@ def test_records_are_found_where_the_lines_of_a_month_are(spark, tmp_path):
     found = climate.daily_records_by_decade(spark, stored_lines(spark, tmp_path, crossed_lines()))
     assert len(exchanges_of_days(found)) == 1  # the counts of each decade
     assert [tuple(r) for r in found.collect()] == [(1990, 2, 0, None)]
+
+
+def test_spells_are_made_of_hot_days_only(spark, tmp_path):
+    folder = stored_lines(spark, tmp_path, [render("XTEST000001", 1990, 7, "TMAX", [200])])
+    for spells in (scoring.heat_spells, scoring.cold_spells):
+        plan = spells(spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        kept = next(i for i, step in enumerate(plan) if "Filter anomaly_type" in step)
+        assert any("Aggregate [station_id" in step and "date" in step for step in plan[:kept])
