@@ -191,8 +191,8 @@ def heat_spell_stream(lines: DataFrame, baseline: DataFrame, state_dir: str, che
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         scored = anomalies.scored_lines(batch.where(fw.element(F.col("value")) == "TMAX"), baseline)
-        hot = scored.select(*STATION, "element", "date", "anomaly_type", "anomaly").distinct()
-        new = versions.write(spells.hot_days(hot), days_dir)
+        hot = spells.hot_days(scored.select(*STATION, "element", "date", "anomaly_type", "anomaly"))
+        new = versions.write(hot.distinct(), days_dir)
         touched = versions.write(new.select(*STATION).distinct(), state_dir + "/touched")
         days = of_stations(versions.every(spark, days_dir), touched)
         versions.replace(spells.heat_spells(days), spells_dir, STATION, touched)
