@@ -49,6 +49,20 @@ def class_counts(
     return counts.where(F.col("count") > 0) if scored_only else counts
 
 
+def month_classes(scored: DataFrame) -> DataFrame:
+    """Scored readings summed by station, month, element and class.
+
+    ``readings`` counts them, ``value`` is the sum of their tenths and
+    ``anomaly`` their mean anomaly, so that with ``readings`` as weight these few
+    rows serve the analyses as the readings do.
+    """
+    return scored.groupBy("station_id", "year", "month", "element", "anomaly_type").agg(
+        F.count("*").alias("readings"),
+        F.sum(F.col("value").cast("long")).alias("value"),
+        F.avg("anomaly").alias("anomaly"),
+    )
+
+
 def heat_cold_comparison(scored: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Per (*by, decade) with at least one event: event counts and mean anomalies of each side."""
     w = _weight(weight)
@@ -64,16 +78,17 @@ def heat_cold_comparison(scored: DataFrame, by: Sequence[str] = (), weight: str
     return out.where((F.col("heat_events") + F.col("cold_events")) > 0)
 
 
-def station_months(obs: DataFrame) -> DataFrame:
+def station_months(obs: DataFrame, weight: str | None = None) -> DataFrame:
     """Per (station_id, year, month): mean TMAX and total PRCP.
 
     Means and sums come from the exact integer tenths; a TMIN-only month is a
-    row with both measures NULL.
+    row with both measures NULL. With ``weight`` a row's value is the sum of its readings.
     """
     tmax = F.when(F.col("element") == "TMAX", F.col("value").cast("long"))
+    readings = F.sum(F.when(tmax.isNotNull(), _weight(weight)))
     prcp = F.when(F.col("element") == "PRCP", F.col("value").cast("long"))
     return obs.groupBy("station_id", "year", "month").agg(
-        (F.sum(tmax) / (F.count(tmax) * 10.0)).alias("avg_tmax"),
+        (F.sum(tmax) / (readings * 10.0)).alias("avg_tmax"),
         (F.sum(prcp) / 10.0).alias("total_precip"),
     )
 
