@@ -89,8 +89,11 @@ def field_bytes(line: Column) -> Column:
     """The line as BINARY with one byte per character, from which fields are cut without counting characters.
 
     Characters that no integer field has, though a cast would take them, become '?'.
+    Most lines have none and are only looked through. NULL gives no bytes, so that
+    filters on fields don't need the bytes a second time to rule it out.
     """
-    return F.regexp_replace(line, r"[^ -\-/-~]", "?").cast("binary")
+    clean = F.when(line.rlike(r"^[ -\-/-~]*+\z"), line).otherwise(F.regexp_replace(line, r"[^ -\-/-~]", "?"))
+    return F.coalesce(clean, F.lit("")).cast("binary")
 
 
 def value_at(fields: Column, index: Column) -> Column:

@@ -162,9 +162,11 @@ def scored_lines(
     ``baseline`` is a packed baseline; without one it is built from ``lines``.
     Columns: ``keep``, those of observations, ``value`` and the anomaly columns.
     """
-    if baseline is None:
-        baseline = packed_baseline(baseline_moments(decode.observation_values(lines, value_col, drop_flagged), first, last))
     line = F.col(value_col)
+    if baseline is None:
+        # Only temperatures are scored, so no others need a baseline.
+        used = decode.observation_values(lines.where(_is_temperature(fw.element(line))), value_col, drop_flagged)
+        baseline = packed_baseline(baseline_moments(used, first, last))
     keyed = lines.select(
         *keep,
         line.alias("_text"),

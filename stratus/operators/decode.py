@@ -63,7 +63,8 @@ def explode_days(
     df = df.select(*keep, "station_id", "year", "month", "element", "_fields", F.explode(fw.day_index()).alias("_i"))
     if drop_flagged:
         df = df.where(fw.qflag_at(F.col("_fields"), F.col("_i")).isin("", " "))
-    # A slot holds a reading when it is an integer field other than -9999.
+    # A slot holds a reading when it is an integer field other than -9999. It comes out of
+    # a one-element array, so that it is read once, before the filter, and not again in it.
     days = df.select(
         *keep,
         "station_id",
@@ -71,7 +72,7 @@ def explode_days(
         "month",
         (F.col("_i") + 1).cast("int").alias("day"),
         "element",
-        fw.value_at(F.col("_fields"), F.col("_i")).alias("value"),
+        F.explode(F.array(fw.value_at(F.col("_fields"), F.col("_i")))).alias("value"),
     )
     return days.where(F.col("value") != fw.MISSING_VALUE)
 

@@ -31,6 +31,17 @@ def test_fields_with_odd_characters_hold_no_reading(spark):
     assert [(r.day, r.value) for r in days] == [(5, 12), (6, -3), (7, 5)]
 
 
+def test_fields_are_read_once_and_only_temperatures_get_a_baseline(spark):
+    texts = [render("XTEST000001", 1990 + i, 7, e, [200 + i, 210]) for i in range(3) for e in ("TMAX", "PRCP")]
+    scored = anomalies.scored_lines(lines_df(spark, [*texts, texts[0] + "\r"]))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if re.match(r"[ :+-]*Filter", line)]
+    assert not any("regexp_replace" in line or "try_cast" in line for line in filters)
+    assert any("IN (TMAX,TMIN)" in line for line in filters)
+    found = sorted((r.element, r.year, r.day, r.value, r.avg_temperature) for r in scored.where("year = 1991").collect())
+    assert found == [("PRCP", 1991, 1, 201, None), ("PRCP", 1991, 2, 210, None), ("TMAX", 1991, 1, 201, 20.075), ("TMAX", 1991, 2, 210, 21.0)]
+
+
 def test_events_are_filtered_after_scoring(spark):
     lines = lines_df(spark, [render("XTEST000001", year, 7, "TMAX", [200 + year % 3]) for year in range(1981, 2011)])
     lines = lines.union(lines_df(spark, [render("XTEST000001", 2015, 7, "TMAX", [400])]))
