@@ -12,6 +12,10 @@ so ``|z| > k`` holds exactly when ``V > 0`` and ``D^2 (n - 1) > k^2 n V``.
 Readings often land exactly on z = +-1 or +-2, where floating-point noise would
 pick the class, so rows whose floating z is within a hair of a threshold are
 decided by that integer test in DECIMAL(38, 0); all other rows use the double.
+
+As readings are integers, each class of a key is also a range of them:
+:func:`with_class_limits` finds its ends by the same exact test once per key, and
+:func:`class_within` then only compares each reading with them.
 """
 
 from __future__ import annotations
@@ -53,6 +57,44 @@ def tie_scale(n: Column, s: Column, q: Column) -> Column:
     return n.cast(_EXACT) * spread(n, s, q)
 
 
+# Where each class begins, in deviations from the mean.
+_LIMITS = {"extreme_cold": -EXTREME_Z, "cold": -MILD_Z, "heat": MILD_Z, "extreme_heat": EXTREME_Z}
+
+
+def with_class_limits(df: DataFrame, out: str = "limits") -> DataFrame:
+    """Add a STRUCT of the raw readings at which the classes of a key begin, from its ``n``, ``s`` and exact ``nv``.
+
+    NULL fields where no reading has a z-score: below two values, or when all are
+    equal. Each step is a projection of its own, so that generated code stays small
+    enough to be compiled.
+    """
+    n, s, nv = F.col("n"), F.col("s"), F.col("nv")
+    df = df.withColumn("_unit", F.when((n >= 2) & (nv > 0), F.sqrt(nv.cast("double") / (n - 1))))
+    df = df.withColumns({f"_at_{c}": (s + k * F.col("_unit")) / n for c, k in _LIMITS.items()})
+    df = df.withColumns({f"_near_{c}": F.rint(f"_at_{c}").cast("int") for c in _LIMITS})
+    limits = []
+    for c, k in _LIMITS.items():
+        at, near, side = F.col(f"_at_{c}"), F.col(f"_near_{c}"), 1 if k > 0 else -1
+        # Whether a reading within a hair of the limit is beyond it takes the exact test.
+        d = n.cast(_EXACT) * near.cast(_EXACT) - s.cast(_EXACT)
+        exact = d * d * (n - 1).cast(_EXACT) > nv * (k * k)
+        beyond = F.when(F.abs(at - near) < TIE_MARGIN, exact).otherwise(near > at if k > 0 else near < at)
+        limits.append((near + F.when(beyond, 0).otherwise(side)).alias(c))
+    return df.withColumn(out, F.struct(*limits)).drop("_unit", *(f"_{x}_{c}" for c in _LIMITS for x in ("at", "near")))
+
+
+def class_within(x: Column, limits: Column) -> Column:
+    """The class of raw reading ``x`` by the limits of its key (:func:`with_class_limits`); normal where these are NULL."""
+    return (
+        F.when(x.between(limits["cold"] + 1, limits["heat"] - 1), "normal")
+        .when(x >= limits["extreme_heat"], "extreme_heat")
+        .when(x >= limits["heat"], "heat")
+        .when(x <= limits["extreme_cold"], "extreme_cold")
+        .when(x <= limits["cold"], "cold")
+        .otherwise("normal")
+    )
+
+
 def with_anomaly_class(
     df: DataFrame, x: str, n: str, s: str, nv: str | Column, z: str, out: str = "anomaly_type"
 ) -> DataFrame:

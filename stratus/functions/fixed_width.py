@@ -92,7 +92,7 @@ def field_bytes(line: Column) -> Column:
     Most lines have none and are only looked through. NULL gives no bytes, so that
     filters on fields don't need the bytes a second time to rule it out.
     """
-    clean = F.when(line.rlike(r"^[ -\-/-~]*+\z"), line).otherwise(F.regexp_replace(line, r"[^ -\-/-~]", "?"))
+    clean = F.when(line.rlike(r"^[ -\-/-~]*\z"), line).otherwise(F.regexp_replace(line, r"[^ -\-/-~]", "?"))
     return F.coalesce(clean, F.lit("")).cast("binary")
 
 

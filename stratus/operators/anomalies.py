@@ -117,14 +117,14 @@ def score_with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
     normal. Adds avg_temperature, stddev_temperature, anomaly, z_score,
     anomaly_type; the helper columns n, s, nv stay for callers to drop.
     """
-    return classified(df.join(stats.drop("avg_precipitation"), on=list(BASELINE_KEYS), how="left"))
+    joined = with_scores(df.join(stats.drop("avg_precipitation"), on=list(BASELINE_KEYS), how="left"))
+    return classify.with_anomaly_class(joined, "value", "n", "s", "nv", "z_score")
 
 
-def classified(joined: DataFrame, nv: str | Column = "nv") -> DataFrame:
-    """Add anomaly, z_score and anomaly_type to rows that carry the statistics of their key."""
+def with_scores(joined: DataFrame) -> DataFrame:
+    """Add anomaly and z_score to rows that carry the mean and deviation of their key."""
     joined = joined.withColumn("anomaly", F.col("temperature") - F.col("avg_temperature"))
-    joined = joined.withColumn("z_score", classify.z_score(F.col("anomaly"), F.col("stddev_temperature")))
-    return classify.with_anomaly_class(joined, "value", "n", "s", nv, "z_score")
+    return joined.withColumn("z_score", classify.z_score(F.col("anomaly"), F.col("stddev_temperature")))
 
 
 def scored_observations(obs: DataFrame, first: int = BASELINE_FIRST_YEAR, last: int = BASELINE_LAST_YEAR) -> DataFrame:
@@ -138,12 +138,17 @@ def score_anomalies(obs: DataFrame, first: int = BASELINE_FIRST_YEAR, last: int
 
 
 def packed_baseline(moments: DataFrame) -> DataFrame:
-    """One row per (station_id, month, element): ``days``, the statistics of days 1 to 31, NULL where there are none."""
-    entry = F.struct("n", "s", "avg_temperature", "stddev_temperature", "nv")
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.col("day"), entry.alias("stats"))))
-    packed = baseline_stats(moments).groupBy("station_id", "month", "element").agg(by_day.alias("by_day"))
-    days = F.transform(F.sequence(F.lit(1), F.lit(DAYS_PER_LINE)), lambda day: F.col("by_day")[day])
-    return packed.select("station_id", "month", "element", days.alias("days"))
+    """One row per (station_id, month, element): ``days``, the statistics of days 1 to 31, NULL where there are none.
+
+    These are the mean, the deviation and the readings at which the anomaly classes begin.
+    """
+    stats = F.struct("avg_temperature", "stddev_temperature", "limits")
+    entries = classify.with_class_limits(baseline_stats(moments))
+    by_day = F.map_from_entries(F.collect_list(F.struct("day", stats.alias("stats"))))
+    every_day = F.sequence(F.lit(1), F.lit(DAYS_PER_LINE))
+    # Out of a one-element array the map is built once for all days, and not again for each.
+    days = F.transform(F.array(by_day), lambda known: F.transform(every_day, lambda day: known[day]))[0]
+    return entries.groupBy("station_id", "month", "element").agg(days.alias("days"))
 
 
 def scored_lines(
@@ -177,9 +182,10 @@ def scored_lines(
     met = keyed.join(baseline, ["station_id", "month", "element"], "left").select(*keep, "_text", "days")
     days = decode.explode_days(met, "_text", OBSERVED_ELEMENTS, keep=(*keep, "days"), drop_flagged=drop_flagged)
     days = days.withColumn("_stats", F.get("days", F.col("day") - 1)).drop("days")
-    # The exact decimal stays in its struct: only readings near a threshold take it out.
-    stats = [F.col(f"_stats.{c}") for c in ("n", "s", "avg_temperature", "stddev_temperature")]
-    return classified(decode.with_measures(days).select("*", *stats), F.col("_stats.nv")).drop("n", "s", "_stats")
+    stats = [F.col(f"_stats.{c}") for c in ("avg_temperature", "stddev_temperature")]
+    scores = with_scores(decode.with_measures(days).select("*", *stats))
+    kind = classify.class_within(F.col("value"), F.col("_stats.limits"))
+    return scores.withColumn("anomaly_type", kind).drop("_stats")
 
 
 def value_histogram(obs: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ import itertools
 import re
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from stratus.functions import classify
 from stratus.functions import fixed_width as fw
 from stratus.operators import anomalies, decode, quality
 from stratus.plans import climate, common, runs, scoring
@@ -126,3 +129,27 @@ def test_runs_store_sums_instead_of_readings(spark, tmp_path):
     assert not Path(tmp_path, "_scores").exists()
     months = spark.read.parquet(f"{tmp_path}/_months")
     assert months.count() < 9 and months.agg({"readings": "sum"}).first()[0] == 9
+
+
+def test_readings_are_classed_by_whole_limits_that_equal_the_exact_test(spark):
+    # Small even spreads put many readings exactly at one or two deviations.
+    keys = [[100 + i % m * step for i in range(n)] for n in (1, 2, 3, 5, 9, 10) for m in (1, 2, 3, 5) for step in (1, 2, 7, 40)]
+    keys += [[-v for v in values] for values in keys] + [[0] * 8 + [3, -3], [5] * 4 + [10]]
+    moments = [(i, len(v), sum(v), sum(x * x for x in v)) for i, v in enumerate(keys)]
+    df = spark.createDataFrame(moments, "key int, n long, s long, q long")
+    df = classify.with_class_limits(df.withColumn("nv", classify.tie_scale(*map(F.col, "nsq"))))
+    readings = df.withColumn("x", F.explode(F.sequence(F.lit(-320), F.lit(320))))
+    got = readings.select("key", "x", classify.class_within(F.col("x"), F.col("limits"))).collect()
+    assert len(got) == len(keys) * 641
+    for key, x, kind in got:
+        _, n, s, q = moments[key]
+        d, spread = n * x - s, n * q - s * s
+        level = sum(d * d * (n - 1) > k * k * n * spread > 0 for k in (1, 2))
+        assert kind == ("normal", "heat" if d > 0 else "cold", "extreme_heat" if d > 0 else "extreme_cold")[level]
+
+
+def test_single_readings_take_no_decimals(spark):
+    texts = [render("XTEST000001", 1990 + i, 7, "TMAX", [200 + i]) for i in range(3)]
+    plan = anomalies.scored_lines(lines_df(spark, texts))._jdf.queryExecution().optimizedPlan().toString()
+    per_reading = plan[: plan.index("Join")]
+    assert "limits" in per_reading and "decimal" not in per_reading
